@@ -218,7 +218,7 @@ def description_variants(df: DataFrame) -> DataFrame:
 
 def country_variants(df: DataFrame) -> DataFrame:
     """Country spellings that reduce to the same trimmed lower-case text."""
-    canonical = F.lower(F.regexp_replace(F.col("Country"), r"(?U)^\s+|\s+$", ""))
+    canonical = F.lower(F.regexp_replace(F.col("Country"), r"^[\s\x0B\x85\p{Z}]+|[\s\x0B\x85\p{Z}]+$", ""))
     per_text = (
         df.filter(F.col("Country").isNotNull())
         .groupBy("Country")
