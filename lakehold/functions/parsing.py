@@ -2,7 +2,7 @@
 
 Landed files carry every value as text, and much of it is dirty. These helpers turn
 text into typed values with JVM-side expressions only (regular expressions, ``try_*``
-casts and ``try_make_timestamp``), so they stay inside whole-stage code generation and
+casts and the strict date-time parser), so they stay inside whole-stage code generation and
 never raise under ANSI mode: text that cannot be read becomes NULL.
 """
 
@@ -16,11 +16,11 @@ INTEGER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 # The same with an optional decimal exponent.
 DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 # Leading date and time digits of a lenient timestamp: y-M-d H:m:s, unpadded allowed.
-LENIENT_TIME = r"^(\d+)-(\d+)-(\d+) (\d+):(\d+):(\d+)"
+LENIENT_TIME = r"^\d+-\d+-\d+ \d+:\d+:\d+"
 # The only layout a strict timestamp may have: yyyy-MM-dd HH:mm:ss and nothing else.
-STRICT_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+STRICT_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 # A calendar date written yyyy-MM-dd.
-ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def _col(c: str | Column) -> Column:
@@ -53,33 +53,27 @@ def lenient_double(c: str | Column) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT) & finite, value)
 
 
-def _timestamp_from_parts(t: Column, pattern: str) -> Column:
-    parts = [F.regexp_extract(t, pattern, i).try_cast("int") for i in range(1, 7)]
-    year, month, day, hour, minute, second = parts
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
-    made = F.try_make_timestamp(year, month, day, hour, minute, second.cast("decimal(16,6)"))
-    return F.when(t.rlike(pattern) & in_range, made)
-
-
 def parse_timestamp_lenient(c: str | Column) -> Column:
     """Read the leading ``y-M-d H:m:s`` digits of the text as a UTC time.
 
     Unpadded fields are accepted and trailing text (``.123``, `` IST``) is ignored, as a
     legacy lenient parser does. A bare date, junk, or an impossible calendar time
-    (``2023-02-30 ...``) is NULL. The session time zone is expected to be UTC."""
-    return _timestamp_from_parts(_col(c), LENIENT_TIME)
+    (``2023-02-30 ...``, hour 24, second 60) is NULL. One regular expression cuts the
+    prefix and the JVM's strict date-time parser reads it; the session time zone is UTC."""
+    prefix = F.regexp_extract(_col(c), LENIENT_TIME, 0)
+    return F.try_to_timestamp(prefix, F.lit("y-M-d H:m:s"))
 
 
 def parse_timestamp_strict(c: str | Column) -> Column:
     """Read text that is exactly ``yyyy-MM-dd HH:mm:ss`` as a UTC time, else NULL."""
-    return _timestamp_from_parts(_col(c), STRICT_TIME)
+    t = _col(c)
+    return F.when(t.rlike(STRICT_TIME), F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")))
 
 
 def parse_iso_date(c: str | Column) -> Column:
     """Read text that is exactly a ``yyyy-MM-dd`` calendar date, else NULL."""
     t = _col(c)
-    year, month, day = (F.regexp_extract(t, ISO_DATE, i).try_cast("int") for i in range(1, 4))
-    return F.when(t.rlike(ISO_DATE), F.try_make_timestamp(year, month, day, F.lit(0), F.lit(0), F.lit(0)).cast("date"))
+    return F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def year_month_by_position(c: str | Column) -> tuple[Column, Column]:
