@@ -2,10 +2,15 @@
 
 ``NOT IN`` against a big target makes Spark plan a null-aware anti join that broadcasts
 every target key, which fails once the target outgrows memory. Here the same semantics
-are a shuffled ``left_anti`` join plus a one-row guard, so both sides can be arbitrarily
-large. Per-key minima and maxima are partial aggregates joined back on the key, so a hot
-key never lands whole in one task of a window; AQE's skew-join handling splits the
-joined side if one key is very large.
+are a shuffled ``left_anti`` join plus two counts of the target (rows, NULL keys), so
+both sides can be arbitrarily large.
+
+Rows with a NULL key never take part in a shuffled join: a join hashes every NULL key to
+the same partition, so a table where a third of the rows lack a key would put them all
+in one task. They are split off before the join and handled by rule. Per-key minima and
+maxima are partial aggregates joined back on the key, so a hot key never lands whole in
+one task of a window; AQE's skew-join handling splits the joined side if one key is very
+large.
 """
 
 from __future__ import annotations
@@ -22,21 +27,23 @@ def new_rows(source: DataFrame, target: DataFrame, key: str, nulls: str = "sql",
     plain anti-join semantics: NULL equals nothing, so NULL-key source rows always pass."""
     tk = target_key or key
     target_keys = target.select(F.col(tk).alias("_tk"))
-    anti = source.join(
-        target_keys.filter(F.col("_tk").isNotNull()), source[key] == F.col("_tk"), "left_anti"
+    keyed = source.filter(F.col(key).isNotNull()).join(
+        target_keys.filter(F.col("_tk").isNotNull()), F.col(key) == F.col("_tk"), "left_anti"
     )
+    null_keyed = source.filter(F.col(key).isNull())
     if nulls == "anti":
-        return anti
+        return keyed.unionByName(null_keyed)
     if nulls != "sql":
         raise ValueError(f"nulls must be 'sql' or 'anti', not {nulls!r}")
+    # Two scalars decide the NULL rules: how many target rows there are and how many of
+    # them have a NULL key.
     guard = target_keys.agg(
-        F.count(F.lit(1)).alias("_target_rows"),
-        F.count_if(F.col("_tk").isNull()).alias("_null_keys"),
-    )
-    # The guard is one row, so broadcasting it is bounded.
-    guarded = anti.crossJoin(F.broadcast(guard))
-    keep = (F.col("_null_keys") == 0) & (F.col(key).isNotNull() | (F.col("_target_rows") == 0))
-    return guarded.filter(keep).select(source.columns)
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("_tk").isNull()).alias("null_keys"),
+    ).collect()[0]
+    if guard["null_keys"] > 0:
+        return source.filter(F.lit(False))
+    return keyed.unionByName(null_keyed) if guard["rows"] == 0 else keyed
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
@@ -66,21 +73,16 @@ def first_arrival_rows(batch: DataFrame, key: str, arrival: str, known_keys: Dat
     )
     if known_keys is not None:
         return loaded
-    earliest = batch.agg(F.min(arrival).alias("_earliest"))
-    null_rows = (
-        batch.filter(F.col(key).isNull())
-        .crossJoin(F.broadcast(earliest))
-        .filter(F.col(arrival) == F.col("_earliest"))
-        .select(batch.columns)
-    )
+    earliest = batch.agg(F.min(arrival)).collect()[0][0]
+    null_rows = batch.filter(F.col(key).isNull() & (F.col(arrival) == F.lit(earliest)))
     return loaded.unionByName(null_rows)
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str, order_col: str) -> DataFrame:
     """Merge by key: for each non-NULL source key, its rows with the greatest
     ``order_col`` replace every target row of that key; target rows of other keys stay;
-    NULL-key source rows match nothing and are inserted. Applying the same source twice
-    gives the same result."""
+    NULL-key source rows match nothing and are inserted. For keyed rows, applying the
+    same source again gives the same result."""
     source_keyed = source.filter(F.col(key).isNotNull())
     latest = source_keyed.groupBy(key).agg(F.max(order_col).alias("_latest"))
     new_version = (
@@ -88,5 +90,12 @@ def upsert(target: DataFrame, source: DataFrame, key: str, order_col: str) -> Da
         .filter(F.col(order_col) == F.col("_latest"))
         .select(source.columns)
     )
-    kept = target.join(latest.select(F.col(key).alias("_k")), F.col(key) == F.col("_k"), "left_anti")
-    return kept.select(target.columns).unionByName(new_version).unionByName(source.filter(F.col(key).isNull()))
+    kept = target.filter(F.col(key).isNotNull()).join(
+        latest.select(F.col(key).alias("_k")), F.col(key) == F.col("_k"), "left_anti"
+    )
+    return (
+        kept.select(target.columns)
+        .unionByName(target.filter(F.col(key).isNull()))
+        .unionByName(new_version)
+        .unionByName(source.filter(F.col(key).isNull()))
+    )

@@ -160,35 +160,36 @@ TEST_SCHEMA = T.StructType(
 )
 
 
+def totals_agree(a: float | None, b: float | None, tolerance: float = 1e-9) -> bool:
+    """Two money totals agree when both are NULL or they are within ``tolerance``
+    relative; a single NULL is a difference."""
+    if a is None or b is None:
+        return a is None and b is None
+    return abs(a - b) <= tolerance * max(abs(a), abs(b))
+
+
 def totals_differ(a: DataFrame, b: DataFrame, tolerance: float = 1e-9) -> DataFrame:
-    """One row comparing two money totals: equal when both are NULL or within
-    ``tolerance`` relative; a single NULL is a difference."""
-    t = money_total(a).select(F.col("total").alias("a")).crossJoin(money_total(b).select(F.col("total").alias("b")))
-    scale = F.greatest(F.abs("a"), F.abs("b"))
-    same = F.when(F.col("a").isNull() & F.col("b").isNull(), True).when(
-        F.col("a").isNull() | F.col("b").isNull(), False
-    ).otherwise(F.abs(F.col("a") - F.col("b")) <= F.lit(tolerance) * scale)
-    return t.withColumn("success", same)
+    """One row comparing the money totals of two tables of landed rows."""
+    x = money_total(a).collect()[0][0]
+    y = money_total(b).collect()[0][0]
+    schema = "a double, b double, success boolean"
+    return a.sparkSession.createDataFrame([(x, y, totals_agree(x, y, tolerance))], schema)
 
 
 def incremental_tests(spark: SparkSession, landed: DataFrame, bronze_path: str, silver_path: str) -> DataFrame:
-    """The four data tests of the incremental layers, as failure counts."""
+    """The four data tests of the incremental layers, as failure counts. Each test is one
+    aggregation; only its count reaches the driver."""
     bronze, silver = spark.read.parquet(bronze_path), spark.read.parquet(silver_path)
-    counts = (
-        bronze.agg(F.count_if(F.col(KEY).isNull()).alias("bronze_TransactionId_not_null"))
-        .crossJoin(orphans(bronze, KEY, silver, KEY).agg(F.count(F.lit(1)).alias("bronze_TransactionId_relationships")))
-        .crossJoin(silver.agg(F.count_if(F.col(KEY).isNull()).alias("silver_TransactionId_not_null")))
-        .crossJoin(
-            totals_differ(landed, bronze).select(
-                F.when(F.col("success"), 0).otherwise(1).cast("bigint").alias("totals_equal_csv_to_bronze")
-            )
-        )
-    )
-    names = ["bronze_TransactionId_not_null", "bronze_TransactionId_relationships", "silver_TransactionId_not_null", "totals_equal_csv_to_bronze"]
-    stacked = counts.select(
-        F.explode(F.array(*[F.struct(F.lit(n).alias("test"), F.col(n).cast("bigint").alias("failures")) for n in names])).alias("t")
-    ).select("t.*")
-    return stacked.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+    x = money_total(landed).collect()[0][0]
+    y = money_total(bronze).collect()[0][0]
+    failures = [
+        ("bronze_TransactionId_not_null", bronze.filter(F.col(KEY).isNull()).count()),
+        ("bronze_TransactionId_relationships", orphans(bronze, KEY, silver, KEY).count()),
+        ("silver_TransactionId_not_null", silver.filter(F.col(KEY).isNull()).count()),
+        ("totals_equal_csv_to_bronze", 0 if totals_agree(x, y) else 1),
+    ]
+    rows = [(name, int(n), "pass" if n == 0 else "fail") for name, n in failures]
+    return spark.createDataFrame(rows, TEST_SCHEMA)
 
 
 def build_and_test_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,25 +209,27 @@ def late_lines(spark: SparkSession, landed: DataFrame, bronze: DataFrame) -> Dat
     ``resent`` (an identical row was loaded) or ``late_line``; and when the id loaded."""
     content = LANDED_COLUMNS[:8]
     firsts = bronze.filter(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.min(ARRIVAL).alias("first_loaded_arrival"))
-    earliest = bronze.agg(F.min(ARRIVAL).alias("_earliest"))
-    tagged = landed.join(firsts, KEY, "left").crossJoin(F.broadcast(earliest))
-    loaded = F.when(F.col(KEY).isNull(), F.col(ARRIVAL) == F.col("_earliest")).otherwise(
-        F.col(ARRIVAL) == F.col("first_loaded_arrival")
+    earliest = bronze.agg(F.min(ARRIVAL)).collect()[0][0]
+    keyed = landed.filter(F.col(KEY).isNotNull()).join(firsts, KEY, "left")
+    missed = keyed.filter(~F.coalesce(F.col(ARRIVAL) == F.col("first_loaded_arrival"), F.lit(False)))
+    null_id = landed.filter(F.col(KEY).isNull() & ~F.coalesce(F.col(ARRIVAL) == F.lit(earliest), F.lit(False)))
+    # Distinct loaded contents of the ids that have missed rows; one left join then tells
+    # re-sent rows (an identical row was loaded) from late lines.
+    loaded_contents = (
+        bronze.join(missed.select(KEY).distinct(), KEY, "left_semi")
+        .select(*[F.col(c).alias(f"_b_{c}") for c in content])
+        .distinct()
+        .withColumn("_loaded", F.lit(True))
     )
-    missed = tagged.filter(~F.coalesce(loaded, F.lit(False))).drop("_earliest")
-    loaded_contents = bronze.select(*[F.col(c).alias(f"_b_{c}") for c in content]).distinct()
     same = None
     for c in content:
         eq = F.col(c).eqNullSafe(F.col(f"_b_{c}"))
         same = eq if same is None else same & eq
-    keyed = missed.filter(F.col(KEY).isNotNull())
-    resent = keyed.join(loaded_contents, same, "left_semi").withColumn("reason", F.lit("resent"))
-    late = keyed.join(loaded_contents, same, "left_anti").withColumn("reason", F.lit("late_line"))
-    null_id = missed.filter(F.col(KEY).isNull()).withColumn("reason", F.lit("null_id"))
+    reason = F.when(F.col("_loaded"), F.lit("resent")).otherwise(F.lit("late_line"))
+    tagged = missed.join(loaded_contents, same, "left").withColumn("reason", reason)
     cols = [*LANDED_COLUMNS, "reason", "first_loaded_arrival"]
-    return resent.select(cols).unionByName(late.select(cols)).unionByName(
-        null_id.withColumn("first_loaded_arrival", F.lit(None).cast("timestamp")).select(cols)
-    )
+    nulls = null_id.withColumns({"reason": F.lit("null_id"), "first_loaded_arrival": F.lit(None).cast("timestamp")})
+    return tagged.select(cols).unionByName(nulls.select(cols))
 
 
 def late_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,12 +78,12 @@ SILVER_CLEAN_FULL_SQL = silver_of("transaction_lines")
 GOLD_CUSTOMER_METRICS_SQL = gold_of(SILVER_CLEAN_FULL_SQL)
 
 INCREMENTAL_BRONZE_SQL = f"""
-WITH firsts AS (SELECT TransactionId, min(arrival_ts) AS fa FROM transaction_lines WHERE TransactionId IS NOT NULL GROUP BY 1),
-     g AS (SELECT min(arrival_ts) AS e FROM transaction_lines)
+WITH firsts AS (SELECT TransactionId, min(arrival_ts) AS fa FROM transaction_lines WHERE TransactionId IS NOT NULL GROUP BY 1)
 SELECT t.UserId, t.TransactionId, t.TransactionTime, t.ItemCode, t.ItemDescription, t.NumberOfItemsPurchased,
        t.CostPerItem, t.Country, t.source_file, t.arrival_ts
-FROM transaction_lines t LEFT JOIN firsts f ON t.TransactionId = f.TransactionId CROSS JOIN g
-WHERE t.arrival_ts = g.e OR (t.TransactionId IS NOT NULL AND t.arrival_ts = f.fa)"""
+FROM transaction_lines t LEFT JOIN firsts f ON t.TransactionId = f.TransactionId
+WHERE t.arrival_ts = (SELECT min(arrival_ts) FROM transaction_lines)
+   OR (t.TransactionId IS NOT NULL AND t.arrival_ts = f.fa)"""
 
 INCREMENTAL_SILVER_SQL = f"""
 SELECT CASE WHEN UserId = '-1' THEN 'Unknown' ELSE UserId END AS UserId, TransactionId,
@@ -104,10 +104,10 @@ GROUP BY TransactionId"""
 LATE_LINE_QUARANTINE_SQL = f"""
 WITH b AS ({INCREMENTAL_BRONZE_SQL}),
      firsts AS (SELECT TransactionId, min(arrival_ts) AS fa FROM b WHERE TransactionId IS NOT NULL GROUP BY 1),
-     e AS (SELECT min(arrival_ts) AS e FROM b),
      missed AS (
-       SELECT t.*, f.fa FROM transaction_lines t LEFT JOIN firsts f ON t.TransactionId = f.TransactionId CROSS JOIN e
-       WHERE NOT (CASE WHEN t.TransactionId IS NULL THEN t.arrival_ts = e.e ELSE coalesce(t.arrival_ts = f.fa, false) END))
+       SELECT t.*, f.fa FROM transaction_lines t LEFT JOIN firsts f ON t.TransactionId = f.TransactionId
+       WHERE NOT (CASE WHEN t.TransactionId IS NULL THEN t.arrival_ts = (SELECT min(arrival_ts) FROM b)
+                       ELSE coalesce(t.arrival_ts = f.fa, false) END))
 SELECT m.UserId, m.TransactionId, m.TransactionTime, m.ItemCode, m.ItemDescription, m.NumberOfItemsPurchased,
        m.CostPerItem, m.Country, m.source_file, m.arrival_ts,
        CASE WHEN m.TransactionId IS NULL THEN 'null_id'
