@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakehold.operators.keys import new_rows
 from lakehold.session import has_data_files
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
@@ -138,3 +139,24 @@ def inventory(spark: SparkSession, schema: str) -> DataFrame:
         c = spark.table(f"{schema}.{t}").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
     return columns.join(F.broadcast(counts), "table_name")
+
+
+def materialize(spark: SparkSession, model: str | DataFrame, name: str, mode: str = "table", key: str | None = None, full_refresh: bool = False) -> DataFrame:
+    """Store a model under ``name``. ``mode="table"`` replaces a managed table with the
+    model's rows on every run; ``mode="view"`` makes a named view of the model's SQL text;
+    ``mode="incremental"`` creates the table on the first run (or on ``full_refresh``) and
+    later appends only rows whose ``key`` the table does not hold, so a rerun adds nothing."""
+    if mode == "view":
+        if not isinstance(model, str):
+            raise ValueError("a view is made from SQL text")
+        return create_view(spark, name, model)
+    df = spark.sql(model) if isinstance(model, str) else model
+    if mode == "table" or (mode == "incremental" and (full_refresh or not table_exists(spark, name))):
+        df.write.mode("overwrite").saveAsTable(_checked(name))
+    elif mode == "incremental":
+        if key is None:
+            raise ValueError("an incremental model needs a key")
+        new_rows(df, spark.table(name), key, nulls="anti").write.mode("append").saveAsTable(name)
+    else:
+        raise ValueError(f"unknown materialization {mode!r}")
+    return spark.table(name)

@@ -410,6 +410,53 @@ WITH g AS ({GOLD_CUSTOMER_METRICS_SQL}), l AS ({PROFILE_LATEST_PER_USER_SQL})
 SELECT g.UserId, g.total_spend, g.total_items_purchased, l.user_id IS NOT NULL AS has_profile, l.segment, l.country AS profile_country
 FROM g LEFT JOIN l ON CASE WHEN g.UserId <> 'Unknown' THEN trim(g.UserId) END = l.user_id"""
 
+
+_AFTER_DELETE = f"SELECT * FROM ({_PRICE_TYPED}) t WHERE NOT coalesce(Date < '2010-02-01', false)"
+
+STOCK_VERSION_SEQUENCE_SQL = f"""
+SELECT CAST(0 AS BIGINT) AS version, 'WRITE' AS operation, CAST(NULL AS BIGINT) AS restored_from, count(*) AS num_rows FROM price_quotes
+UNION ALL SELECT 1, 'DELETE', NULL, (SELECT count(*) FROM ({_AFTER_DELETE}) d)
+UNION ALL SELECT 2, 'RESTORE', 0, count(*) FROM price_quotes
+UNION ALL SELECT 3, 'RESTORE', 1, (SELECT count(*) FROM ({_AFTER_DELETE}) d)"""
+
+_NUMERIC_PRICE_COLUMNS = ["Open", "High", "Low", "Close", "AdjClose", "Volume", "Year", "Month"]
+PRICE_PROFILE_AFTER_DELETE_SQL = "WITH v AS (" + _AFTER_DELETE + ")\n" + "\nUNION ALL ".join(
+    [f"""SELECT '{c}' AS column_name, count({c}) AS non_null, avg(CAST({c} AS DOUBLE)) AS mean,
+       stddev_samp(CAST({c} AS DOUBLE)) AS stddev, min(CAST({c} AS DOUBLE)) AS min_num, max(CAST({c} AS DOUBLE)) AS max_num,
+       CAST(NULL AS VARCHAR) AS min_text, CAST(NULL AS VARCHAR) AS max_text FROM v""" for c in _NUMERIC_PRICE_COLUMNS]
+    + [f"""SELECT '{c}', count({c}), NULL, NULL, NULL, NULL, min({c} COLLATE "C"), max({c} COLLATE "C") FROM v""" for c in ("Date", "Symbol")]
+)
+
+SCHEMA_GUARDED_OVERWRITE_SQL = """
+SELECT 'same_schema' AS attempt, true AS accepted,
+       ['AdjClose', 'Close', 'Date', 'High', 'Low', 'Month', 'Open', 'Symbol', 'Volume', 'Year'] AS columns, count(*) AS num_rows
+FROM price_quotes
+UNION ALL SELECT 'added_column', false, ['AdjClose', 'Close', 'Date', 'High', 'Low', 'Month', 'Open', 'Symbol', 'Volume', 'Year'], count(*)
+FROM price_quotes
+UNION ALL SELECT 'added_column_replace', true,
+       ['AdjClose', 'Close', 'Date', 'High', 'Low', 'Month', 'Open', 'Source', 'Symbol', 'Volume', 'Year'], count(*)
+FROM price_quotes"""
+
+CATALOG_DROP_KEEP_FILES_SQL = "SELECT false AS table_exists, false AS schema_exists, count(*) AS rows_after_drop FROM transaction_lines"
+
+STARTER_MODELS_BUILD_SQL = """
+SELECT * FROM (VALUES ('first', 'unique', 0::BIGINT, 'pass'), ('first', 'not_null', 1::BIGINT, 'fail'),
+                      ('second', 'unique', 0::BIGINT, 'pass'), ('second', 'not_null', 0::BIGINT, 'pass'))
+  AS t(model, test, failures, status)"""
+
+_LATE = f"({lenient_timestamp('TransactionTime')} < arrival_ts - INTERVAL 7 DAY)"
+FILE_QUALITY_SQL = f"""
+SELECT source_file, min(arrival_ts) AS arrival_ts, count(*) AS rows,
+       count(*) FILTER (WHERE TransactionId IS NULL) AS null_transaction_id,
+       count(*) FILTER (WHERE UserId = '-1') AS unknown_user,
+       count(*) FILTER (WHERE NumberOfItemsPurchased IS NOT NULL AND {lenient_int('NumberOfItemsPurchased')} IS NULL) AS bad_quantity,
+       count(*) FILTER (WHERE CostPerItem IS NOT NULL AND {lenient_double('CostPerItem')} IS NULL) AS bad_cost,
+       count(*) FILTER (WHERE TransactionTime IS NOT NULL AND {lenient_timestamp('TransactionTime')} IS NULL) AS bad_time,
+       count(*) FILTER (WHERE {_LATE}) AS late_rows
+FROM transaction_lines GROUP BY source_file"""
+
+LANDED_ROWS_SQL = f"SELECT {LANDED_COLUMNS} FROM transaction_lines"
+
 # Query name -> reference SQL, for the queries SQL can state.
 REFERENCE_SQL = {
     "silver_clean_full": SILVER_CLEAN_FULL_SQL,
@@ -441,6 +488,12 @@ REFERENCE_SQL = {
     "top_items_by_revenue": TOP_ITEMS_BY_REVENUE_SQL,
     "top_customers_preview": TOP_CUSTOMERS_PREVIEW_SQL,
     "stock_ingest_partitioned": STOCK_INGEST_PARTITIONED_SQL,
+    "register_price_table": STOCK_INGEST_PARTITIONED_SQL,
+    "stock_version_sequence": STOCK_VERSION_SEQUENCE_SQL,
+    "price_profile_after_delete": PRICE_PROFILE_AFTER_DELETE_SQL,
+    "schema_guarded_overwrite": SCHEMA_GUARDED_OVERWRITE_SQL,
+    "catalog_drop_keep_files": CATALOG_DROP_KEEP_FILES_SQL,
+    "starter_models_build": STARTER_MODELS_BUILD_SQL,
     "year_month_by_slicing": YEAR_MONTH_BY_SLICING_SQL,
     "restated_quotes": RESTATED_QUOTES_SQL,
     "monthly_price_summary": MONTHLY_PRICE_SUMMARY_SQL,

@@ -140,3 +140,13 @@ def file_view(spark: SparkSession, name: str, path: str, fmt: str = "csv") -> Da
     options = ", ".join(f"{k} '{v}'" for k, v in {**(CSV_READ_OPTIONS if fmt == "csv" else {}), "path": path}.items())
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} USING {fmt} OPTIONS ({options})")
     return spark.table(name)
+
+
+def read_documents(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Documents exported from a document store as JSON lines, one row per document.
+    With ``schema`` fields are read as declared and nothing is inferred; documents that
+    are not valid JSON keep their text in ``_corrupt_record``."""
+    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)

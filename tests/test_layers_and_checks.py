@@ -211,3 +211,32 @@ def test_history_rows_are_json(spark, tmp_path):
     snapshots.save_version(spark, spark.range(3), table, parameters={"mode": "Overwrite"})
     row = snapshots.history(spark, table).collect()[0]
     assert json.loads(row.parameters) == {"mode": "Overwrite"} and row.num_rows == 3
+
+
+def test_materialize_modes(spark, tmp_path):
+    catalog.create_schema(spark, "unit_models", str(tmp_path / "catalog" / "unit_models.db"))
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    assert catalog.materialize(spark, first, "unit_models.m", "incremental", key="id").count() == 2
+    more = spark.createDataFrame([(2, "b2"), (3, "c"), (None, "n")], "id int, v string")
+    got = catalog.materialize(spark, more, "unit_models.m", "incremental", key="id")
+    assert sorted((r.id or 0, r.v) for r in got.collect()) == [(0, "n"), (1, "a"), (2, "b"), (3, "c")]
+    assert catalog.materialize(spark, more.filter("id is not null"), "unit_models.m", "incremental", key="id").count() == 4
+    assert catalog.materialize(spark, more, "unit_models.m", "incremental", key="id", full_refresh=True).count() == 3
+    assert catalog.materialize(spark, first, "unit_models.t").count() == 2
+    view = catalog.materialize(spark, "SELECT id * 10 AS id10 FROM unit_models.t", "unit_models.v", "view")
+    assert sorted(r.id10 for r in view.collect()) == [10, 20]
+
+
+def test_preview_and_documents(spark, tmp_path):
+    from lakehold.operators.reporting import preview
+    from lakehold.sources.files import read_documents
+
+    df = spark.range(10)
+    assert [r.id for r in preview(df, 3, order_by=["id"]).collect()] == [0, 1, 2]
+    assert preview(df, 0).count() == 10
+    path = tmp_path / "docs.json"
+    # Made-up exported documents, one of them cut short.
+    path.write_text('{"user_id": 1, "segment": "plus"}\n{"user_id": "2"}\n{"user_id": 3, "seg\n')
+    docs = read_documents(spark, str(path), "user_id string, segment string, _corrupt_record string")
+    rows = sorted((r.user_id or "", r._corrupt_record is not None) for r in docs.collect())
+    assert rows == [("", True), ("1", False), ("2", False)]
