@@ -18,6 +18,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A batch with at most this many distinct keys is matched against a target by
+# broadcasting the batch's keys: the target is scanned once and never shuffled. Larger
+# batches use a shuffled anti join. Set ``spark.lakehold.broadcastKeyLimit`` to change it.
+BROADCAST_KEY_LIMIT_SETTING = "spark.lakehold.broadcastKeyLimit"
+BROADCAST_KEY_LIMIT = 1_000_000
+
+
+def anti_join_keys(left: DataFrame, key: str, right_keys: DataFrame, limit: int | None = None) -> DataFrame:
+    """Rows of ``left`` (with non-NULL ``key``) whose key is not in ``right_keys``, a
+    one-column frame of non-NULL keys named ``_tk``.
+
+    When ``left`` has few distinct keys (at most ``limit``, counted first), those keys are
+    broadcast and semi-joined against the big side, so only the matched keys move; the
+    count is the size check that bounds the broadcast. Otherwise both sides shuffle."""
+    spark = left.sparkSession
+    if limit is None:
+        limit = int(spark.conf.get(BROADCAST_KEY_LIMIT_SETTING, str(BROADCAST_KEY_LIMIT)))
+    left_keys = left.select(F.col(key).alias("_lk")).distinct()
+    if left_keys.count() <= limit:
+        matched = (
+            right_keys.join(F.broadcast(left_keys), F.col("_tk") == F.col("_lk"), "left_semi")
+            .select("_tk")
+            .distinct()
+        )
+        return left.join(matched, F.col(key) == F.col("_tk"), "left_anti")
+    return left.join(right_keys, F.col(key) == F.col("_tk"), "left_anti")
+
 
 def new_rows(source: DataFrame, target: DataFrame, key: str, nulls: str = "sql", target_key: str | None = None) -> DataFrame:
     """Source rows whose ``key`` is not among the target's keys.
@@ -27,9 +54,7 @@ def new_rows(source: DataFrame, target: DataFrame, key: str, nulls: str = "sql",
     plain anti-join semantics: NULL equals nothing, so NULL-key source rows always pass."""
     tk = target_key or key
     target_keys = target.select(F.col(tk).alias("_tk"))
-    keyed = source.filter(F.col(key).isNotNull()).join(
-        target_keys.filter(F.col("_tk").isNotNull()), F.col(key) == F.col("_tk"), "left_anti"
-    )
+    keyed = anti_join_keys(source.filter(F.col(key).isNotNull()), key, target_keys.filter(F.col("_tk").isNotNull()))
     null_keyed = source.filter(F.col(key).isNull())
     if nulls == "anti":
         return keyed.unionByName(null_keyed)
@@ -64,8 +89,8 @@ def first_arrival_rows(batch: DataFrame, key: str, arrival: str, known_keys: Dat
     keyed = batch.filter(F.col(key).isNotNull())
     firsts = keyed.groupBy(key).agg(F.min(arrival).alias("_first"))
     if known_keys is not None:
-        known = known_keys.select(F.col(key).alias("_known")).filter(F.col("_known").isNotNull())
-        firsts = firsts.join(known, F.col(key) == F.col("_known"), "left_anti")
+        known = known_keys.select(F.col(key).alias("_tk")).filter(F.col("_tk").isNotNull())
+        firsts = anti_join_keys(firsts, key, known)
     loaded = (
         keyed.join(firsts, key)
         .filter(F.col(arrival) == F.col("_first"))

@@ -150,3 +150,14 @@ def test_upsert_replaces_whole_transactions(spark):
     assert got == [("", "m"), ("", "n"), ("A", "x3"), ("A", "x3"), ("B", "z"), ("C", "c")]
     twice = upsert(spark.createDataFrame(once.collect(), once.schema).filter(F.col("v") != "m"), source, "k", "ts")
     assert sorted((r.k or "", r.v) for r in twice.collect()) == got
+
+
+def test_both_anti_join_paths_agree(spark):
+    from lakehold.operators.keys import anti_join_keys
+
+    left = spark.createDataFrame([(f"k{i % 50}", i) for i in range(200)], "k string, v int")
+    right = spark.createDataFrame([(f"k{i}",) for i in range(0, 100, 3)], "_tk string")
+    small = sorted(map(tuple, anti_join_keys(left, "k", right, limit=1000).collect()))
+    large = sorted(map(tuple, anti_join_keys(left, "k", right, limit=1).collect()))
+    want = sorted((k, v) for k, v in ((f"k{i % 50}", i) for i in range(200)) if int(k[1:]) % 3 != 0)
+    assert small == large == want
