@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakehold.functions.parsing import lenient_double, lenient_int, parse_iso_date, year_month_by_position
 from lakehold.session import has_data_files
+from lakehold.sources.files import balanced
 
 PRICE_COLUMNS = ["Open", "High", "Low", "Close", "AdjClose"]
 TYPED_COLUMNS = ["Date", *PRICE_COLUMNS, "Volume", "Symbol", "Year", "Month"]
@@ -56,14 +57,15 @@ def write_partitioned(
 ) -> None:
     """Overwrite a partitioned Parquet table. If the table exists with another schema the
     write is refused (and the table left as it is) unless ``overwrite_schema``. Rows are
-    repartitioned by the partition columns first, so each partition folder is written by
-    one task; NULL partition values get their own folder."""
+    rebalanced by the partition columns first (see :func:`lakehold.sources.files.balanced`),
+    so a folder gets few files while a very large one is still split across tasks; NULL
+    partition values get their own folder."""
     spark = df.sparkSession
     if has_data_files(spark, path) and not overwrite_schema:
         existing = spark.read.parquet(path).schema
         if _schema_key(existing) != _schema_key(df.schema):
             raise SchemaChanged(f"{path} has columns {sorted(existing.names)}, the new rows {sorted(df.columns)}")
-    df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    balanced(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def read_partitioned(df_reader, path: str, columns: Sequence[str] = TYPED_COLUMNS) -> DataFrame:

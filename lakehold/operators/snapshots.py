@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakehold.session import path_exists
+from lakehold.sources.files import balanced
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -110,7 +111,7 @@ def save_version(
     counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
     target = _snapshot_path(path, snapshot)
     if partition_by:
-        counted.repartition(*partition_by).write.mode("error").partitionBy(*partition_by).parquet(target)
+        balanced(counted, partition_by).write.mode("error").partitionBy(*partition_by).parquet(target)
     else:
         counted.write.mode("error").parquet(target)
     rows = observed.get.get("rows", 0)

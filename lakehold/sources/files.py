@@ -106,15 +106,21 @@ def read_table(spark: SparkSession, path_or_name: str) -> DataFrame:
     return spark.table(path_or_name)
 
 
+def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by the partition columns before a partitioned write, so each partition
+    folder gets few files. The ``rebalance`` hint lets adaptive execution split a very
+    large partition value over several tasks and merge small ones, where a plain
+    ``repartition`` by the columns would send a hot value to a single task."""
+    return df.hint("rebalance", *partition_by)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] | None = None) -> None:
     """Write ``df`` as a Parquet table. Never point this at a table ``df`` reads from:
     an overwrite removes the input before it has been read."""
-    writer = df
     if partition_by:
-        writer = df.repartition(*partition_by)
-        writer.write.mode(mode).partitionBy(*partition_by).parquet(path)
+        balanced(df, partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
     else:
-        writer.write.mode(mode).parquet(path)
+        df.write.mode(mode).parquet(path)
 
 
 def write_files(df: DataFrame, path: str, fmt: str, mode: str = "overwrite") -> None:
