@@ -109,14 +109,16 @@ def transaction_suites_validation(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def starter_models_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the two starter models from literal rows, store them, and run the starter
-    suite's ``unique`` and ``not_null`` tests on each."""
+    """Build the two starter models from literal rows as tables in a fresh schema, and run
+    the starter suite's ``unique`` and ``not_null`` tests on each."""
     root = new_run_location(spark, "starter_models")
-    first = spark.sql("SELECT 1 AS id UNION ALL SELECT CAST(NULL AS INT) AS id")
-    first.write.mode("overwrite").parquet(f"{root}/first")
-    second = spark.read.parquet(f"{root}/first").filter(F.col("id") == 1)
-    second.write.mode("overwrite").parquet(f"{root}/second")
-    models = {"first": spark.read.parquet(f"{root}/first"), "second": spark.read.parquet(f"{root}/second")}
+    schema = f"models_{uuid.uuid4().hex[:12]}"
+    catalog.create_schema(spark, schema, f"{root}/catalog/{schema}.db")
+    first_sql = "SELECT 1 AS id UNION ALL SELECT CAST(NULL AS INT) AS id"
+    models = {
+        "first": catalog.materialize(spark, first_sql, f"{schema}.my_first_model"),
+    }
+    models["second"] = catalog.materialize(spark, f"SELECT * FROM {schema}.my_first_model WHERE id = 1", f"{schema}.my_second_model")
     specs = spark.read.parquet(f"{data_dir.rstrip('/')}/expectation_specs.parquet")
     tests = quality.load_suites(specs, ["starter_suite"])
     out = None
