@@ -43,15 +43,6 @@ UNKNOWN_USER = "Unknown"
 # The customer the incremental silver model leaves out.
 EXCLUDED_USERS = ("364791",)
 
-GOLD_COLUMNS = [
-    "UserId",
-    "total_spend",
-    "avg_spend_per_transaction",
-    "total_items_purchased",
-    "distinct_items_purchased",
-]
-
-
 def mark_unknown_user(c: str = "UserId"):
     """The whole value ``'-1'`` becomes ``'Unknown'``; anything else, NULL included, stays."""
     col = F.col(c)

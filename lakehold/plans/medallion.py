@@ -50,14 +50,6 @@ def landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/transaction_lines.parquet")
 
 
-def _write_counted(df: DataFrame, path: str, name: str, read_side: DataFrame | None = None) -> tuple[int, int]:
-    out_obs = Observation(f"{name}_out")
-    out = df.observe(out_obs, F.count(F.lit(1)).alias("n"))
-    write_table(out, path, mode="overwrite")
-    written = int(out_obs.get.get("n", 0))
-    return written, written
-
-
 def load_bronze(landed: DataFrame, bronze_path: str) -> StageResult:
     """Bronze: the landed rows unchanged, replacing the table's previous contents."""
     obs = Observation("bronze")

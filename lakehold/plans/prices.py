@@ -29,9 +29,6 @@ from lakehold.operators.prices import (
 from lakehold.session import new_run_location, use_utc
 from lakehold.sources.files import import_delimited, read_csv, read_files, read_raw_csv, write_csv, write_files
 
-RAW_COLUMNS = ["Date", "Open", "High", "Low", "Close", "AdjClose", "Volume", "Symbol"]
-
-
 def raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed price rows (``price_quotes``) of a data folder, all text."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/price_quotes.parquet")

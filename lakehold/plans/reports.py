@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakehold.functions.parsing import exact_double_sum, line_total
 from lakehold.operators import catalog, quality, reporting, transactions
-from lakehold.operators.transactions import UNKNOWN_USER, customer_metrics
+from lakehold.operators.transactions import UNKNOWN_USER
 from lakehold.plans.incremental import reconcile_raw_to_bronze
 from lakehold.plans.medallion import gold_frame, landed_rows, load_bronze, load_gold, load_silver, silver_frame
 from lakehold.session import new_run_location, use_utc
@@ -207,8 +207,3 @@ def create_reporting_view(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     catalog.create_view(spark, "reporting.transaction_totals", sql)
     return catalog.create_view(spark, "reporting.transaction_totals", sql)
-
-
-def gold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer metrics as a plan over the landed rows (nothing stored)."""
-    return customer_metrics(silver_frame(spark, data_dir))

@@ -240,3 +240,18 @@ def test_preview_and_documents(spark, tmp_path):
     docs = read_documents(spark, str(path), "user_id string, segment string, _corrupt_record string")
     rows = sorted((r.user_id or "", r._corrupt_record is not None) for r in docs.collect())
     assert rows == [("", True), ("1", False), ("2", False)]
+
+
+def test_no_rows_checks_and_sql_over_files(spark, tmp_path):
+    from lakehold.sources.files import file_view, read_table, write_csv
+
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id int, v string")
+    checks = quality.check_counts({"v_not_null": df.filter(F.col("v").isNull()), "ids_positive": df.filter(F.col("id") <= 0)})
+    assert {(r.test, r.failures, r.status) for r in checks.collect()} == {("v_not_null", 1, "fail"), ("ids_positive", 0, "pass")}
+    assert quality.column_exists(df, "ID") and not quality.column_exists(df, "w")
+    path = str(tmp_path / "csv")
+    write_csv(df, path)
+    view = file_view(spark, "unit_file_view", path)
+    assert sorted((r.id, r.v) for r in view.collect()) == [("1", "a"), ("2", None)]
+    df.write.parquet(str(tmp_path / "pq"))
+    assert read_table(spark, str(tmp_path / "pq")).count() == 2
