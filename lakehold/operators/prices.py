@@ -105,3 +105,15 @@ def monthly_summary(typed: DataFrame) -> DataFrame:
         F.max_by("Close", last_key).alias("close"),
         F.sum(F.col("Volume").cast("bigint")).alias("volume"),
     )
+
+
+def missing_trading_days(typed: DataFrame) -> DataFrame:
+    """Weekdays inside each symbol's quoted stretch (first to last valid date) that have no
+    quote. The calendar is generated per symbol with ``sequence`` (at most one row per day
+    of the stretch), then anti-joined with the quoted days."""
+    quoted = typed.filter(F.col("Year").isNotNull()).select("Symbol", F.to_date("Date").alias("day")).distinct()
+    spans = quoted.groupBy("Symbol").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    calendar = spans.select(
+        "Symbol", F.explode(F.sequence("first_day", "last_day", F.expr("INTERVAL 1 DAY"))).alias("day")
+    ).filter(~F.dayofweek("day").isin(1, 7))
+    return calendar.join(quoted, ["Symbol", "day"], "left_anti")

@@ -19,6 +19,7 @@ from lakehold.operators.prices import (
     PARTITION_COLUMNS,
     TYPED_COLUMNS,
     SchemaChanged,
+    missing_trading_days,
     monthly_summary,
     read_partitioned,
     restated_quotes,
@@ -117,6 +118,11 @@ def monthly_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_summary(type_prices(raw_prices(spark, data_dir)))
 
 
+def missing_trading_days_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekdays with no quote inside each symbol's quoted stretch of days."""
+    return missing_trading_days(type_prices(raw_prices(spark, data_dir)))
+
+
 def inferred_scan(spark: SparkSession, csv_path: str) -> DataFrame:
     """The price file with column types inferred from its values."""
     return read_csv(spark, csv_path, infer=True)

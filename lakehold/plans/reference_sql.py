@@ -457,6 +457,19 @@ FROM transaction_lines GROUP BY source_file"""
 
 LANDED_ROWS_SQL = f"SELECT {LANDED_COLUMNS} FROM transaction_lines"
 
+
+MISSING_TRADING_DAYS_SQL = f"""
+WITH q AS (SELECT DISTINCT Symbol, CAST(Date AS DATE) AS day FROM ({_PRICE_TYPED}) t WHERE Year IS NOT NULL),
+     s AS (SELECT Symbol, min(day) AS a, max(day) AS b FROM q GROUP BY 1),
+     c AS (SELECT Symbol, CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS day FROM s)
+SELECT Symbol, day FROM c WHERE dayofweek(day) NOT IN (0, 6)
+  AND NOT EXISTS (SELECT 1 FROM q WHERE q.Symbol = c.Symbol AND q.day = c.day)"""
+
+SPEND_BY_PROFILE_SEGMENT_SQL = f"""
+SELECT segment, count(*) AS customers, CAST(sum(CAST(total_spend AS DECIMAL(38,6))) AS DOUBLE) AS total_spend,
+       sum(total_items_purchased) AS total_items_purchased
+FROM ({CUSTOMER_PROFILE_ENRICHMENT_SQL}) e GROUP BY segment"""
+
 # Query name -> reference SQL, for the queries SQL can state.
 REFERENCE_SQL = {
     "silver_clean_full": SILVER_CLEAN_FULL_SQL,
@@ -509,4 +522,6 @@ REFERENCE_SQL = {
     "profile_docs_parse": PROFILE_DOCS_PARSE_SQL,
     "profile_latest_per_user": PROFILE_LATEST_PER_USER_SQL,
     "customer_profile_enrichment": CUSTOMER_PROFILE_ENRICHMENT_SQL,
+    "missing_trading_days": MISSING_TRADING_DAYS_SQL,
+    "spend_by_profile_segment": SPEND_BY_PROFILE_SEGMENT_SQL,
 }
