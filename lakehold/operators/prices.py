@@ -109,7 +109,8 @@ def monthly_summary(typed: DataFrame) -> DataFrame:
 
 def missing_trading_days(typed: DataFrame) -> DataFrame:
     """Weekdays inside each symbol's quoted stretch (first to last valid date) that have no
-    quote. The calendar is generated per symbol with ``sequence`` (at most one row per day
+    quote with a readable date; a day quoted only under unreadable date text (such as
+    ``2005/03/04``) therefore shows as missing. The calendar is generated per symbol with ``sequence`` (at most one row per day
     of the stretch), then anti-joined with the quoted days."""
     quoted = typed.filter(F.col("Year").isNotNull()).select("Symbol", F.to_date("Date").alias("day")).distinct()
     spans = quoted.groupBy("Symbol").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))

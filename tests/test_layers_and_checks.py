@@ -255,3 +255,21 @@ def test_no_rows_checks_and_sql_over_files(spark, tmp_path):
     assert sorted((r.id, r.v) for r in view.collect()) == [("1", "a"), ("2", None)]
     df.write.parquet(str(tmp_path / "pq"))
     assert read_table(spark, str(tmp_path / "pq")).count() == 2
+
+
+def test_csv_round_trip_keeps_text(spark, tmp_path):
+    from lakehold.sources.files import read_raw_csv, write_csv
+
+    # Made-up values: spaces, an empty string, a NULL, quotes, commas and non-ASCII text.
+    rows = [(" 1000123 ", 1.0e7, 3), ("", 0.1 + 0.2, None), (None, None, -5), ('say "hi", ok', 2.5e-8, 0), ("NAÏVE", -0.0, 1)]
+    df = spark.createDataFrame(rows, "UserId string, total_spend double, n bigint")
+    path = str(tmp_path / "export")
+    write_csv(df, path)
+    write_csv(df, path)
+    back = read_raw_csv(spark, path).collect()
+    assert len(back) == len(rows)
+    by_user = {r.UserId: r for r in back}
+    for user, spend, n in rows:
+        r = by_user[user]
+        assert (None if r.total_spend is None else float(r.total_spend)) == spend
+        assert (None if r.n is None else int(r.n)) == n
