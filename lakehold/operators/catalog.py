@@ -48,6 +48,12 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def schema_tables(spark: SparkSession, schema: str) -> list[str]:
+    """Names of the tables and views stored in ``schema``; session-local temporary views,
+    which the catalog lists alongside, are left out."""
+    return sorted(t.name for t in spark.catalog.listTables(schema) if not t.isTemporary)
+
+
 def schema_location(spark: SparkSession, name: str) -> str | None:
     if not schema_exists(spark, name):
         return None
@@ -59,7 +65,7 @@ def drop_schema(spark: SparkSession, name: str) -> None:
     still has tables or its directory holds data, since Spark would delete that data."""
     if not schema_exists(spark, _checked(name)):
         return
-    if spark.catalog.listTables(name):
+    if schema_tables(spark, name):
         raise SchemaNotEmpty(f"schema {name} still has tables")
     location = schema_location(spark, name)
     if location and has_data_files(spark, location):
@@ -126,7 +132,7 @@ INVENTORY_SCHEMA = T.StructType(
 def inventory(spark: SparkSession, schema: str) -> DataFrame:
     """Every table of ``schema`` with its columns, positions, SQL types and row count.
     Column lists are catalog metadata; all row counts come from one Spark job."""
-    tables = sorted(t.name for t in spark.catalog.listTables(schema))
+    tables = schema_tables(spark, schema)
     meta = []
     for t in tables:
         for pos, f in enumerate(spark.table(f"{schema}.{t}").schema.fields, start=1):

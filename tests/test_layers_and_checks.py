@@ -273,3 +273,12 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
         r = by_user[user]
         assert (None if r.total_spend is None else float(r.total_spend)) == spend
         assert (None if r.n is None else int(r.n)) == n
+
+
+def test_temporary_views_are_not_schema_tables(spark, tmp_path):
+    spark.range(3).createOrReplaceTempView("unit_temp_view")
+    catalog.create_schema(spark, "unit_with_view", str(tmp_path / "catalog" / "unit_with_view.db"))
+    assert catalog.schema_tables(spark, "unit_with_view") == []
+    assert catalog.inventory(spark, "unit_with_view").count() == 0
+    catalog.drop_schema(spark, "unit_with_view")
+    assert not catalog.schema_exists(spark, "unit_with_view")
