@@ -98,11 +98,15 @@ def customer_metrics(silver: DataFrame) -> DataFrame:
     )
 
 
+def money_total_of_raw():
+    """Aggregate: the sum over raw rows of quantity times unit price, both read
+    leniently; NULL when no row has both."""
+    return exact_double_sum(line_total(lenient_int("NumberOfItemsPurchased"), lenient_double("CostPerItem")))
+
+
 def money_total(df: DataFrame) -> DataFrame:
-    """One row: the sum over raw rows of quantity times unit price, both read leniently;
-    NULL when no row has both."""
-    total = line_total(lenient_int("NumberOfItemsPurchased"), lenient_double("CostPerItem"))
-    return df.agg(exact_double_sum(total).alias("total"))
+    """One row with the money total of raw rows (see :func:`money_total_of_raw`)."""
+    return df.agg(money_total_of_raw().alias("total"))
 
 
 def bad_values(df: DataFrame) -> DataFrame:

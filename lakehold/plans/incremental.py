@@ -27,6 +27,7 @@ from lakehold.operators.transactions import (
     clean_transactions_incremental,
     customer_metrics,
     money_total,
+    money_total_of_raw,
 )
 from lakehold.plans.medallion import landed_rows
 from lakehold.session import has_data_files, new_run_location, use_utc
@@ -38,8 +39,8 @@ ARRIVAL = "arrival_ts"
 
 @dataclass
 class RunResult:
-    batch_start: datetime | None
-    batch_end: datetime | None
+    landed_after: datetime | None
+    landed_until: datetime | None
     bronze_rows: int
     silver_rows: int
 
@@ -52,52 +53,69 @@ def _count_into(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 def append_new_transactions(spark: SparkSession, batch: DataFrame, bronze_path: str) -> int:
     """Append to bronze the rows of ``batch`` that an incremental run adds; the first run
     creates the table. Returns the number of rows appended."""
-    known = spark.read.parquet(bronze_path) if has_data_files(spark, bronze_path) else None
-    delta = first_arrival_rows(batch, KEY, ARRIVAL, known_keys=None if known is None else known.select(KEY))
+    known = spark.read.parquet(bronze_path).select(KEY) if has_data_files(spark, bronze_path) else None
+    if known is not None and known.isEmpty():
+        known = None
+    delta = first_arrival_rows(batch, KEY, ARRIVAL, known_keys=known)
     delta, obs = _count_into(delta.select(LANDED_COLUMNS), "bronze_append")
     delta.write.mode("append").parquet(bronze_path)
     return int(obs.get.get("n", 0))
 
 
-def extend_silver(spark: SparkSession, bronze_path: str, silver_path: str, start: datetime, end: datetime) -> int:
-    """Append to silver the cleaned, kept bronze rows that landed in ``[start, end]`` and
-    whose TransactionId silver does not hold yet. NULL-id rows are added only while silver
-    is empty (they can only come from the first run), so repeating a run adds nothing."""
+def arrival_between(start: datetime, end: datetime):
+    """Rows that landed from ``start`` to ``end``, both included."""
+    return F.col(ARRIVAL).between(F.lit(start), F.lit(end))
+
+
+def extend_silver(spark: SparkSession, bronze_path: str, silver_path: str, landed_in) -> int:
+    """Append to silver the cleaned, kept bronze rows that landed in the run (``landed_in``
+    is a condition on their landing time) and whose TransactionId silver does not hold
+    yet. NULL-id rows are added only while silver is empty (they can only come from the
+    first run), so repeating a run adds nothing. The landing-time condition reaches the
+    Parquet scan, where row-group statistics skip files of other runs."""
     use_utc(spark)
-    bronze = spark.read.parquet(bronze_path).filter(F.col(ARRIVAL).between(F.lit(start), F.lit(end)))
+    bronze = spark.read.parquet(bronze_path).filter(landed_in)
     cleaned = clean_transactions_incremental(bronze)
-    if has_data_files(spark, silver_path):
+    if has_data_files(spark, silver_path) and not spark.read.parquet(silver_path).isEmpty():
         cleaned = new_rows(cleaned, spark.read.parquet(silver_path), KEY, nulls="anti").filter(F.col(KEY).isNotNull())
     cleaned, obs = _count_into(cleaned, "silver_append")
     cleaned.write.mode("append").parquet(silver_path)
     return int(obs.get.get("n", 0))
 
 
-def run_batch(spark: SparkSession, batch: DataFrame, bronze_path: str, silver_path: str) -> RunResult:
+@dataclass
+class Batch:
+    """Landed rows of the runs with landing time after ``after`` and up to ``until``
+    (either bound may be open)."""
+
+    rows: DataFrame
+    after: datetime | None
+    until: datetime | None
+
+    def condition(self):
+        cond = F.lit(True)
+        if self.after is not None:
+            cond = cond & (F.col(ARRIVAL) > F.lit(self.after))
+        if self.until is not None:
+            cond = cond & (F.col(ARRIVAL) <= F.lit(self.until))
+        return cond
+
+
+def run_batch(spark: SparkSession, batch: Batch, bronze_path: str, silver_path: str) -> RunResult:
     """One incremental step over a batch of landing runs: bronze, then silver."""
-    bounds = batch.agg(F.min(ARRIVAL), F.max(ARRIVAL)).collect()[0]
-    if bounds[0] is None:
-        return RunResult(None, None, 0, 0)
-    b = append_new_transactions(spark, batch, bronze_path)
-    s = extend_silver(spark, bronze_path, silver_path, bounds[0], bounds[1])
-    return RunResult(bounds[0], bounds[1], b, s)
+    b = append_new_transactions(spark, batch.rows, bronze_path)
+    s = extend_silver(spark, bronze_path, silver_path, batch.condition())
+    return RunResult(batch.after, batch.until, b, s)
 
 
-def arrival_batches(landed: DataFrame, pieces: int = 2) -> list[DataFrame]:
+def arrival_batches(landed: DataFrame, pieces: int = 2) -> list[Batch]:
     """Split landed rows into ``pieces`` batches of whole landing runs by arrival time,
     in arrival order. Only the cut points (scalars) reach the driver."""
     qs = [i / pieces for i in range(1, pieces)]
     cuts = landed.agg(F.percentile_approx(F.col(ARRIVAL), qs, 10000)).collect()[0][0] if qs else []
-    batches, lower = [], None
-    for cut in [*cuts, None]:
-        cond = F.lit(True)
-        if lower is not None:
-            cond = cond & (F.col(ARRIVAL) > F.lit(lower))
-        if cut is not None:
-            cond = cond & (F.col(ARRIVAL) <= F.lit(cut))
-        batches.append(landed.filter(cond))
-        lower = cut
-    return batches
+    bounds = list(zip([None, *cuts], [*cuts, None]))
+    batches = [Batch(landed, after, until) for after, until in bounds]
+    return [Batch(b.rows.filter(b.condition()), b.after, b.until) for b in batches]
 
 
 def build_incremental(spark: SparkSession, landed: DataFrame, root: str, pieces: int = 2) -> tuple[str, str, list[RunResult]]:
@@ -177,16 +195,17 @@ def totals_differ(a: DataFrame, b: DataFrame, tolerance: float = 1e-9) -> DataFr
 
 
 def incremental_tests(spark: SparkSession, landed: DataFrame, bronze_path: str, silver_path: str) -> DataFrame:
-    """The four data tests of the incremental layers, as failure counts. Each test is one
-    aggregation; only its count reaches the driver."""
+    """The four data tests of the incremental layers, as failure counts. The tests take
+    four aggregations (bronze's NULL count and money total share one); only their
+    scalars reach the driver."""
     bronze, silver = spark.read.parquet(bronze_path), spark.read.parquet(silver_path)
-    x = money_total(landed).collect()[0][0]
-    y = money_total(bronze).collect()[0][0]
+    x = landed.agg(money_total_of_raw()).collect()[0][0]
+    b = bronze.agg(F.count_if(F.col(KEY).isNull()).alias("nulls"), money_total_of_raw().alias("total")).collect()[0]
     failures = [
-        ("bronze_TransactionId_not_null", bronze.filter(F.col(KEY).isNull()).count()),
+        ("bronze_TransactionId_not_null", b["nulls"]),
         ("bronze_TransactionId_relationships", orphans(bronze, KEY, silver, KEY).count()),
         ("silver_TransactionId_not_null", silver.filter(F.col(KEY).isNull()).count()),
-        ("totals_equal_csv_to_bronze", 0 if totals_agree(x, y) else 1),
+        ("totals_equal_csv_to_bronze", 0 if totals_agree(x, b["total"]) else 1),
     ]
     rows = [(name, int(n), "pass" if n == 0 else "fail") for name, n in failures]
     return spark.createDataFrame(rows, TEST_SCHEMA)
