@@ -23,24 +23,34 @@ def clean_history(log: DataFrame) -> DataFrame:
     A version is out of order when its commit time is not later than the previous
     version's effective time; it then takes that time plus one millisecond. Unrolled,
     ``effective(v) = max over u <= v of (commit(u) + (v - u) ms)``, which is a running
-    maximum of ``commit(u) - u ms`` plus ``v`` ms: one window, no iteration."""
-    commits = log.dropDuplicates(["table_path", "version"])
+    maximum of ``commit(u) - u ms`` plus ``v`` ms: windows over one partitioning and
+    ordering, so the log is shuffled once. Rows logged twice are identical copies, so the
+    windows may see both and the second copy is dropped afterwards."""
     w = Window.partitionBy("table_path").orderBy("version")
     shifted = F.timestamp_micros(F.unix_micros("commit_ts") - F.col("version") * 1000)
     running = F.max(shifted).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    with_eff = commits.withColumn("effective_ts", F.timestamp_micros(F.unix_micros(running) + F.col("version") * 1000))
+    with_eff = log.withColumns(
+        {
+            "effective_ts": F.timestamp_micros(F.unix_micros(running) + F.col("version") * 1000),
+            "_prev_version": F.lag("version").over(w),
+        }
+    )
     prev_eff = F.lag("effective_ts").over(w)
-    return with_eff.withColumn(
-        "out_of_order", F.when(prev_eff.isNull(), F.lit(False)).otherwise(F.col("commit_ts") <= prev_eff)
-    ).select(
-        "table_path",
-        "version",
-        "commit_ts",
-        "operation",
-        "operation_parameters",
-        "num_output_rows",
-        "out_of_order",
-        "effective_ts",
+    return (
+        with_eff.withColumn(
+            "out_of_order", F.when(prev_eff.isNull(), F.lit(False)).otherwise(F.col("commit_ts") <= prev_eff)
+        )
+        .filter(F.col("_prev_version").isNull() | (F.col("_prev_version") != F.col("version")))
+        .select(
+            "table_path",
+            "version",
+            "commit_ts",
+            "operation",
+            "operation_parameters",
+            "num_output_rows",
+            "out_of_order",
+            "effective_ts",
+        )
     )
 
 
