@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakehold.functions.parsing import (
     exact_double_mean,
@@ -37,6 +38,22 @@ CSV_COLUMNS = [
 ]
 # Landed rows also carry the landing file and its landing time.
 LANDED_COLUMNS = [*CSV_COLUMNS, "source_file", "arrival_ts"]
+LANDED_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType(), True) for c in LANDED_COLUMNS[:-1]] + [T.StructField("arrival_ts", T.TimestampType(), True)]
+)
+# The incremental model's silver rows: exactly eight typed columns.
+SILVER_INCREMENTAL_SCHEMA = T.StructType(
+    [
+        T.StructField("UserId", T.StringType(), True),
+        T.StructField("TransactionId", T.StringType(), True),
+        T.StructField("TransactionTime", T.TimestampType(), True),
+        T.StructField("ItemCode", T.StringType(), True),
+        T.StructField("ItemDescription", T.StringType(), True),
+        T.StructField("NumberOfItemsPurchased", T.IntegerType(), True),
+        T.StructField("CostPerItem", T.DoubleType(), True),
+        T.StructField("Country", T.StringType(), True),
+    ]
+)
 # The raw user id that stands for an unknown customer, and its cleaned label.
 UNKNOWN_USER_RAW = "-1"
 UNKNOWN_USER = "Unknown"

@@ -24,6 +24,8 @@ from lakehold.operators.keys import first_arrival_rows, new_rows, orphans, upser
 from lakehold.operators.snapshots import read_version, save_version
 from lakehold.operators.transactions import (
     LANDED_COLUMNS,
+    LANDED_SCHEMA,
+    SILVER_INCREMENTAL_SCHEMA,
     clean_transactions_incremental,
     customer_metrics,
     money_total,
@@ -50,10 +52,20 @@ def _count_into(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("n")), obs
 
 
+def read_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """The bronze table, read with its declared schema (no footer inference)."""
+    return spark.read.schema(LANDED_SCHEMA).parquet(path)
+
+
+def read_silver(spark: SparkSession, path: str) -> DataFrame:
+    """The incremental silver table, read with its declared schema."""
+    return spark.read.schema(SILVER_INCREMENTAL_SCHEMA).parquet(path)
+
+
 def append_new_transactions(spark: SparkSession, batch: DataFrame, bronze_path: str) -> int:
     """Append to bronze the rows of ``batch`` that an incremental run adds; the first run
     creates the table. Returns the number of rows appended."""
-    known = spark.read.parquet(bronze_path).select(KEY) if has_data_files(spark, bronze_path) else None
+    known = read_bronze(spark, bronze_path).select(KEY) if has_data_files(spark, bronze_path) else None
     if known is not None and known.isEmpty():
         known = None
     delta = first_arrival_rows(batch, KEY, ARRIVAL, known_keys=known)
@@ -74,10 +86,10 @@ def extend_silver(spark: SparkSession, bronze_path: str, silver_path: str, lande
     first run), so repeating a run adds nothing. The landing-time condition reaches the
     Parquet scan, where row-group statistics skip files of other runs."""
     use_utc(spark)
-    bronze = spark.read.parquet(bronze_path).filter(landed_in)
+    bronze = read_bronze(spark, bronze_path).filter(landed_in)
     cleaned = clean_transactions_incremental(bronze)
-    if has_data_files(spark, silver_path) and not spark.read.parquet(silver_path).isEmpty():
-        cleaned = new_rows(cleaned, spark.read.parquet(silver_path), KEY, nulls="anti").filter(F.col(KEY).isNotNull())
+    if has_data_files(spark, silver_path) and not read_silver(spark, silver_path).isEmpty():
+        cleaned = new_rows(cleaned, read_silver(spark, silver_path), KEY, nulls="anti").filter(F.col(KEY).isNotNull())
     cleaned, obs = _count_into(cleaned, "silver_append")
     cleaned.write.mode("append").parquet(silver_path)
     return int(obs.get.get("n", 0))
@@ -140,18 +152,18 @@ def _incremental(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str
 def bronze_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final bronze after loading every landing run incrementally."""
     _, bronze, _ = _incremental(spark, data_dir, "bronze_incremental")
-    return spark.read.parquet(bronze)
+    return read_bronze(spark, bronze)
 
 
 def silver_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final silver after following every incremental bronze run."""
     _, _, silver = _incremental(spark, data_dir, "silver_incremental")
-    return spark.read.parquet(silver)
+    return read_silver(spark, silver)
 
 
 def write_gold(spark: SparkSession, silver_path: str, gold_path: str) -> None:
     """Rebuild gold in full from silver."""
-    write_table(customer_metrics(spark.read.parquet(silver_path)), gold_path)
+    write_table(customer_metrics(read_silver(spark, silver_path)), gold_path)
 
 
 def gold_incremental_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +177,7 @@ def bronze_silver_relationships(spark: SparkSession, data_dir: str) -> DataFrame
     """Transaction ids in incremental bronze that incremental silver lacks, with the
     number of bronze rows of each."""
     _, bronze, silver = _incremental(spark, data_dir, "bronze_silver_relationships")
-    lost = orphans(spark.read.parquet(bronze), KEY, spark.read.parquet(silver), KEY)
+    lost = orphans(read_bronze(spark, bronze), KEY, read_silver(spark, silver), KEY)
     return lost.groupBy(KEY).agg(F.count(F.lit(1)).alias("orphan_rows"))
 
 
@@ -198,7 +210,7 @@ def incremental_tests(spark: SparkSession, landed: DataFrame, bronze_path: str,
     """The four data tests of the incremental layers, as failure counts. The tests take
     four aggregations (bronze's NULL count and money total share one); only their
     scalars reach the driver."""
-    bronze, silver = spark.read.parquet(bronze_path), spark.read.parquet(silver_path)
+    bronze, silver = read_bronze(spark, bronze_path), read_silver(spark, silver_path)
     x = landed.agg(money_total_of_raw()).collect()[0][0]
     b = bronze.agg(F.count_if(F.col(KEY).isNull()).alias("nulls"), money_total_of_raw().alias("total")).collect()[0]
     failures = [
@@ -256,7 +268,7 @@ def late_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     table and return them."""
     root, bronze, _ = _incremental(spark, data_dir, "late_line_quarantine")
     quarantine = f"{root}/quarantine/late_lines"
-    write_table(late_lines(spark, landed_rows(spark, data_dir), spark.read.parquet(bronze)), quarantine)
+    write_table(late_lines(spark, landed_rows(spark, data_dir), read_bronze(spark, bronze)), quarantine)
     return spark.read.parquet(quarantine)
 
 

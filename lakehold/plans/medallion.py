@@ -20,7 +20,7 @@ from lakehold.operators.transactions import (
     clean_transactions,
     customer_metrics,
 )
-from lakehold.session import new_run_location, use_utc
+from lakehold.session import new_run_location, spread, use_utc
 from lakehold.sources.files import read_landed_csv, write_table
 
 AUDIT_SCHEMA = T.StructType(
@@ -46,8 +46,9 @@ class StageResult:
 
 
 def landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed transaction rows as a table (``transaction_lines``) in ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/transaction_lines.parquet")
+    """The landed transaction rows as a table (``transaction_lines``) in ``data_dir``,
+    spread over the session's cores when the table is a single small file."""
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/transaction_lines.parquet"))
 
 
 def load_bronze(landed: DataFrame, bronze_path: str) -> StageResult:

@@ -52,6 +52,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def spread(df):
+    """Give a narrow input at least as many partitions as the session has cores.
+
+    A table stored as one small file is read by one task, and every stage after it stays
+    that narrow. When ``df`` has fewer partitions than ``defaultParallelism`` it is
+    repartitioned round-robin; an input that already spans many partitions, as landed data
+    on a cluster does, is returned unchanged, so large inputs are never reshuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
