@@ -161,3 +161,14 @@ def test_both_anti_join_paths_agree(spark):
     large = sorted(map(tuple, anti_join_keys(left, "k", right, limit=1).collect()))
     want = sorted((k, v) for k, v in ((f"k{i % 50}", i) for i in range(200)) if int(k[1:]) % 3 != 0)
     assert small == large == want
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from lakehold.session import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(100).repartition(cores * 2)
+    assert spread(wide) is wide
+    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
