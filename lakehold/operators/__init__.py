@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: cleaning, keys, snapshots, quality, catalog, reports."""

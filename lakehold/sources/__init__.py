@@ -1,0 +1 @@
+"""Readers and writers: landed CSV, stored tables, external file formats, documents."""
