@@ -140,14 +140,21 @@ def bad_values(df: DataFrame) -> DataFrame:
 
 def duplicate_lines(df: DataFrame) -> DataFrame:
     """Contents (the eight CSV columns, NULL equal to NULL) landed more than once, with
-    the number of copies, distinct landing files and first and last landing times."""
+    the number of copies, distinct landing files and first and last landing times.
+    Rows are first counted per content and landing file, then per content, so both levels
+    combine map-side and no row is duplicated for a distinct count."""
+    per_file = df.groupBy(*CSV_COLUMNS, "source_file").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("arrival_ts").alias("first_arrival"),
+        F.max("arrival_ts").alias("last_arrival"),
+    )
     return (
-        df.groupBy(*CSV_COLUMNS)
+        per_file.groupBy(*CSV_COLUMNS)
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("source_file").alias("files"),
-            F.min("arrival_ts").alias("first_arrival"),
-            F.max("arrival_ts").alias("last_arrival"),
+            F.sum("n").alias("copies"),
+            F.count("source_file").alias("files"),
+            F.min("first_arrival").alias("first_arrival"),
+            F.max("last_arrival").alias("last_arrival"),
         )
         .filter(F.col("copies") >= 2)
     )

@@ -282,3 +282,24 @@ def test_temporary_views_are_not_schema_tables(spark, tmp_path):
     assert catalog.inventory(spark, "unit_with_view").count() == 0
     catalog.drop_schema(spark, "unit_with_view")
     assert not catalog.schema_exists(spark, "unit_with_view")
+
+
+def test_medallion_stops_at_a_failed_stage(spark, tmp_path, monkeypatch):
+    from lakehold.plans import medallion
+    from lakehold.session import path_exists
+
+    df = landed(spark, [("7", "T1", "2024-01-01 10:00:00", "1", "2", "1.50", "UK")])
+    root = str(tmp_path / "lake")
+    audit = {r.stage: r for r in medallion.run_medallion(spark, df, "landing", root, "ok").collect()}
+    assert [audit[s].rows_written for s in ("bronze", "silver", "gold")] == [1, 1, 1]
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("silver failed")
+
+    monkeypatch.setattr(medallion, "load_silver", broken)
+    failed_root = str(tmp_path / "failed")
+    with pytest.raises(RuntimeError):
+        medallion.run_medallion(spark, df, "landing", failed_root, "broken")
+    assert path_exists(spark, f"{failed_root}/bronze/transactions")
+    assert not path_exists(spark, f"{failed_root}/gold/customers")
+    assert not path_exists(spark, f"{failed_root}/audit")
