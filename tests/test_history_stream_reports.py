@@ -184,3 +184,42 @@ def test_approximations_stay_in_bounds(spark):
             at_most = sum(1 for x in values if x <= est) / n
             below = sum(1 for x in values if x < est) / n
             assert est in values and at_most >= q - 0.01 and below <= q + 0.01
+
+
+def test_stream_refresh_and_monitor(spark, tmp_path):
+    from lakehold.operators.keys import first_arrival_rows
+    from lakehold.operators.transactions import clean_transactions_incremental, customer_metrics
+
+    root = str(tmp_path / "in")
+    # Made-up landing files: a late line for T1, a re-sent row, a NULL id, a bad quantity.
+    files = [
+        ("landing/transactions/2024-01-02/batch-000.csv", [("1", "T1", "2024-01-01 10:00:00", "5", "MUG", "2", "1.50", "UK"),
+                                                           ("2", None, "2024-01-01 11:00:00", "6", "CUP", "1", "2.00", "UK")]),
+        ("landing/transactions/2024-01-03/batch-000.csv", [("1", "T1", "2024-01-01 10:00:00", "7", "BAG", "1", "9.00", "UK"),
+                                                           ("364791", "T2", "2024-01-02 09:00:00", "5", "MUG", "3", "1.50", "UK"),
+                                                           ("3", "T3", "2024-01-02 09:30:00", "6", "CUP", "x", "2.00", "France")]),
+        ("landing/transactions/2024-01-20/batch-000.csv", [("1", "T1", "2024-01-01 10:00:00", "5", "MUG", "2", "1.50", "UK"),
+                                                           ("-1", "T4", "2024-01-19 08:00:00", "6", "CUP", "4", "2.00", "UK")]),
+    ]
+    arrivals = [dt.datetime(2024, 1, 2, 2), dt.datetime(2024, 1, 3, 2), dt.datetime(2024, 1, 20, 2)]
+    for (name, rows), arrival in zip(files, arrivals):
+        _write_landing_file(root, name, rows, arrival)
+    lake, pattern = str(tmp_path / "lake"), "landing/transactions/*/*.csv"
+    landing.refresh_on_arrival(spark, root, pattern, lake, str(tmp_path / "ckpt_refresh"), max_files_per_trigger=1)
+    landing.refresh_on_arrival(spark, root, pattern, lake, str(tmp_path / "ckpt_refresh"), max_files_per_trigger=1)
+    gold = spark.read.parquet(f"{lake}/gold/customers")
+    batch = read_landed_csv(spark, root, CSV_COLUMNS)
+    expected = customer_metrics(clean_transactions_incremental(first_arrival_rows(batch, "TransactionId", "arrival_ts")))
+    assert gold.exceptAll(expected).count() == 0 and expected.exceptAll(gold).count() == 0
+    assert {r.UserId for r in gold.collect()} == {"1", "2", "3", "Unknown"}
+
+    monitor = str(tmp_path / "monitor")
+    landing.monitor_files(spark, root, pattern, monitor, str(tmp_path / "ckpt_monitor"), max_files_per_trigger=2)
+    landing.monitor_files(spark, root, pattern, monitor, str(tmp_path / "ckpt_monitor"))
+    got = {r.source_file: (r.rows, r.null_transaction_id, r.unknown_user, r.bad_quantity, r.late_rows)
+           for r in spark.read.parquet(monitor).collect()}
+    assert got == {
+        files[0][0]: (2, 1, 0, 0, 0),
+        files[1][0]: (3, 0, 0, 1, 0),
+        files[2][0]: (2, 0, 1, 0, 1),
+    }
