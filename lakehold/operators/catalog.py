@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakehold.operators.keys import new_rows
-from lakehold.session import has_data_files
+from lakehold.session import has_data_files, list_children
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
@@ -132,18 +132,34 @@ INVENTORY_SCHEMA = T.StructType(
 def inventory(spark: SparkSession, schema: str) -> DataFrame:
     """Every table of ``schema`` with its columns, positions, SQL types and row count.
     Column lists are catalog metadata; all row counts come from one Spark job."""
-    tables = schema_tables(spark, schema)
+    return inventory_of(spark, {t: spark.table(f"{schema}.{t}") for t in schema_tables(spark, schema)})
+
+
+def inventory_at(spark: SparkSession, folder: str) -> DataFrame:
+    """The same inventory for the Parquet tables stored directly under ``folder``: each
+    subfolder, or ``<name>.parquet`` file, is a table named after it."""
+    tables = {}
+    for name, is_dir in list_children(spark, folder):
+        if is_dir or name.endswith(".parquet"):
+            tables[name.removesuffix(".parquet")] = spark.read.parquet(f"{folder.rstrip('/')}/{name}")
+    return inventory_of(spark, tables)
+
+
+def inventory_of(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Columns, positions, SQL types and row counts of named tables. The per-table counts
+    are unioned into one job; the column lists come from the schemas, without a scan."""
     meta = []
-    for t in tables:
-        for pos, f in enumerate(spark.table(f"{schema}.{t}").schema.fields, start=1):
+    for t in sorted(tables):
+        for pos, f in enumerate(tables[t].schema.fields, start=1):
             meta.append((t, f.name, pos, f.dataType.simpleString().lower()))
     columns = spark.createDataFrame(meta, INVENTORY_SCHEMA)
     if not tables:
         return columns.withColumn("row_count", F.lit(None).cast("bigint"))
     counts = None
-    for t in tables:
-        c = spark.table(f"{schema}.{t}").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
+    for t in sorted(tables):
+        c = tables[t].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
+    # One row per table: the broadcast is bounded by the number of tables.
     return columns.join(F.broadcast(counts), "table_name")
 
 

@@ -93,3 +93,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The fully qualified URI of ``path`` (``file:/...``, ``hdfs://...``)."""
     fs, p = _fs_path(spark, path)
     return str(fs.makeQualified(p).toString())
+
+
+def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """Names and directory flags of the entries directly under ``path``, hidden ones left out."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            out.append((name, bool(status.isDirectory())))
+    return sorted(out)

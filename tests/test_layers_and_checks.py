@@ -303,3 +303,11 @@ def test_medallion_stops_at_a_failed_stage(spark, tmp_path, monkeypatch):
     assert path_exists(spark, f"{failed_root}/bronze/transactions")
     assert not path_exists(spark, f"{failed_root}/gold/customers")
     assert not path_exists(spark, f"{failed_root}/audit")
+
+
+def test_inventory_under_a_folder(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "lake" / "numbers"))
+    spark.createDataFrame([("a", True)], "name string, flag boolean").write.parquet(str(tmp_path / "lake" / "flags.parquet"))
+    got = {(r.table_name, r.column_name): (r.position, r.data_type, r.row_count)
+           for r in catalog.inventory_at(spark, str(tmp_path / "lake")).collect()}
+    assert got == {("numbers", "id"): (1, "bigint", 5), ("flags", "name"): (1, "string", 1), ("flags", "flag"): (2, "boolean", 1)}
