@@ -81,6 +81,7 @@ def test_csv_export_reads_back_to_gold(spark, sf):
     for r in exported:
         assert r.UserId not in back
         back[r.UserId] = r
+
     def same_double(text, value):
         if value is None:
             return text is None
