@@ -213,6 +213,13 @@ def test_stream_refresh_and_monitor(spark, tmp_path):
     assert gold.exceptAll(expected).count() == 0 and expected.exceptAll(gold).count() == 0
     assert {r.UserId for r in gold.collect()} == {"1", "2", "3", "Unknown"}
 
+    # The incremental variant gives the same gold, also across a restart.
+    lake2 = str(tmp_path / "lake_incremental")
+    landing.refresh_incrementally(spark, root, pattern, lake2, str(tmp_path / "ckpt_incremental"), max_files_per_trigger=1)
+    landing.refresh_incrementally(spark, root, pattern, lake2, str(tmp_path / "ckpt_incremental"), max_files_per_trigger=1)
+    gold2 = spark.read.parquet(f"{lake2}/gold/customers")
+    assert gold2.exceptAll(expected).count() == 0 and expected.exceptAll(gold2).count() == 0
+
     monitor = str(tmp_path / "monitor")
     landing.monitor_files(spark, root, pattern, monitor, str(tmp_path / "ckpt_monitor"), max_files_per_trigger=2)
     landing.monitor_files(spark, root, pattern, monitor, str(tmp_path / "ckpt_monitor"))
