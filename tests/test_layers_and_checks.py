@@ -311,3 +311,23 @@ def test_inventory_under_a_folder(spark, tmp_path):
     got = {(r.table_name, r.column_name): (r.position, r.data_type, r.row_count)
            for r in catalog.inventory_at(spark, str(tmp_path / "lake")).collect()}
     assert got == {("numbers", "id"): (1, "bigint", 5), ("flags", "name"): (1, "string", 1), ("flags", "flag"): (2, "boolean", 1)}
+
+
+def test_merged_state_equals_a_rebuild(spark):
+    from lakehold.operators.customer_state import batch_state, gold_from_state, merge_state, new_item_pairs
+
+    cols = "UserId string, TransactionId string, TransactionTime timestamp, ItemCode string, ItemDescription string, NumberOfItemsPurchased int, CostPerItem double, Country string"
+    t = dt.datetime(2024, 1, 1)
+    # Made-up silver rows: no totals at first, a huge price that forces the double sum,
+    # NULL items, an item seen again in the second batch, a customer new in the second.
+    first = spark.createDataFrame([("a", "1", t, "x", "", None, 2.0, "UK"), ("b", "2", t, "y", "", 2, 1e300, "UK"),
+                                   ("b", "2", t, "z", "", 1, 0.5, "UK"), ("c", "3", t, None, "", 3, 1.25, "UK")], cols)
+    second = spark.createDataFrame([("a", "4", t, "x", "", 4, 2.5, "UK"), ("b", "5", t, "y", "", -1, 0.5, "UK"),
+                                    ("d", "6", t, "w", "", 1, 9.99, "UK"), ("c", "7", t, "q", "", None, None, "UK")], cols)
+    pairs1 = new_item_pairs(first, None)
+    s1 = merge_state(None, batch_state(first, pairs1))
+    pairs2 = new_item_pairs(second, pairs1)
+    s2 = merge_state(s1, batch_state(second, pairs2))
+    got = gold_from_state(s2)
+    want = customer_metrics(first.unionByName(second))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
