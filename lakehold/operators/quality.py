@@ -4,7 +4,7 @@ A suite is a list of expectations, each ``{expectation_id, expectation_type, col
 kwargs}``, as saved in an expectation table. Running a suite on a batch computes every
 column metric (minimum, NULL count, values outside a set) in **one** aggregation over the
 batch; ``unique`` and ``relationships`` each add one aggregation or anti join. Only the
-resulting scalars reach the driver, where they become one result row per expectation.
+resulting scalars reach the Spark driver, where they become one result row per expectation.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def resolve_column(df: DataFrame, name: str | None) -> str | None:
 
 def load_suites(specs: DataFrame, suites: Iterable[str]) -> list[dict]:
     """The expectations of the named suites, in id order. A suite is a handful of
-    definitions, so it is read to the driver like any configuration."""
+    definitions, so it is read to the Spark driver like any configuration."""
     rows = specs.filter(F.col("suite_name").isin(list(suites))).orderBy("expectation_id").collect()
     return [r.asDict() for r in rows]
 

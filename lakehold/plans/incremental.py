@@ -122,7 +122,7 @@ def run_batch(spark: SparkSession, batch: Batch, bronze_path: str, silver_path:
 
 def arrival_batches(landed: DataFrame, pieces: int = 2) -> list[Batch]:
     """Split landed rows into ``pieces`` batches of whole landing runs by arrival time,
-    in arrival order. Only the cut points (scalars) reach the driver."""
+    in arrival order. Only the cut points (scalars) reach the Spark driver."""
     qs = [i / pieces for i in range(1, pieces)]
     cuts = landed.agg(F.percentile_approx(F.col(ARRIVAL), qs, 10000)).collect()[0][0] if qs else []
     bounds = list(zip([None, *cuts], [*cuts, None]))
@@ -209,7 +209,7 @@ def totals_differ(a: DataFrame, b: DataFrame, tolerance: float = 1e-9) -> DataFr
 def incremental_tests(spark: SparkSession, landed: DataFrame, bronze_path: str, silver_path: str) -> DataFrame:
     """The four data tests of the incremental layers, as failure counts. The tests take
     four aggregations (bronze's NULL count and money total share one); only their
-    scalars reach the driver."""
+    scalars reach the Spark driver."""
     bronze, silver = read_bronze(spark, bronze_path), read_silver(spark, silver_path)
     x = landed.agg(money_total_of_raw()).collect()[0][0]
     b = bronze.agg(F.count_if(F.col(KEY).isNull()).alias("nulls"), money_total_of_raw().alias("total")).collect()[0]

@@ -2,9 +2,9 @@
 
 The statements run on DuckDB with the data set's tables registered as views under their
 own names (``transaction_lines``, ``price_quotes``, ...). They restate each result from
-its definition, independently of the Spark plans, and serve as test oracles. Money sums
-are taken over ``DECIMAL(38,6)`` and returned as doubles, as the jobs do, so that the
-result does not depend on the order rows are added in.
+its definition, independently of the Spark plans, and give the tests their expected
+results. Money sums are taken over ``DECIMAL(38,6)`` and returned as doubles, as the jobs
+do, so that the result does not depend on the order rows are added in.
 """
 
 from __future__ import annotations
