@@ -20,7 +20,8 @@ LOG_SCHEMA = "table_path string, version bigint, commit_ts timestamp, operation
 
 
 def _made_up_log(seed=3, tables=6):
-    """Commit logs with clock skew, duplicated rows and chains of restores."""
+    """Made-up commit logs with clock skew, duplicated rows, chains of restores and
+    deliberately broken restore parameters."""
     rnd = random.Random(seed)
     rows = []
     for t in range(tables):

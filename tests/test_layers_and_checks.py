@@ -25,7 +25,8 @@ T0 = dt.datetime(2024, 1, 2, 2, 0, 0)
 
 
 def landed(spark, rows):
-    """Landed rows from (UserId, TransactionId, time, item, qty, cost, country) tuples."""
+    """Landed rows, made up for the tests, from (UserId, TransactionId, time, item, qty,
+    cost, country) tuples."""
     full = [(u, t, tt, i, "ITEM " + str(i), q, c, co, "landing/transactions/2024-01-02/batch-000.csv", T0)
             for (u, t, tt, i, q, c, co) in rows]
     return spark.createDataFrame(full, SCHEMA)
@@ -78,6 +79,7 @@ def test_country_variants_ignore_case_and_edges(spark):
     assert upper == {k: v[1] for k, v in got.items()}
 
 
+# Made-up expectations for the test; one kwargs text is deliberately cut short.
 SPECS = [
     {"expectation_id": 1, "suite_name": "s", "expectation_type": "expect_column_to_exist", "column_name": "close", "kwargs": '{"column": "close"}'},
     {"expectation_id": 2, "suite_name": "s", "expectation_type": "expect_column_min_to_be_between", "column_name": "close", "kwargs": '{"column": "close", "min_value": 0}'},
@@ -122,6 +124,7 @@ def test_profile_is_typed_and_covers_dates(spark):
 
 
 def _price_rows(spark):
+    # Made-up price rows: a missing date, a slash-separated date, NA and empty volumes.
     rows = [("2010-01-29", "1.0", "2.0", "0.5", "1.5", "1.5", "100", "XAAAA"),
             ("2010-02-01", "1.5", "2.5", "1.0", "2.0", "2.0", "NA", "XAAAA"),
             (None, "1.0", "1.0", "1.0", "1.0", "1.0", "5", "XAAAA"),
