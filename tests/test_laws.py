@@ -127,3 +127,22 @@ def test_transaction_suites_outcomes(spark, sf):
     assert res[170].success is True
     assert res[190].failing_rows == 1
     assert all(r.error is None for r in res.values())
+
+
+def test_pass_rates_cover_every_run(spark, sf):
+    rates = {r.expectation_id: r for r in governance.validation_pass_rates(spark, sf).collect()}
+    specs = spark.read.parquet(f"{sf}/expectation_specs.parquet")
+    suites = {r.expectation_id: r.suite_name for r in specs.collect()}
+    for eid, r in rates.items():
+        assert r.runs == (2 if suites[eid] == "price_suite" else 1)
+        assert 0.0 <= r.pass_rate <= 1.0 and r.passes + r.failures <= r.runs
+        assert r.first_run <= r.last_run
+    assert set(rates) == {e for e, s in suites.items() if s != "starter_suite"}
+
+
+def test_adhoc_sql_takes_named_arguments(spark, sf):
+    got = governance.adhoc_sql(
+        spark, sf, "SELECT count(*) AS quotes FROM price_quotes WHERE Symbol = :symbol", symbol="no such symbol"
+    ).collect()
+    assert got[0].quotes == 0
+    assert governance.adhoc_sql(spark, sf).count() == spark.read.parquet(f"{sf}/price_quotes.parquet").select("Symbol").distinct().count()
