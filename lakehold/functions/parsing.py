@@ -12,15 +12,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign, then digits with an optional fraction, or a bare fraction.
-INTEGER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+INTEGER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 # The same with an optional decimal exponent.
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-# Leading date and time digits of a lenient timestamp: y-M-d H:m:s, unpadded allowed.
-LENIENT_TIME = r"^\d+-\d+-\d+ \d+:\d+:\d+"
+DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+# Leading date and time digits of a lenient timestamp: y-M-d H:m:s, unpadded allowed. Longer
+# years would overflow a timestamp.
+LENIENT_TIME = r"^\d{1,4}-\d+-\d+ \d+:\d+:\d+"
 # The only layout a strict timestamp may have: yyyy-MM-dd HH:mm:ss and nothing else.
-STRICT_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+STRICT_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # A calendar date written yyyy-MM-dd.
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -92,17 +93,23 @@ def line_total(quantity: str | Column, unit_price: str | Column) -> Column:
     return (_col(quantity).cast("double") * _col(unit_price).cast("double")).cast("double")
 
 
+def fits_decimal(x: Column, as_decimal: Column) -> Column:
+    """True where a double keeps its value, up to double rounding, as ``decimal(38,10)``."""
+    return as_decimal.isNotNull() & (F.abs(as_decimal.cast("double") - x) <= F.abs(x) * 1e-12)
+
+
 def exact_double_sum(c: str | Column) -> Column:
     """Sum of a double column that does not depend on the order rows are added in.
 
-    Each value is held as ``decimal(38,6)`` and summed exactly, then returned as a double,
+    Each value is held as ``decimal(38,10)`` and summed exactly, then returned as a double,
     so partial aggregates combined in any order give the same answer. If a value does not
-    fit the decimal, or the exact sum overflows, the plain double sum is returned instead.
+    fit the decimal, because it is too large or has more than ten decimals, or the exact sum
+    overflows, the plain double sum is returned instead.
     NULL when no value is present, as ``sum`` is."""
     x = _col(c)
-    as_decimal = x.try_cast("decimal(38,6)")
+    as_decimal = x.try_cast("decimal(38,10)")
     exact = F.try_sum(as_decimal)
-    unfit = F.count_if(x.isNotNull() & as_decimal.isNull())
+    unfit = F.count_if(x.isNotNull() & ~fits_decimal(x, as_decimal))
     return F.when((unfit == 0) & exact.isNotNull(), exact.cast("double")).otherwise(F.sum(x))
 
 

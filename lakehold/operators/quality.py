@@ -93,12 +93,14 @@ def run_suite(
             if etype not in COLUMN_EXISTS and col is None:
                 plan["error"] = "missing_column"
             elif etype in MIN_BETWEEN:
-                aggs[f"m{i}"] = F.min(F.col(col).cast("double"))
+                aggs[f"m{i}"] = F.min(F.col(col).try_cast("double"))
             elif etype in NOT_NULL:
                 aggs[f"m{i}"] = F.count_if(F.col(col).isNull())
             elif etype in IN_SET:
-                values = list(kwargs.get("value_set") or [])
-                aggs[f"m{i}"] = F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(values))
+                kind = batch.schema[col].dataType
+                values = [F.lit(v).cast("string").try_cast(kind) for v in kwargs.get("value_set") or [] if v is not None]
+                allowed = F.coalesce(F.col(col).isin(values), F.lit(False)) if values else F.lit(False)
+                aggs[f"m{i}"] = F.count_if(F.col(col).isNotNull() & ~allowed)
         plans.append(plan)
     metrics = batch.agg(*[a.alias(k) for k, a in aggs.items()]).collect()[0].asDict() if aggs else {}
 

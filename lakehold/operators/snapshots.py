@@ -21,11 +21,11 @@ import json
 from datetime import datetime, timezone
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakehold.session import path_exists
+from lakehold.session import list_children, path_exists
 from lakehold.sources.files import balanced
 
 HISTORY_SCHEMA = T.StructType(
@@ -39,6 +39,7 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("columns", T.StringType(), False),
         T.StructField("partition_by", T.StringType(), False),
         T.StructField("restored_from", T.LongType(), True),
+        T.StructField("schema", T.StringType(), True),
     ]
 )
 
@@ -55,6 +56,12 @@ def _snapshot_path(path: str, snapshot: int) -> str:
     return f"{path.rstrip('/')}/data/snapshot={snapshot}"
 
 
+def _snapshot_folders(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of all snapshot folders, those of failed writes included."""
+    names = [name for name, is_dir in list_children(spark, f"{path.rstrip('/')}/data") if is_dir]
+    return [int(n.split("=", 1)[1]) for n in names if n.startswith("snapshot=")]
+
+
 def history(spark: SparkSession, path: str) -> DataFrame:
     """One row per version, newest first."""
     hp = _history_path(path)
@@ -102,19 +109,17 @@ def save_version(
     """Write ``df`` as the next version (0 for a new table) and return its number.
 
     The rows go to a fresh snapshot folder, partitioned by ``partition_by`` if given
-    (rows with NULL partition values get their own folder), and the row count is observed
-    during the write rather than counted in a second pass."""
+    (rows with NULL partition values get their own folder), and the row count comes from
+    the footers of the written files. Numbers of failed writes' folders are not reused."""
     h = history(spark, path).agg(F.max("version"), F.max("snapshot")).collect()[0]
     version = 0 if h[0] is None else int(h[0]) + 1
-    snapshot = 0 if h[1] is None else int(h[1]) + 1
-    observed = Observation(f"rows_{snapshot}")
-    counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
+    snapshot = max([-1 if h[1] is None else int(h[1]), *_snapshot_folders(spark, path)]) + 1
     target = _snapshot_path(path, snapshot)
     if partition_by:
-        balanced(counted, partition_by).write.mode("error").partitionBy(*partition_by).parquet(target)
+        balanced(df, partition_by).write.mode("error").partitionBy(*partition_by).parquet(target)
     else:
-        counted.write.mode("error").parquet(target)
-    rows = observed.get.get("rows", 0)
+        df.write.mode("error").parquet(target)
+    rows = spark.read.schema(df.schema).parquet(target).count()
     _append_history(
         spark,
         path,
@@ -128,6 +133,7 @@ def save_version(
             "columns": json.dumps(df.columns),
             "partition_by": json.dumps(list(partition_by or [])),
             "restored_from": None,
+            "schema": df.schema.json(),
         },
     )
     return version
@@ -139,7 +145,10 @@ def read_version(spark: SparkSession, path: str, version: int | None = None, tim
     Columns come back in the order they were written, partition columns included."""
     e = _entry(spark, path, version, timestamp)
     columns = json.loads(e["columns"])
-    data = spark.read.parquet(_snapshot_path(path, e["snapshot"]))
+    reader = spark.read
+    if e["schema"]:
+        reader = reader.schema(T.StructType.fromJson(json.loads(e["schema"])))
+    data = reader.parquet(_snapshot_path(path, e["snapshot"]))
     return data.select(*columns)
 
 
@@ -187,6 +196,7 @@ def restore(
             "columns": target["columns"],
             "partition_by": target["partition_by"],
             "restored_from": int(target["version"]),
+            "schema": target["schema"],
         },
     )
     return {

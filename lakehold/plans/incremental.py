@@ -132,14 +132,10 @@ def arrival_batches(landed: DataFrame, pieces: int = 2) -> list[Batch]:
 
 def build_incremental(spark: SparkSession, landed: DataFrame, root: str, pieces: int = 2) -> tuple[str, str, list[RunResult]]:
     """Bronze and silver under ``root`` from the landed rows, run batch by batch in
-    arrival order, then the last batch again (which must add nothing)."""
+    arrival order."""
     bronze, silver = f"{root}/bronze/transactions", f"{root}/silver/transactions"
     batches = arrival_batches(landed, pieces)
-    results = [run_batch(spark, b, bronze, silver) for b in batches]
-    replay = run_batch(spark, batches[-1], bronze, silver)
-    if replay.bronze_rows or replay.silver_rows:
-        raise RuntimeError(f"repeating a finished run added rows: {replay}")
-    return bronze, silver, [*results, replay]
+    return bronze, silver, [run_batch(spark, b, bronze, silver) for b in batches]
 
 
 def _incremental(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str, str]:

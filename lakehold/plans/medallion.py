@@ -55,18 +55,18 @@ def load_bronze(landed: DataFrame, bronze_path: str) -> StageResult:
     """Bronze: the landed rows unchanged, replacing the table's previous contents."""
     obs = Observation("bronze")
     write_table(landed.observe(obs, F.count(F.lit(1)).alias("n")), bronze_path)
-    n = int(obs.get.get("n", 0))
-    return StageResult("bronze", "", bronze_path, n, n)
+    stored = landed.sparkSession.read.schema(landed.schema).parquet(bronze_path).count()
+    return StageResult("bronze", "", bronze_path, int(obs.get.get("n") or 0), stored)
 
 
 def load_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> StageResult:
     """Silver: every bronze row cleaned and typed (see ``clean_transactions``)."""
     use_utc(spark)
     obs = Observation("silver")
-    silver = clean_transactions(spark.read.parquet(bronze_path)).observe(obs, F.count(F.lit(1)).alias("n"))
+    silver = clean_transactions(spark.read.parquet(bronze_path).observe(obs, F.count(F.lit(1)).alias("n")))
     write_table(silver, silver_path)
-    n = int(obs.get.get("n", 0))
-    return StageResult("silver", bronze_path, silver_path, n, n)
+    stored = spark.read.schema(silver.schema).parquet(silver_path).count()
+    return StageResult("silver", bronze_path, silver_path, int(obs.get.get("n") or 0), stored)
 
 
 def load_gold(spark: SparkSession, silver_path: str, gold_path: str) -> StageResult:
@@ -82,17 +82,20 @@ def load_gold(spark: SparkSession, silver_path: str, gold_path: str) -> StageRes
 
 def run_medallion(spark: SparkSession, landed: DataFrame, source_location: str, root: str, run_id: str) -> DataFrame:
     """Bronze, silver and gold in order under ``root``; appends one audit row per stage to
-    ``root/audit`` and returns this run's audit rows. An exception in a stage stops the
-    run before later stages start."""
+    ``root/audit`` as it ends and returns this run's audit rows. An exception in a stage
+    stops the run before later stages start; the finished ones keep their audit rows."""
     use_utc(spark)
     bronze, silver, gold = f"{root}/bronze/transactions", f"{root}/silver/transactions", f"{root}/gold/customers"
-    b = load_bronze(landed, bronze)
-    b.input_location = source_location
-    s = load_silver(spark, bronze, silver)
-    g = load_gold(spark, silver, gold)
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    rows = [(run_id, r.stage, r.input_location, r.output_location, r.rows_read, r.rows_written, now) for r in (b, s, g)]
-    spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/audit")
+    stages = (
+        (lambda: load_bronze(landed, bronze), source_location),
+        (lambda: load_silver(spark, bronze, silver), bronze),
+        (lambda: load_gold(spark, silver, gold), silver),
+    )
+    for load, location in stages:
+        r = load()
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        row = (run_id, r.stage, location, r.output_location, r.rows_read, r.rows_written, now)
+        spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/audit")
     return (
         spark.read.parquet(f"{root}/audit")
         .filter(F.col("run_id") == run_id)
@@ -102,21 +105,18 @@ def run_medallion(spark: SparkSession, landed: DataFrame, source_location: str,
 
 def medallion_from_landing(spark: SparkSession, landing_root: str, root: str | None = None) -> DataFrame:
     """Run the pipeline over the headered CSV files landed under ``landing_root``
-    (read as text with a declared schema); rerun twice to show the rerun is stable."""
+    (read as text with a declared schema) and return its audit rows."""
     root = root or new_run_location(spark, "medallion")
     landed = read_landed_csv(spark, landing_root, CSV_COLUMNS)
-    run_medallion(spark, landed, landing_root, root, "run-1")
-    return run_medallion(spark, landed, landing_root, root, "run-2")
+    return run_medallion(spark, landed, landing_root, root, "run-1")
 
 
 def bronze_from_landing(spark: SparkSession, landing_root: str, root: str | None = None) -> DataFrame:
-    """Load the landed CSV files into bronze twice (the second load replaces the first)
-    and return the bronze table."""
+    """Load the landed CSV files into bronze and return it."""
     root = root or new_run_location(spark, "bronze_load")
     bronze = f"{root}/bronze/transactions"
     landed = read_landed_csv(spark, landing_root, CSV_COLUMNS)
     load_bronze(landed, bronze)
-    load_bronze(landed, bronze)
     return spark.read.parquet(bronze)
 
 

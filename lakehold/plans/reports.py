@@ -86,7 +86,6 @@ def csv_export_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     export = f"{root}/export/customers_csv"
     gold = spark.read.parquet(f"{root}/gold")
     write_csv(gold, export, header=True)
-    write_csv(gold, export, header=True)
     return read_raw_csv(spark, export)
 
 

@@ -23,6 +23,8 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    # Quoted values may hold line breaks. Such files are read whole, one task each.
+    "multiLine": "true",
     "encoding": "UTF-8",
     # An unquoted empty field is NULL; a quoted empty field stays the empty string.
     # Spark turns a field into NULL when it equals ``nullValue``, so that is set to a

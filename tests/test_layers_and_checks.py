@@ -305,7 +305,7 @@ def test_medallion_stops_at_a_failed_stage(spark, tmp_path, monkeypatch):
         medallion.run_medallion(spark, df, "landing", failed_root, "broken")
     assert path_exists(spark, f"{failed_root}/bronze/transactions")
     assert not path_exists(spark, f"{failed_root}/gold/customers")
-    assert not path_exists(spark, f"{failed_root}/audit")
+    assert [r.stage for r in spark.read.parquet(f"{failed_root}/audit").collect()] == ["bronze"]
 
 
 def test_inventory_under_a_folder(spark, tmp_path):
