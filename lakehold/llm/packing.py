@@ -34,7 +34,7 @@ class TextEncoder:
     Byte-level vocabularies split a text before each space that precedes a word, so such
     runs can be encoded apart. Spaces next to other white space stay inside a run."""
 
-    def __init__(self, path: str, most: int = 400_000, longest: int = 48):
+    def __init__(self, path: str, most: int = 800_000, longest: int = 48):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
