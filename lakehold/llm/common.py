@@ -67,7 +67,7 @@ def ranked(df: DataFrame, keys: list[str], order: list[str], name: str, buckets:
     )
 
 
-def chunked(docs: DataFrame, columns: list[str], chunk_bytes: int = 8_000_000) -> DataFrame:
+def chunked(docs: DataFrame, columns: list[str], chunk_bytes: int = 5_000_000) -> DataFrame:
     """``columns`` of ``docs`` with ``chunk``, the number of the work unit of about
     ``chunk_bytes`` of text that a document belongs to. Rows of one doc_id share a chunk."""
     chunks = -(-text_bytes(docs) // chunk_bytes) or 1
@@ -77,7 +77,7 @@ def chunked(docs: DataFrame, columns: list[str], chunk_bytes: int = 8_000_000) -
 class WordCodes(dict):
     """64-bit codes of words, remembered up to ``most`` words."""
 
-    def __init__(self, most: int = 1_000_000):
+    def __init__(self, most: int = 600_000):
         super().__init__()
         self.most = most
 

@@ -85,7 +85,7 @@ def _table(rows: list[dict], **kinds: pa.DataType) -> pa.Table:
     return pa.table({name: pa.array([r[name] for r in rows], kind) for name, kind in kinds.items()})
 
 
-def drop_repeats(docs: DataFrame, window: int = 20, chunk_bytes: int = 8_000_000) -> DataFrame:
+def drop_repeats(docs: DataFrame, window: int = 20, chunk_bytes: int = 5_000_000) -> DataFrame:
     """Each document without the words of repeated windows: doc_id, text (the words kept,
     joined by single spaces), n_words and n_removed.
 

@@ -59,7 +59,7 @@ class Subwords(dict):
 
     def split(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Codes of the words, all their subword ids, and the word that each id belongs to."""
-        if len(self.codes) > 1_000_000:
+        if len(self.codes) > 600_000:
             self.reset()
         at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         starts, ids = np.array(self.starts, np.int64), np.array(self.ids, np.int64)
