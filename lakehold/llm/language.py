@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 #: A token remembers its score up to this length; longer ones are scored each time.
 LONGEST_REMEMBERED = 64
-MOST_REMEMBERED = 500_000
+MOST_REMEMBERED = 250_000
 
 
 @dataclass
