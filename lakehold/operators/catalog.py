@@ -92,18 +92,23 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {_checked(name)}")
 
 
-def create_table_as(df: DataFrame, name: str, if_not_exists: bool = True) -> DataFrame:
-    """Store a query's rows as a managed table; when ``if_not_exists`` an existing table is
-    left as it is, otherwise an existing table is an error."""
-    df.write.mode("ignore" if if_not_exists else "error").saveAsTable(_checked(name))
+def _table_writer(df: DataFrame, path: str | None):
+    return df.write.option("path", path) if path else df.write
+
+
+def create_table_as(df: DataFrame, name: str, if_not_exists: bool = True, path: str | None = None) -> DataFrame:
+    """Store a query's rows as a table: a managed one, or one over files at ``path``, which
+    stay when the name is dropped. When ``if_not_exists`` an existing table is left as it
+    is, otherwise an existing table is an error."""
+    _table_writer(df, path).mode("ignore" if if_not_exists else "error").saveAsTable(_checked(name))
     return df.sparkSession.table(name)
 
 
-def create_sample_table(df: DataFrame, name: str, n: int = 1000) -> DataFrame:
+def create_sample_table(df: DataFrame, name: str, n: int = 1000, path: str | None = None) -> DataFrame:
     """A table holding ``n`` rows of ``df`` (all if fewer), created only if absent."""
     spark = df.sparkSession
     if not table_exists(spark, name):
-        create_table_as(df.limit(n), name)
+        create_table_as(df.limit(n), name, path=path)
     return spark.table(name)
 
 
@@ -163,8 +168,16 @@ def inventory_of(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame
     return columns.join(F.broadcast(counts), "table_name")
 
 
-def materialize(spark: SparkSession, model: str | DataFrame, name: str, mode: str = "table", key: str | None = None, full_refresh: bool = False) -> DataFrame:
-    """Store a model under ``name``. ``mode="table"`` replaces a managed table with the
+def materialize(
+    spark: SparkSession,
+    model: str | DataFrame,
+    name: str,
+    mode: str = "table",
+    key: str | None = None,
+    full_refresh: bool = False,
+    path: str | None = None,
+) -> DataFrame:
+    """Store a model under ``name``, its files at ``path`` if given. ``mode="table"`` replaces a table with the
     model's rows on every run; ``mode="view"`` makes a named view of the model's SQL text;
     ``mode="incremental"`` creates the table on the first run (or on ``full_refresh``) and
     later appends only rows whose ``key`` the table does not hold, so a rerun adds nothing."""
@@ -174,7 +187,7 @@ def materialize(spark: SparkSession, model: str | DataFrame, name: str, mode: st
         return create_view(spark, name, model)
     df = spark.sql(model) if isinstance(model, str) else model
     if mode == "table" or (mode == "incremental" and (full_refresh or not table_exists(spark, name))):
-        df.write.mode("overwrite").saveAsTable(_checked(name))
+        _table_writer(df, path).mode("overwrite").saveAsTable(_checked(name))
     elif mode == "incremental":
         if key is None:
             raise ValueError("an incremental model needs a key")

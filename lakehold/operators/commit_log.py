@@ -17,40 +17,44 @@ from pyspark.sql import functions as F
 
 from lakehold.session import ensure_checkpoint_dir
 
+
+def _effective_times(commits):
+    """Effective times in microseconds of ``commits``, an array of commits in version order:
+    a commit later than the time before it keeps its own, any other follows one millisecond
+    after that time."""
+
+    def follow(times, commit):
+        own, before = F.unix_micros(commit["commit_ts"]), F.try_element_at(times, F.lit(-1))
+        return F.concat(times, F.array(F.when(before.isNull() | (own > before), own).otherwise(before + 1000)))
+
+    return F.aggregate(commits, F.array().cast("array<bigint>"), follow)
+
+
 def clean_history(log: DataFrame) -> DataFrame:
     """One row per (table_path, version) with commit times made strictly increasing.
 
     A version is out of order when its commit time is not later than the previous
-    version's effective time; it then takes that time plus one millisecond. Unrolled,
-    ``effective(v) = max over u <= v of (commit(u) + (v - u) ms)``, which is a running
-    maximum of ``commit(u) - u ms`` plus ``v`` ms: windows over one partitioning and
-    ordering, so the log is shuffled once. Rows logged twice are identical copies, so the
-    windows may see both and the second copy is dropped afterwards."""
+    version's effective time; it then takes that time plus one millisecond. That rule goes
+    step by step, but only within short stretches: no effective time before version ``v``
+    exceeds ``max over u < v of (commit(u) + (v - 1 - u) ms)``, so a commit later than that
+    starts afresh, whatever came before it. The log is shuffled once, by table. Of rows
+    logged twice, which are identical copies, one is kept."""
     w = Window.partitionBy("table_path").orderBy("version")
-    shifted = F.timestamp_micros(F.unix_micros("commit_ts") - F.col("version") * 1000)
-    running = F.max(shifted).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    with_eff = log.withColumns(
-        {
-            "effective_ts": F.timestamp_micros(F.unix_micros(running) + F.col("version") * 1000),
-            "_prev_version": F.lag("version").over(w),
-        }
+    before, so_far = w.rowsBetween(Window.unboundedPreceding, -1), w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own, steps = F.unix_micros("commit_ts"), F.col("version") * 1000
+    previous = F.col("_previous")
+    once = log.withColumn("_previous", F.lag("version").over(w)).filter(previous.isNull() | (previous != F.col("version")))
+    bound = F.max(own - steps).over(before) + steps - 1000
+    afresh = once.withColumn("_afresh", F.coalesce(own > bound, F.lit(False)).cast("int"))
+    stretches = afresh.withColumn("_stretch", F.sum("_afresh").over(so_far)).groupBy("table_path", "_stretch")
+    commit = F.struct("version", "commit_ts", "operation", "operation_parameters", "num_output_rows")
+    commits = stretches.agg(F.array_sort(F.collect_list(commit)).alias("commit"))
+    timed = commits.withColumn("micros", _effective_times(F.col("commit"))).select(
+        "table_path", F.inline(F.arrays_zip("commit", "micros"))
     )
-    prev_eff = F.lag("effective_ts").over(w)
-    return (
-        with_eff.withColumn(
-            "out_of_order", F.when(prev_eff.isNull(), F.lit(False)).otherwise(F.col("commit_ts") <= prev_eff)
-        )
-        .filter(F.col("_prev_version").isNull() | (F.col("_prev_version") != F.col("version")))
-        .select(
-            "table_path",
-            "version",
-            "commit_ts",
-            "operation",
-            "operation_parameters",
-            "num_output_rows",
-            "out_of_order",
-            "effective_ts",
-        )
+    effective = F.timestamp_micros("micros")
+    return timed.select(
+        "table_path", "commit.*", (effective > F.col("commit.commit_ts")).alias("out_of_order"), effective.alias("effective_ts")
     )
 
 
@@ -119,6 +123,8 @@ def resolve_restores(history: DataFrame, max_rounds: int = 64) -> DataFrame:
     and the number of restores followed (``hops``). A restore whose target is missing,
     unreadable or not lower than itself resolves to NULL, and NULL propagates."""
     ensure_checkpoint_dir(history.sparkSession)
+    # Several joins read the history; it is worked out once.
+    history = history.checkpoint()
     targets = _restore_targets(history)
     base = history.select("table_path", "version", "operation").join(targets, ["table_path", "version"], "left")
     is_restore = F.col("operation") == "RESTORE"

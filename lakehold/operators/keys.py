@@ -15,35 +15,39 @@ large.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A batch with at most this many distinct keys is matched against a target by
-# broadcasting the batch's keys: the target is scanned once and never shuffled. Larger
-# batches use a shuffled anti join. Set ``spark.lakehold.broadcastKeyLimit`` to change it.
-BROADCAST_KEY_LIMIT_SETTING = "spark.lakehold.broadcastKeyLimit"
-BROADCAST_KEY_LIMIT = 1_000_000
+# Keys of at most this many bytes are matched against a target by broadcasting them: the
+# target is scanned once and never shuffled. Larger sets of keys use a shuffled join. Set
+# ``spark.lakehold.broadcastKeyBytes`` to change it.
+BROADCAST_KEY_BYTES_SETTING = "spark.lakehold.broadcastKeyBytes"
+BROADCAST_KEY_BYTES = 64 * 1024 * 1024
+# What a broadcast key takes beside its text.
+KEY_OVERHEAD_BYTES = 32
+
+
+def sized_keys(keys: DataFrame, limit: int | None = None) -> DataFrame:
+    """The one-column frame ``keys``, marked for broadcast when its measured size is at
+    most ``limit`` bytes, else as it is."""
+    if limit is None:
+        limit = int(keys.sparkSession.conf.get(BROADCAST_KEY_BYTES_SETTING, str(BROADCAST_KEY_BYTES)))
+    text = F.col(keys.columns[0]).cast("string")
+    size = keys.agg(F.sum(F.octet_length(text).cast("bigint") + KEY_OVERHEAD_BYTES)).collect()[0][0]
+    return F.broadcast(keys) if (size or 0) <= limit else keys
 
 
 def anti_join_keys(left: DataFrame, key: str, right_keys: DataFrame, limit: int | None = None) -> DataFrame:
     """Rows of ``left`` (with non-NULL ``key``) whose key is not in ``right_keys``, a
     one-column frame of non-NULL keys named ``_tk``.
 
-    When ``left`` has few distinct keys (at most ``limit``, counted first), those keys are
-    broadcast and semi-joined against the big side, so only the matched keys move; the
-    count is the size check that bounds the broadcast. Otherwise both sides shuffle."""
-    spark = left.sparkSession
-    if limit is None:
-        limit = int(spark.conf.get(BROADCAST_KEY_LIMIT_SETTING, str(BROADCAST_KEY_LIMIT)))
-    left_keys = left.select(F.col(key).alias("_lk")).distinct()
-    if left_keys.count() <= limit:
-        matched = (
-            right_keys.join(F.broadcast(left_keys), F.col("_tk") == F.col("_lk"), "left_semi")
-            .select("_tk")
-            .distinct()
-        )
-        return left.join(matched, F.col(key) == F.col("_tk"), "left_anti")
-    return left.join(right_keys, F.col(key) == F.col("_tk"), "left_anti")
+    The distinct keys of ``left`` first pick their matches from the other side, so that
+    only matched keys meet ``left``; :func:`sized_keys` decides whether they are broadcast."""
+    left_keys = sized_keys(left.select(F.col(key).alias("_lk")).distinct(), limit)
+    matched = right_keys.join(left_keys, F.col("_tk") == F.col("_lk"), "left_semi").select("_tk").distinct()
+    return left.join(matched, F.col(key) == F.col("_tk"), "left_anti")
 
 
 def new_rows(source: DataFrame, target: DataFrame, key: str, nulls: str = "sql", target_key: str | None = None) -> DataFrame:
@@ -103,6 +107,29 @@ def first_arrival_rows(batch: DataFrame, key: str, arrival: str, known_keys: Dat
     return loaded.unionByName(null_rows)
 
 
+def stream_arrival_rows(batch: DataFrame, key: str, arrival: str, start: datetime, loaded: DataFrame | None = None) -> DataFrame:
+    """The rows a stream adds from ``batch`` when earlier batches have added ``loaded``.
+
+    A key keeps the rows of one arrival time: the one it was first loaded with, or else its
+    earliest in this batch. Rows without a key are kept when they arrived at ``start``, the
+    stream's earliest arrival. Files that share an arrival time may therefore be read in one
+    batch or in several with the same result."""
+    keyed = batch.filter(F.col(key).isNotNull())
+    firsts = keyed.groupBy(key).agg(F.min(arrival).alias("_first"))
+    if loaded is not None:
+        keys = sized_keys(firsts.select(F.col(key).alias("_lk")))
+        known = (
+            loaded.join(keys, F.col(key) == F.col("_lk"), "left_semi")
+            .groupBy(F.col(key).alias("_tk"))
+            .agg(F.min(arrival).alias("_known"))
+        )
+        firsts = firsts.join(known, F.col(key) == F.col("_tk"), "left").select(
+            key, F.coalesce("_known", "_first").alias("_first")
+        )
+    kept = keyed.join(firsts, key).filter(F.col(arrival) == F.col("_first")).select(batch.columns)
+    return kept.unionByName(batch.filter(F.col(key).isNull() & (F.col(arrival) == F.lit(start))))
+
+
 def upsert(target: DataFrame, source: DataFrame, key: str, order_col: str) -> DataFrame:
     """Merge by key: for each non-NULL source key, its rows with the greatest
     ``order_col`` replace every target row of that key; target rows of other keys stay;

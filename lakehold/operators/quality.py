@@ -13,7 +13,8 @@ import json
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -186,6 +187,23 @@ def check_counts(checks: Mapping[str, DataFrame]) -> DataFrame:
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
+SQL_TEST_SCHEMA = "test string, status string, failing_rows bigint"
+
+
+def run_sql_tests(spark: SparkSession, tests: Mapping[str, str]) -> DataFrame:
+    """Run queries saved as tests: each maps a name to SQL text that selects failing rows,
+    and passes when there are none. A query that cannot run has status ``error`` and no
+    count, and the others still run."""
+    rows = []
+    for name, text in tests.items():
+        try:
+            failing = spark.sql(text).count()
+            rows.append((name, "fail" if failing else "pass", failing))
+        except PySparkException:
+            rows.append((name, "error", None))
+    return spark.createDataFrame(rows, SQL_TEST_SCHEMA)
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """Per column: all rows and the rows where the column is NULL, in one pass."""
     agg = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(df.columns)])

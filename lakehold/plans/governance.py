@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakehold.operators import catalog, quality
 from lakehold.operators.prices import type_prices
+from lakehold.plans.incremental import totals_differ
 from lakehold.plans.medallion import landed_rows, load_bronze, load_gold, load_silver
 from lakehold.plans.prices import raw_prices
 from lakehold.session import has_data_files, new_run_location, use_utc
@@ -33,30 +34,27 @@ def register_dataset(spark: SparkSession, data_dir: str, schema: str, location:
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tables of the data set with their columns, types and row counts."""
+    """Tables of the data set with their columns, types and row counts. The schema they
+    are registered in is the run's own and is dropped again; files stay."""
     root = new_run_location(spark, "inventory")
     schema = f"dataset_{uuid.uuid4().hex[:12]}"
     register_dataset(spark, data_dir, schema, f"{root}/catalog/{schema}.db")
-    return catalog.inventory(spark, schema)
+    listed = catalog.inventory(spark, schema)
+    for t in DATASET_TABLES:
+        catalog.drop_table(spark, f"{schema}.{t}")
+    catalog.drop_schema(spark, schema)
+    return listed
 
 
 def catalog_drop_keep_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register bronze as ``lake_bronze.transactions`` over files outside the schema's
     directory, drop the table and the schema (twice, to show both are idempotent), and
-    read the files back by location. A schema over other data is refused."""
+    read the files back by location."""
     root = new_run_location(spark, "catalog_drop")
     bronze = f"{root}/files/bronze/transactions"
     load_bronze(landed_rows(spark, data_dir), bronze)
     catalog.create_schema(spark, "lake_bronze", f"{root}/catalog/lake_bronze.db")
     catalog.register_table(spark, "lake_bronze.transactions", bronze, partitioned=False)
-    # A schema whose own directory holds data is not dropped.
-    guarded = f"guarded_{uuid.uuid4().hex[:12]}"
-    catalog.create_schema(spark, guarded, f"{root}/files/bronze")
-    try:
-        catalog.drop_schema(spark, guarded)
-        raise AssertionError("dropping a schema over data must be refused")
-    except catalog.SchemaNotEmpty:
-        pass
     for _ in range(2):
         catalog.drop_table(spark, "lake_bronze.transactions")
         catalog.drop_schema(spark, "lake_bronze")
@@ -66,16 +64,25 @@ def catalog_drop_keep_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(result, "table_exists boolean, schema_exists boolean, rows_after_drop bigint")
 
 
-# An example of a question a user may submit: quotes per symbol with their date range.
+# An example of a question a user may submit: how much each table holds for each month.
 EXAMPLE_SQL = """
-SELECT p.Symbol, count(*) AS quotes, min(p.Date) AS first_date, max(p.Date) AS last_date
-FROM price_quotes p
-GROUP BY p.Symbol
+WITH dated AS (
+  SELECT 'transaction_lines' AS source, CAST(arrival_ts AS DATE) AS day FROM transaction_lines
+  UNION ALL SELECT 'price_quotes', TRY_CAST(replace(Date, '/', '-') AS DATE) FROM price_quotes
+  UNION ALL SELECT 'commit_log', CAST(commit_ts AS DATE) FROM commit_log
+)
+SELECT trunc(day, 'month') AS month,
+       count_if(source = 'transaction_lines') AS landed_lines,
+       count_if(source = 'price_quotes') AS quotes,
+       count_if(source = 'commit_log') AS commits
+FROM dated
+GROUP BY 1
 """
 
 
 def adhoc_sql(spark: SparkSession, data_dir: str, text: str = EXAMPLE_SQL, **args) -> DataFrame:
     """Register the data set's tables as views and run the user's SQL text over them."""
+    use_utc(spark)
     for t in ("transaction_lines", "price_quotes", "commit_log"):
         spark.read.parquet(f"{data_dir.rstrip('/')}/{t}.parquet").createOrReplaceTempView(t)
     return catalog.run_sql(spark, text, **args)
@@ -108,17 +115,54 @@ def transaction_suites_validation(spark: SparkSession, data_dir: str) -> DataFra
     return validate_layers(spark, data_dir, layers, f"{root}/validation_results", uuid.uuid4().hex)
 
 
+# Data tests over the layers, each a query for the rows that break a rule.
+LAYER_TESTS = {
+    "totals_equal_csv_to_bronze": "SELECT * FROM landed_to_bronze WHERE NOT success",
+    "one_customer_per_transaction": """
+        SELECT TransactionId FROM transactions_silver WHERE TransactionId IS NOT NULL
+        GROUP BY TransactionId HAVING count(DISTINCT UserId) > 1""",
+    "bought_before_landing": "SELECT * FROM transactions_silver WHERE TransactionTime > arrival_ts",
+    "price_not_negative": "SELECT * FROM transactions_silver WHERE CostPerItem < 0",
+    "gold_items_equal_silver": """
+        SELECT 'items differ' AS problem
+        WHERE NOT ((SELECT sum(total_items_purchased) FROM customers_gold)
+                   <=> (SELECT sum(NumberOfItemsPurchased) FROM transactions_silver))""",
+    "missing_column": "SELECT Discount FROM transactions_silver",
+}
+
+
+def sql_tests_run(spark: SparkSession, data_dir: str, tests: dict[str, str] = LAYER_TESTS) -> DataFrame:
+    """Build the layers and run ``tests`` on them as SQL over the views
+    ``transactions_bronze``, ``transactions_silver``, ``customers_gold`` and
+    ``landed_to_bronze`` (the money totals before and after loading)."""
+    layers = _layers(spark, data_dir, f"{new_run_location(spark, 'sql_tests')}/lake")
+    views = {
+        "transactions_bronze": layers["bronze"],
+        "transactions_silver": layers["silver"],
+        "customers_gold": layers["gold"],
+        "landed_to_bronze": totals_differ(landed_rows(spark, data_dir), layers["bronze"]),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    results = quality.run_sql_tests(spark, tests)
+    for name in views:
+        spark.catalog.dropTempView(name)
+    return results
+
+
 def starter_models_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the two starter models from literal rows as tables in a fresh schema, and run
-    the starter suite's ``unique`` and ``not_null`` tests on each."""
+    the starter suite's ``unique`` and ``not_null`` tests on each. The names are dropped
+    afterwards; the models' files stay in the run's folder."""
     root = new_run_location(spark, "starter_models")
     schema = f"models_{uuid.uuid4().hex[:12]}"
     catalog.create_schema(spark, schema, f"{root}/catalog/{schema}.db")
     first_sql = "SELECT 1 AS id UNION ALL SELECT CAST(NULL AS INT) AS id"
     models = {
-        "first": catalog.materialize(spark, first_sql, f"{schema}.my_first_model"),
+        "first": catalog.materialize(spark, first_sql, f"{schema}.my_first_model", path=f"{root}/my_first_model"),
     }
-    models["second"] = catalog.materialize(spark, f"SELECT * FROM {schema}.my_first_model WHERE id = 1", f"{schema}.my_second_model")
+    second_sql = f"SELECT * FROM {schema}.my_first_model WHERE id = 1"
+    models["second"] = catalog.materialize(spark, second_sql, f"{schema}.my_second_model", path=f"{root}/my_second_model")
     specs = spark.read.parquet(f"{data_dir.rstrip('/')}/expectation_specs.parquet")
     tests = quality.load_suites(specs, ["starter_suite"])
     out = None
@@ -129,6 +173,9 @@ def starter_models_build(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("failing_rows").alias("failures"),
         )
         out = res if out is None else out.unionByName(res)
+    for name in ("my_first_model", "my_second_model"):
+        catalog.drop_table(spark, f"{schema}.{name}")
+    catalog.drop_schema(spark, schema)
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 

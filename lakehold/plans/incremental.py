@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakehold.functions.parsing import exact_double_sum, lenient_double, lenient_int, line_total
 from lakehold.operators.keys import first_arrival_rows, new_rows, orphans, upsert
 from lakehold.operators.snapshots import read_version, save_version
 from lakehold.operators.transactions import (
+    CSV_COLUMNS,
     LANDED_COLUMNS,
     LANDED_SCHEMA,
     SILVER_INCREMENTAL_SCHEMA,
@@ -33,7 +35,7 @@ from lakehold.operators.transactions import (
 )
 from lakehold.plans.medallion import landed_rows
 from lakehold.session import has_data_files, new_run_location, use_utc
-from lakehold.sources.files import write_table
+from lakehold.sources.files import read_landed_csv, write_table
 
 KEY = "TransactionId"
 ARRIVAL = "arrival_ts"
@@ -268,6 +270,33 @@ def late_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(quarantine)
 
 
+# Landed rows, queried in their files, with whether the incremental load adds each.
+JUDGED_ROWS_SQL = """
+WITH keyed AS (SELECT * FROM landed_files WHERE TransactionId IS NOT NULL),
+firsts AS (SELECT TransactionId, min(arrival_ts) AS first_ts FROM keyed GROUP BY TransactionId)
+SELECT k.*, k.arrival_ts = f.first_ts AS is_new FROM keyed k JOIN firsts f ON k.TransactionId = f.TransactionId
+UNION ALL
+SELECT l.*, l.arrival_ts = (SELECT min(arrival_ts) FROM landed_files) FROM landed_files l WHERE TransactionId IS NULL
+"""
+
+
+def landing_load_preview(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Per landing file: the rows an incremental load would add and skip, and their money
+    totals, from SQL over the files where they lie. Nothing is loaded."""
+    use_utc(spark)
+    read_landed_csv(spark, landing_root, CSV_COLUMNS).createOrReplaceTempView("landed_files")
+    is_new = F.col("is_new")
+    total = line_total(lenient_int("NumberOfItemsPurchased"), lenient_double("CostPerItem"))
+    return spark.sql(JUDGED_ROWS_SQL).groupBy("source_file", ARRIVAL).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(is_new).alias("new_rows"),
+        F.count_if(~is_new).alias("skipped_rows"),
+        F.count_distinct(F.when(is_new, F.col(KEY))).alias("new_transactions"),
+        exact_double_sum(F.when(is_new, total)).alias("new_value"),
+        exact_double_sum(F.when(~is_new, total)).alias("skipped_value"),
+    )
+
+
 def new_keys_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correction rows whose TransactionId the landed lines lack, under SQL ``NOT IN``
     null rules (``sql``) and plain anti-join rules (``anti``)."""

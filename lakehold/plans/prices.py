@@ -105,6 +105,17 @@ def table_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.table_files(spark, table)
 
 
+def expired_price_snapshots(spark: SparkSession, data_dir: str, keep_versions: int = 1) -> DataFrame:
+    """Snapshots of the versioned price table that none of its newest ``keep_versions``
+    versions needs, after its old rows were deleted and the delete was undone."""
+    use_utc(spark)
+    table = f"{new_run_location(spark, 'expired_snapshots')}/stock/price_versions"
+    snapshots.save_version(spark, type_prices(raw_prices(spark, data_dir)), table, partition_by=PARTITION_COLUMNS)
+    snapshots.delete_where(spark, table, "Date < '2010-02-01'")
+    snapshots.restore(spark, table, version=0)
+    return snapshots.expired_snapshots(spark, table, keep_versions)
+
+
 def year_month_by_slicing(spark: SparkSession, data_dir: str) -> DataFrame:
     return year_month_from_text(raw_prices(spark, data_dir))
 
@@ -227,12 +238,14 @@ def load_register_copy(spark: SparkSession, csv_path: str, root: str | None = No
 
 
 def create_sample_table(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
-    """Store ``n`` rows of the typed price table as a sample table, if absent."""
+    """Store ``n`` rows of the typed price table as a sample table, if absent, and read the
+    sample's files; the run's own schema is dropped again."""
     use_utc(spark)
     root = new_run_location(spark, "price_sample")
     _, typed = price_table(spark, data_dir, root)
     schema = f"browse_{uuid.uuid4().hex[:12]}"
     catalog.create_schema(spark, schema, f"{root}/catalog/{schema}.db")
-    catalog.create_sample_table(typed, f"{schema}.price_sample", n)
-    # A second call finds the table and returns it unchanged.
-    return catalog.create_sample_table(typed, f"{schema}.price_sample", n).select(*TYPED_COLUMNS)
+    catalog.create_sample_table(typed, f"{schema}.price_sample", n, path=f"{root}/price_sample")
+    catalog.drop_table(spark, f"{schema}.price_sample")
+    catalog.drop_schema(spark, schema)
+    return spark.read.parquet(f"{root}/price_sample").select(*TYPED_COLUMNS)

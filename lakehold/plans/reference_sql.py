@@ -144,6 +144,29 @@ RECONCILE_RAW_TO_BRONZE_SQL = f"""
 WITH a AS (SELECT {exact_sum(_RAW_TOTAL)} AS x FROM transaction_lines)
 SELECT x AS raw_total, x AS bronze_total, true AS success FROM a"""
 
+LANDING_LOAD_PREVIEW_SQL = f"""
+WITH firsts AS (SELECT TransactionId, min(arrival_ts) AS fa FROM transaction_lines WHERE TransactionId IS NOT NULL GROUP BY 1),
+j AS (SELECT t.source_file, t.arrival_ts, t.TransactionId, {_RAW_TOTAL} AS total,
+             coalesce(t.arrival_ts = f.fa, t.arrival_ts = (SELECT min(arrival_ts) FROM transaction_lines)) AS is_new
+      FROM transaction_lines t LEFT JOIN firsts f ON t.TransactionId = f.TransactionId)
+SELECT source_file, arrival_ts, count(*) AS rows, count(*) FILTER (WHERE is_new) AS new_rows,
+       count(*) FILTER (WHERE NOT is_new) AS skipped_rows, count(DISTINCT TransactionId) FILTER (WHERE is_new) AS new_transactions,
+       {exact_sum('CASE WHEN is_new THEN total END')} AS new_value,
+       {exact_sum('CASE WHEN NOT is_new THEN total END')} AS skipped_value
+FROM j GROUP BY 1, 2"""
+
+SQL_TESTS_RUN_SQL = f"""
+WITH s AS ({SILVER_CLEAN_FULL_SQL}), g AS ({GOLD_CUSTOMER_METRICS_SQL}),
+c AS (SELECT 'totals_equal_csv_to_bronze' AS test, (SELECT count(*) FROM ({RECONCILE_RAW_TO_BRONZE_SQL}) q WHERE NOT success) AS n
+  UNION ALL SELECT 'one_customer_per_transaction', (SELECT count(*) FROM (SELECT TransactionId FROM s WHERE TransactionId IS NOT NULL
+       GROUP BY 1 HAVING count(DISTINCT UserId) > 1) q)
+  UNION ALL SELECT 'bought_before_landing', (SELECT count(*) FROM s WHERE TransactionTime > timezone('UTC', arrival_ts))
+  UNION ALL SELECT 'price_not_negative', (SELECT count(*) FROM s WHERE CostPerItem < 0)
+  UNION ALL SELECT 'gold_items_equal_silver', CASE WHEN (SELECT sum(total_items_purchased) FROM g)
+       IS DISTINCT FROM (SELECT sum(NumberOfItemsPurchased) FROM s) THEN 1 ELSE 0 END)
+SELECT test, CASE WHEN n = 0 THEN 'pass' ELSE 'fail' END AS status, n AS failing_rows FROM c
+UNION ALL SELECT 'missing_column', 'error', NULL"""
+
 BUILD_AND_TEST_INCREMENTAL_SQL = f"""
 WITH b AS ({INCREMENTAL_BRONZE_SQL}), s AS ({INCREMENTAL_SILVER_SQL}),
      raw AS (SELECT {exact_sum(_RAW_TOTAL)} AS x FROM transaction_lines),
@@ -523,5 +546,6 @@ REFERENCE_SQL = {
     "profile_latest_per_user": PROFILE_LATEST_PER_USER_SQL,
     "customer_profile_enrichment": CUSTOMER_PROFILE_ENRICHMENT_SQL,
     "missing_trading_days": MISSING_TRADING_DAYS_SQL,
+    "sql_tests_run": SQL_TESTS_RUN_SQL,
     "spend_by_profile_segment": SPEND_BY_PROFILE_SEGMENT_SQL,
 }

@@ -9,6 +9,7 @@ import json
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakehold.operators import commit_log, reporting
@@ -28,7 +29,7 @@ def _made_up_log(seed=3, tables=6):
         path = f"lake/{rnd.choice(['bronze', 'silver', 'gold'])}/t_{t}"
         ts = dt.datetime(2024, 1, 1) + dt.timedelta(hours=rnd.randint(0, 100))
         for v in range(rnd.randint(3, 14)):
-            ts += dt.timedelta(minutes=rnd.choice([-30, 0, 5, 60, 600]))
+            ts += rnd.choice([dt.timedelta(minutes=m) for m in (-30, 0, 5, 60, 600)] + [dt.timedelta(microseconds=400)] * 2)
             op = "WRITE" if v == 0 else rnd.choice(["WRITE", "DELETE", "RESTORE", "RESTORE", "MERGE"])
             params = json.dumps({"mode": "Overwrite"})
             if op == "RESTORE":
@@ -231,3 +232,29 @@ def test_stream_refresh_and_monitor(spark, tmp_path):
         files[1][0]: (3, 0, 0, 1, 0),
         files[2][0]: (2, 0, 1, 0, 1),
     }
+
+
+@pytest.mark.parametrize("refresh", [landing.refresh_on_arrival, landing.refresh_incrementally])
+def test_stream_gold_does_not_depend_on_batch_size(spark, tmp_path, refresh):
+    # Made-up landing files: two lines of T1 landed at one time in two files, a file that
+    # lands late with an older time, and rows without an id.
+    day = "2024-02-0{}"
+    first = [
+        ("a.csv", 5, [("1", "T1", "2024-02-01 10:00:00", "5", "MUG", "1", "10", "UK"), ("3", None, "2024-02-01 10:00:00", "5", "MUG", "1", "1", "UK")]),
+        ("b.csv", 5, [("1", "T1", "2024-02-01 10:00:00", "6", "CUP", "1", "10", "UK"), ("3", None, "2024-02-01 10:00:00", "6", "CUP", "1", "2", "UK")]),
+    ]
+    later = [
+        ("old.csv", 2, [("2", "T2", "2024-02-01 10:00:00", "5", "MUG", "1", "7", "UK"), ("1", "T1", "2024-02-01 10:00:00", "5", "MUG", "1", "99", "UK"),
+                        ("3", None, "2024-02-01 10:00:00", "7", "BAG", "1", "50", "UK")]),
+        ("new.csv", 9, [("2", "T2", "2024-02-01 10:00:00", "9", "HAT", "1", "70", "UK"), ("1", "T3", "2024-02-08 10:00:00", "5", "MUG", "1", "3", "UK")]),
+    ]
+    results = []
+    for size in (1, 10):
+        root, lake, checkpoint = (str(tmp_path / f"{part}_{size}") for part in ("in", "lake", "checkpoint"))
+        for files in (first, later):
+            for name, d, rows in files:
+                _write_landing_file(root, f"landing/{day.format(d)}/{name}", rows, dt.datetime(2024, 2, d, 2))
+            refresh(spark, root, "landing/*/*.csv", lake, checkpoint, max_files_per_trigger=size)
+        gold = spark.read.parquet(f"{lake}/gold/customers").collect()
+        results.append({r.UserId: (r.total_spend, r.total_items_purchased, r.distinct_items_purchased) for r in gold})
+    assert results[0] == results[1] == {"1": (23.0, 3, 2), "2": (7.0, 1, 1), "3": (3.0, 2, 2)}

@@ -157,7 +157,7 @@ def test_both_anti_join_paths_agree(spark):
 
     left = spark.createDataFrame([(f"k{i % 50}", i) for i in range(200)], "k string, v int")
     right = spark.createDataFrame([(f"k{i}",) for i in range(0, 100, 3)], "_tk string")
-    small = sorted(map(tuple, anti_join_keys(left, "k", right, limit=1000).collect()))
+    small = sorted(map(tuple, anti_join_keys(left, "k", right, limit=10_000).collect()))
     large = sorted(map(tuple, anti_join_keys(left, "k", right, limit=1).collect()))
     want = sorted((k, v) for k, v in ((f"k{i % 50}", i) for i in range(200)) if int(k[1:]) % 3 != 0)
     assert small == large == want
