@@ -25,6 +25,10 @@ def test_sample_is_bounded_and_contained(spark, sf):
     assert sample.exceptAll(source).count() == 0
 
 
+def test_undone_delete_leaves_one_expired_snapshot(spark, sf):
+    assert [(r.version, r.snapshot) for r in prices.expired_price_snapshots(spark, sf).collect()] == [(1, 1)]
+
+
 def test_approx_distinct_within_five_percent(spark, sf):
     approx = {r.Country: r.distinct_items for r in reports.approx_distinct_items_by_country(spark, sf).collect()}
     exact = {
