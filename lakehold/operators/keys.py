@@ -15,6 +15,7 @@ large.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -151,3 +152,14 @@ def upsert(target: DataFrame, source: DataFrame, key: str, order_col: str) -> Da
         .unionByName(new_version)
         .unionByName(source.filter(F.col(key).isNull()))
     )
+
+
+def first_contents(batch: DataFrame, content: Sequence[str], arrival: str, loaded: DataFrame | None = None) -> DataFrame:
+    """Rows of ``batch`` that are no re-sent copies: no row with the same ``content`` (NULL
+    equal to NULL) arrived earlier in the batch or is among the ``loaded`` rows. Repeats that
+    arrived together are all kept. The contents meet as structs, which are never NULL."""
+    rows = batch.withColumn("_content", F.struct(*content))
+    firsts = rows.groupBy("_content").agg(F.min(arrival).alias("_first"))
+    if loaded is not None:
+        firsts = firsts.join(loaded.select(F.struct(*content).alias("_content")), "_content", "left_anti")
+    return rows.join(firsts, "_content").filter(F.col(arrival) == F.col("_first")).select(batch.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakehold.functions.parsing import lenient_double, lenient_int, parse_iso_date, year_month_by_position
@@ -118,3 +118,51 @@ def missing_trading_days(typed: DataFrame) -> DataFrame:
         "Symbol", F.explode(F.sequence("first_day", "last_day", F.expr("INTERVAL 1 DAY"))).alias("day")
     ).filter(~F.dayofweek("day").isin(1, 7))
     return calendar.join(quoted, ["Symbol", "day"], "left_anti")
+
+
+def trading_day():
+    """Date text as a calendar date, written ``yyyy-MM-dd`` or ``yyyy/MM/dd``, else NULL."""
+    slashed = F.when(F.col("Date").rlike(r"^\d{4}/\d{2}/\d{2}\z"), F.translate("Date", "/", "-"))
+    return parse_iso_date(F.coalesce(slashed, F.col("Date")))
+
+
+def latest_quotes(landings: DataFrame) -> DataFrame:
+    """One quote per symbol and trading day: the row that landed last (ties to the greatest
+    ``landing_id``), taken whole, with how many rows landed for that day and whether their
+    closing texts differ. Rows without a trading day are left out. A single aggregation."""
+    values = {c: lenient_double(c).alias(c) for c in PRICE_COLUMNS} | {"Volume": lenient_int("Volume").alias("Volume")}
+    newest = F.max_by(
+        F.struct(*values.values(), "landing_id", "arrival_ts"), F.struct("arrival_ts", "landing_id")
+    )
+    return (
+        landings.withColumn("trading_day", trading_day())
+        .filter(F.col("trading_day").isNotNull())
+        .groupBy("Symbol", "trading_day")
+        .agg(
+            newest.alias("q"),
+            F.count(F.lit(1)).alias("quotes"),
+            F.coalesce(F.min("Close") != F.max("Close"), F.lit(False)).alias("restated"),
+        )
+        .select("Symbol", "trading_day", *[f"q.{c}" for c in [*values, "landing_id", "arrival_ts"]], "quotes", "restated")
+    )
+
+
+def returns_and_volatility(quotes: DataFrame, days: int = 20) -> DataFrame:
+    """Daily return, moving average, volatility and drawdown of each symbol's adjusted close,
+    over its quoted days with a price above 0. The average and the volatility are NULL until
+    ``days`` prices or returns are there. A window holds one symbol's trading days, which
+    are few however many quotes landed."""
+    price, by_day = F.col("AdjClose"), Window.partitionBy("Symbol").orderBy("trading_day")
+    recent = by_day.rowsBetween(1 - days, 0)
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    change = F.col("daily_return")
+    return (
+        quotes.filter(price > 0)
+        .select("Symbol", "trading_day", "AdjClose", (price / F.lag(price).over(by_day) - 1).alias("daily_return"))
+        .select(
+            "*",
+            F.when(F.count(price).over(recent) == days, F.avg(price).over(recent)).alias(f"avg_{days}"),
+            F.when(F.count(change).over(recent) == days, F.stddev_samp(change).over(recent)).alias(f"volatility_{days}"),
+            (price / F.max(price).over(so_far) - 1).alias("drawdown"),
+        )
+    )

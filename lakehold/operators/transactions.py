@@ -115,6 +115,17 @@ def customer_metrics(silver: DataFrame) -> DataFrame:
     )
 
 
+def spend_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Customer metrics after a correction beside the spend before it. ``status`` tells whether
+    a customer is ``new``, ``gone`` or ``kept``; the NULL customer is matched with itself."""
+    old = before.select(F.col("UserId").alias("_user"), F.col("total_spend").alias("previous_spend"), F.lit(True).alias("_old"))
+    joined = after.withColumn("_new", F.lit(True)).join(old, F.col("UserId").eqNullSafe(F.col("_user")), "full")
+    status = F.when(F.col("_old").isNull(), "new").when(F.col("_new").isNull(), "gone").otherwise("kept")
+    return joined.select(
+        F.coalesce("UserId", "_user").alias("UserId"), status.alias("status"), *after.columns[1:], "previous_spend"
+    )
+
+
 def money_total_of_raw():
     """Aggregate: the sum over raw rows of quantity times unit price, both read
     leniently; NULL when no row has both."""

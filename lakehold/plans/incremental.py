@@ -21,19 +21,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakehold.functions.parsing import exact_double_sum, lenient_double, lenient_int, line_total
-from lakehold.operators.keys import first_arrival_rows, new_rows, orphans, upsert
+from lakehold.operators.keys import first_arrival_rows, first_contents, new_rows, orphans, upsert
 from lakehold.operators.snapshots import read_version, save_version
 from lakehold.operators.transactions import (
     CSV_COLUMNS,
     LANDED_COLUMNS,
     LANDED_SCHEMA,
     SILVER_INCREMENTAL_SCHEMA,
+    clean_transactions,
     clean_transactions_incremental,
     customer_metrics,
     money_total,
     money_total_of_raw,
+    spend_changes,
 )
-from lakehold.plans.medallion import landed_rows
+from lakehold.plans.medallion import gold_frame, landed_rows
 from lakehold.session import has_data_files, new_run_location, use_utc
 from lakehold.sources.files import read_landed_csv, write_table
 
@@ -310,12 +312,10 @@ def new_keys_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged[0].unionByName(tagged[1])
 
 
-def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the re-issued transactions into the transaction table as a new version:
+def merge_corrections(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Merge the re-issued transactions into the versioned transaction table at ``table``:
     version 0 is the landed lines, version 1 the merge, written to its own snapshot."""
     d = data_dir.rstrip("/")
-    root = new_run_location(spark, "upsert_corrections")
-    table = f"{root}/transactions"
     save_version(spark, spark.read.parquet(f"{d}/transaction_lines.parquet"), table)
     current = read_version(spark, table)
     corrections = spark.read.parquet(f"{d}/transaction_corrections.parquet")
@@ -323,6 +323,43 @@ def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_version(spark, table)
 
 
+def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction table after the re-issued transactions replaced the landed ones."""
+    return merge_corrections(spark, data_dir, f"{new_run_location(spark, 'upsert_corrections')}/transactions")
+
+
+def gold_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the re-issued transactions through silver into gold, and return each customer's
+    metrics beside the spend before. Customers without a line left are reported, but not in gold."""
+    use_utc(spark)
+    root = new_run_location(spark, "gold_after_corrections")
+    silver, gold = f"{root}/silver/transactions", f"{root}/gold/customers"
+    write_table(clean_transactions(merge_corrections(spark, data_dir, f"{root}/transactions")), silver)
+    write_table(customer_metrics(spark.read.parquet(silver)), gold)
+    return spend_changes(gold_frame(spark, data_dir), spark.read.parquet(gold))
+
+
+def fold_in(spark: SparkSession, batch: Batch, bronze_path: str, silver_path: str) -> None:
+    """One run of the incremental load that keeps late lines: all rows of the batch but re-sent
+    copies go to bronze, and cleaned to silver. The batch's silver rows have their own folder,
+    which a repeated run writes again; bronze then knows every content and gains nothing."""
+    loaded = read_bronze(spark, bronze_path) if has_data_files(spark, bronze_path) else None
+    first_contents(batch.rows, CSV_COLUMNS, ARRIVAL, loaded).select(LANDED_COLUMNS).write.mode("append").parquet(bronze_path)
+    run = batch.until.strftime("%Y%m%dT%H%M%S%f") if batch.until else "latest"
+    added = read_bronze(spark, bronze_path).filter(batch.condition())
+    write_table(clean_transactions_incremental(added), f"{silver_path}/landed_until={run}")
+
+
+def silver_late_line_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental silver that folds late lines into transactions already loaded."""
+    use_utc(spark)
+    root = new_run_location(spark, "silver_late_lines")
+    bronze, silver = f"{root}/bronze/transactions", f"{root}/silver/transactions"
+    for batch in arrival_batches(landed_rows(spark, data_dir)):
+        fold_in(spark, batch, bronze, silver)
+    return read_silver(spark, silver).select(SILVER_INCREMENTAL_SCHEMA.names)
+
+
 def reconcile_raw_to_bronze(spark: SparkSession, landed: DataFrame, bronze_path: str) -> DataFrame:
     """Money totals of the landed rows and of bronze, and whether they agree."""
     return totals_differ(landed, spark.read.parquet(bronze_path)).select(

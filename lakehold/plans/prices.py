@@ -19,16 +19,19 @@ from lakehold.operators.prices import (
     PARTITION_COLUMNS,
     TYPED_COLUMNS,
     SchemaChanged,
+    latest_quotes,
     missing_trading_days,
     monthly_summary,
     read_partitioned,
     restated_quotes,
+    returns_and_volatility,
+    trading_day,
     type_prices,
     write_partitioned,
     year_month_from_text,
 )
 from lakehold.session import new_run_location, use_utc
-from lakehold.sources.files import import_delimited, read_csv, read_files, read_raw_csv, write_csv, write_files
+from lakehold.sources.files import import_delimited, read_csv, read_files, read_raw_csv, write_csv, write_files, write_table
 
 def raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed price rows (``price_quotes``) of a data folder, all text."""
@@ -129,6 +132,26 @@ def monthly_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_summary(type_prices(raw_prices(spark, data_dir)))
 
 
+def landed_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price row as it landed (``price_landings``), restated quotes included."""
+    use_utc(spark)
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/price_landings.parquet")
+
+
+def price_quotes_latest_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest quote of each symbol and trading day. Rows without a readable trading day
+    go to a side table, ``undated_quotes``."""
+    landings = landed_quotes(spark, data_dir)
+    root = new_run_location(spark, "latest_quotes")
+    write_table(landings.filter(trading_day().isNull()), f"{root}/stock/undated_quotes")
+    return latest_quotes(landings)
+
+
+def price_returns_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns, 20-day average and volatility, and drawdown from the latest quotes."""
+    return returns_and_volatility(latest_quotes(landed_quotes(spark, data_dir)))
+
+
 def missing_trading_days_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekdays with no quote inside each symbol's quoted stretch of days."""
     return missing_trading_days(type_prices(raw_prices(spark, data_dir)))

@@ -493,6 +493,81 @@ SELECT segment, count(*) AS customers, CAST(sum(CAST(total_spend AS DECIMAL(38,6
        sum(total_items_purchased) AS total_items_purchased
 FROM ({CUSTOMER_PROFILE_ENRICHMENT_SQL}) e GROUP BY segment"""
 
+_LANDED_QUOTES = """
+SELECT *, CASE WHEN regexp_full_match(Date, '[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}')
+               THEN TRY_CAST(replace(Date, '/', '-') AS DATE) END AS trading_day FROM price_landings"""
+PRICE_QUOTES_LATEST_CLOSE_SQL = f"""
+WITH q AS (SELECT *, row_number() OVER (PARTITION BY Symbol, trading_day ORDER BY arrival_ts DESC, landing_id DESC) AS place
+           FROM ({_LANDED_QUOTES}) l WHERE trading_day IS NOT NULL),
+     n AS (SELECT Symbol, trading_day, count(*) AS quotes, count(DISTINCT Close) >= 2 AS restated FROM q GROUP BY 1, 2)
+SELECT q.Symbol, q.trading_day, {', '.join(f"{lenient_double(c)} AS {c}" for c in ("Open", "High", "Low", "Close", "AdjClose"))},
+       {lenient_int('Volume')} AS Volume, landing_id, arrival_ts, quotes, restated
+FROM q JOIN n ON q.Symbol = n.Symbol AND q.trading_day = n.trading_day WHERE place = 1"""
+
+PRICE_RETURNS_VOLATILITY_SQL = f"""
+WITH q AS (SELECT Symbol, trading_day, AdjClose, row_number() OVER (PARTITION BY Symbol ORDER BY trading_day) AS n
+           FROM ({PRICE_QUOTES_LATEST_CLOSE_SQL}) l WHERE AdjClose > 0),
+     r AS (SELECT q.*, q.AdjClose / p.AdjClose - 1 AS daily_return FROM q LEFT JOIN q p ON q.Symbol = p.Symbol AND p.n = q.n - 1)
+SELECT r.Symbol, r.trading_day, any_value(r.AdjClose) AS AdjClose, any_value(r.daily_return) AS daily_return,
+       CASE WHEN r.n >= 20 THEN avg(w.AdjClose) FILTER (WHERE w.n > r.n - 20) END AS avg_20,
+       CASE WHEN r.n >= 21 THEN stddev_samp(w.daily_return) FILTER (WHERE w.n > r.n - 20) END AS volatility_20,
+       any_value(r.AdjClose) / max(w.AdjClose) - 1 AS drawdown
+FROM r JOIN r w ON r.Symbol = w.Symbol AND w.n <= r.n GROUP BY r.Symbol, r.trading_day, r.n"""
+
+PROFILE_HISTORY_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (user_id, updated_at) * FROM ({PROFILE_DOCS_PARSE_SQL}) p
+           WHERE parsed AND user_id IS NOT NULL ORDER BY user_id, updated_at, doc_id DESC),
+     o AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at NULLS FIRST) AS n FROM d),
+     v AS (SELECT o.*, row_number() OVER (PARTITION BY o.user_id ORDER BY o.n) AS version
+           FROM o LEFT JOIN o b ON o.user_id = b.user_id AND b.n = o.n - 1
+           WHERE b.n IS NULL OR o.segment IS DISTINCT FROM b.segment OR o.country IS DISTINCT FROM b.country
+              OR o.email_opt_in IS DISTINCT FROM b.email_opt_in)
+SELECT v.user_id, v.updated_at AS valid_from, s.updated_at AS valid_to, s.user_id IS NULL AS is_current,
+       v.doc_id, v.segment, v.country, v.email_opt_in
+FROM v LEFT JOIN v s ON v.user_id = s.user_id AND s.version = v.version + 1"""
+
+SPEND_BY_SEGMENT_AT_PURCHASE_SQL = f"""
+WITH h AS ({PROFILE_HISTORY_SQL}),
+     s AS (SELECT *, nullif(trim(UserId), 'Unknown') AS customer FROM ({SILVER_CLEAN_FULL_SQL}) x WHERE TransactionTime IS NOT NULL)
+SELECT CAST(date_trunc('month', TransactionTime) AS DATE) AS month,
+       CASE WHEN h.user_id IS NOT NULL THEN 'known' WHEN customer IN (SELECT user_id FROM h) THEN 'not_yet' ELSE 'none' END AS profile,
+       h.segment, count(*) AS lines, count(DISTINCT customer) AS customers, {exact_sum(LINE_TOTAL)} AS revenue
+FROM s LEFT JOIN h ON s.customer = h.user_id AND (valid_from IS NULL OR valid_from <= TransactionTime)
+                  AND (valid_to IS NULL OR TransactionTime < valid_to)
+GROUP BY 1, 2, 3"""
+
+GOLD_AFTER_CORRECTIONS_SQL = f"""
+WITH b AS ({GOLD_CUSTOMER_METRICS_SQL}), a AS ({gold_of(silver_of(f"({UPSERT_CORRECTIONS_SQL}) u"))}),
+     users AS (SELECT UserId FROM a UNION SELECT UserId FROM b)
+SELECT u.UserId, CASE WHEN b.distinct_items_purchased IS NULL THEN 'new' WHEN a.distinct_items_purchased IS NULL THEN 'gone'
+                      ELSE 'kept' END AS status,
+       a.total_spend, a.avg_spend_per_transaction, a.total_items_purchased, a.distinct_items_purchased, b.total_spend AS previous_spend
+FROM users u LEFT JOIN a ON u.UserId IS NOT DISTINCT FROM a.UserId LEFT JOIN b ON u.UserId IS NOT DISTINCT FROM b.UserId"""
+
+SILVER_LATE_LINE_MERGE_SQL = f"""
+SELECT CASE WHEN UserId = '-1' THEN 'Unknown' ELSE UserId END AS UserId, TransactionId,
+       {strict_timestamp('TransactionTime')} AS TransactionTime, ItemCode, ItemDescription,
+       {lenient_int('NumberOfItemsPurchased')} AS NumberOfItemsPurchased, {lenient_double('CostPerItem')} AS CostPerItem, Country
+FROM (SELECT *, rank() OVER (PARTITION BY {CSV_COLUMNS} ORDER BY arrival_ts) AS arrival FROM transaction_lines) t
+WHERE arrival = 1 AND UserId IS NOT NULL AND UserId <> '364791'"""
+
+
+def _erased(name: str, table: str, owner: str, unreadable: str = "false") -> str:
+    theirs = f"count(*) FILTER (WHERE {owner} = '364791')"
+    return (
+        f"SELECT '{name}' AS table_name, count(*) AS rows_before, {theirs} AS rows_erased, count(*) - {theirs} AS rows_after, "
+        f"count(*) FILTER (WHERE {unreadable}) AS owner_unreadable FROM {table}"
+    )
+
+
+CUSTOMER_ERASURE_SQL = " UNION ALL ".join([
+    _erased("bronze", "transaction_lines", "trim(UserId)"),
+    _erased("silver", "transaction_lines", "trim(UserId)"),
+    _erased("gold", f"({GOLD_CUSTOMER_METRICS_SQL}) g", "trim(UserId)"),
+    _erased("corrections", "transaction_corrections", "trim(UserId)"),
+    _erased("profiles", f"({PROFILE_DOCS_PARSE_SQL}) p", "user_id", "NOT parsed"),
+])
+
 # Query name -> reference SQL, for the queries SQL can state.
 REFERENCE_SQL = {
     "silver_clean_full": SILVER_CLEAN_FULL_SQL,
@@ -548,4 +623,11 @@ REFERENCE_SQL = {
     "missing_trading_days": MISSING_TRADING_DAYS_SQL,
     "sql_tests_run": SQL_TESTS_RUN_SQL,
     "spend_by_profile_segment": SPEND_BY_PROFILE_SEGMENT_SQL,
+    "price_quotes_latest_close": PRICE_QUOTES_LATEST_CLOSE_SQL,
+    "price_returns_volatility": PRICE_RETURNS_VOLATILITY_SQL,
+    "profile_history": PROFILE_HISTORY_SQL,
+    "spend_by_segment_at_purchase": SPEND_BY_SEGMENT_AT_PURCHASE_SQL,
+    "gold_after_corrections": GOLD_AFTER_CORRECTIONS_SQL,
+    "silver_late_line_merge": SILVER_LATE_LINE_MERGE_SQL,
+    "customer_erasure": CUSTOMER_ERASURE_SQL,
 }

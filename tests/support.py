@@ -15,6 +15,7 @@ TABLES = [
     "transaction_lines",
     "transaction_corrections",
     "price_quotes",
+    "price_landings",
     "commit_log",
     "expectation_specs",
     "profile_docs",
