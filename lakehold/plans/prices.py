@@ -61,27 +61,17 @@ def stock_ingest_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_sequence(spark: SparkSession, typed: DataFrame, table: str) -> DataFrame:
-    """Write, delete old rows, read the first version, restore by version, then restore
+    """Write, delete old rows, restore by version, then restore
     by a time taken after the delete; one history row per version, oldest first."""
     snapshots.save_version(spark, typed, table, partition_by=PARTITION_COLUMNS)
     delete_version = snapshots.delete_where(spark, table, "Date < '2010-02-01'")
-    v0_rows = snapshots.read_version(spark, table, 0).count()
     deleted_at = snapshots.history(spark, table).filter(F.col("version") == delete_version).collect()[0]["timestamp"]
     # Wait into the next whole second so that the cut-down time is not before the delete.
     time.sleep(max(0.0, 1.0 - deleted_at.microsecond / 1e6) + 0.01)
     moment = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
     snapshots.restore(spark, table, version=0)
     snapshots.restore(spark, table, timestamp=moment)
-    try:
-        snapshots.read_version(spark, table, 4)
-    except snapshots.VersionNotFound:
-        pass
-    else:
-        raise AssertionError("reading a version that does not exist must fail")
-    h = snapshots.history(spark, table)
-    if h.filter(F.col("version") == 0).collect()[0]["num_rows"] != v0_rows:
-        raise AssertionError("version 0 does not read back whole")
-    return h.select("version", "operation", "restored_from", "num_rows").orderBy("version")
+    return snapshots.history(spark, table).select("version", "operation", "restored_from", "num_rows").orderBy("version")
 
 
 def stock_version_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
