@@ -3,6 +3,10 @@
 One head attends over a short window. The next id is predicted as its class, from the
 attended context, times its share within the class. Classes are clusters of ids that follow
 the same ids, so the output stays small whatever the vocabulary.
+
+Training needs three things of the texts: how often each id occurs, which frequent ids it
+follows, and the texts themselves. Each can be taken part by part and combined: the counts by
+adding them, the weights by averaging those that different parts have learned.
 """
 
 from __future__ import annotations
@@ -11,12 +15,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
-TABLES = ("query", "key", "value", "own")
+#: Ids are clustered by which of so many frequent ids they follow.
+COMMON = 256
 
 
 @dataclass
 class AttentionModel:
-    """Weights by place in ``ids``, the sorted subword ids known; others share the last row."""
+    """Weights by place in ``ids``, the sorted subword ids known; others share the last row.
+
+    A row of ``weights["rows"]`` holds an id's query, key, value and own vector."""
 
     ids: np.ndarray
     group: np.ndarray
@@ -61,63 +68,69 @@ def forward(w: dict[str, np.ndarray], seen: np.ndarray, owners: np.ndarray, skip
     """Class logits for the positions of each window from ``skip`` on, and what led to them.
 
     A position attends to itself and to earlier ones of the same text."""
-    size, width = seen.shape[1], w["query"].shape[1]
-    asking = seen[:, skip:]
-    q, k, v = w["query"][asking], w["key"][seen], w["value"][seen]
+    size, width = seen.shape[1], len(w["out"])
+    q, k, v, own = np.split(w["rows"][seen], 4, axis=2)
     apart = np.arange(skip, size)[:, None] - np.arange(size)
-    hidden = (apart < 0) | (owners[:, skip:, None] != owners[:, None, :])
-    near = np.matmul(q, k.transpose(0, 2, 1)) / np.float32(np.sqrt(width)) + w["distance"][np.maximum(apart, 0)]
-    near = np.exp(np.minimum(near, 30))
-    near[hidden] = 0
-    near /= near.sum(axis=2, keepdims=True)
-    state = np.matmul(near, v) + w["own"][asking]
-    logits = np.minimum(state.reshape(-1, width) @ w["out"] + w["prior"], 60).reshape(*asking.shape, -1)
-    return logits, (q, k, v, near, state, apart)
-
-
-def gradients(w: dict[str, np.ndarray], seen: np.ndarray, owners: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradients of the mean negative log likelihood of ``target`` classes."""
-    logits, (q, k, v, near, state, apart) = forward(w, seen, owners, 0)
+    near = np.matmul(q[:, skip:], k.transpose(0, 2, 1))
+    near /= np.float32(np.sqrt(width))
+    near += np.where(apart < 0, np.float32(-np.inf), w["distance"][np.maximum(apart, 0)])
+    np.exp(np.minimum(near, 30, out=near), out=near)
+    mixed = np.flatnonzero(owners[:, 0] != owners[:, -1])
+    near[mixed] *= owners[mixed, skip:, None] == owners[mixed, None, :]
+    near /= np.einsum("bqk->bq", near)[:, :, None]
+    state = np.matmul(near, v)
+    state += own[:, skip:]
+    logits = state.reshape(-1, width) @ w["out"]
+    logits += w["prior"]
+    return np.minimum(logits, 60, out=logits), (q, k, v, near, state, apart)
+
+
+def gradients(w: dict[str, np.ndarray], seen: np.ndarray, owners: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The places in ``seen``, and gradients of the mean negative log likelihood of ``target``
+    classes; those of ``rows`` are for these places only."""
+    error, (q, k, v, near, state, apart) = forward(w, seen, owners, 0)
     width, scale = q.shape[2], np.float32(np.sqrt(q.shape[2]))
-    error = np.exp(logits.reshape(target.size, -1))
-    error /= error.sum(axis=1, keepdims=True)
-    error[np.arange(target.size), target.reshape(-1)] -= 1
-    error /= target.size
+    np.exp(error, out=error)
+    error /= np.einsum("ij->i", error)[:, None] * np.float32(target.size)
+    error[np.arange(target.size), target.reshape(-1)] -= np.float32(1 / target.size)
     up = (error @ w["out"].T).reshape(state.shape)
     pull = np.matmul(up, v.transpose(0, 2, 1))
-    pull = near * (pull - (near * pull).sum(axis=2, keepdims=True))
-    rows = {
-        "query": np.matmul(pull, k) / scale,
-        "key": np.matmul(pull.transpose(0, 2, 1), q) / scale,
-        "value": np.matmul(near.transpose(0, 2, 1), up),
-        "own": up,
-    }
+    pull -= np.einsum("bqk,bqk->bq", near, pull)[:, :, None]
+    pull *= near
+    rows = np.concatenate([np.matmul(pull, k) / scale, np.matmul(pull.transpose(0, 2, 1), q) / scale, np.matmul(near.transpose(0, 2, 1), up), up], axis=2)
     out = {"out": state.reshape(-1, width).T @ error, "prior": error.sum(axis=0)}
     out["distance"] = np.bincount(np.maximum(apart, 0).reshape(-1), pull.sum(axis=0).reshape(-1), len(w["distance"])).astype(np.float32)
-    order = np.argsort(seen.reshape(-1), kind="stable")
-    used, first = np.unique(seen.reshape(-1)[order], return_index=True)
-    for name, x in rows.items():
-        out[name] = np.zeros_like(w[name])
-        out[name][used] = np.add.reduceat(x.reshape(-1, width)[order], first, axis=0)
-    return out
+    used, at = np.unique(seen.reshape(-1), return_inverse=True)
+    cells = (at[:, None] * (4 * width) + np.arange(4 * width)).reshape(-1)
+    out["rows"] = np.zeros((len(used), 4 * width), np.float32)
+    np.add.at(out["rows"].reshape(-1), cells, rows.reshape(-1))
+    return used, out
 
 
-def classes_of(before: np.ndarray, places: np.ndarray, n: int, count: int, rng: np.random.Generator) -> np.ndarray:
-    """Cluster ids by which of the most frequent ids they follow."""
-    common = np.argsort(-np.bincount(before, minlength=n))[:256]
-    column = np.full(n, -1)
+def most_common(counts: np.ndarray) -> np.ndarray:
+    """For each place its column among the most frequent ones, or -1."""
+    column = np.full(len(counts), -1)
+    common = np.argsort(-counts, kind="stable")[:COMMON]
     column[common] = np.arange(len(common))
-    use = column[before] >= 0
-    follows = np.zeros((n, len(common)), np.float32)
-    np.add.at(follows, (places[use], column[before[use]]), 1)
-    weight = np.bincount(places, minlength=n).astype(np.float32)
+    return column
+
+
+def follow_counts(places: np.ndarray, column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a place and the frequent one before it, as place * COMMON + column, and their counts."""
+    before = column[places[:-1]]
+    return np.unique((places[1:] * COMMON + before)[before >= 0], return_counts=True)
+
+
+def classes_of(follows: np.ndarray, weight: np.ndarray, count: int) -> np.ndarray:
+    """Cluster ids by which of the most frequent ids they follow."""
+    n = len(weight)
     points = np.sqrt(follows / np.maximum(follows.sum(axis=1, keepdims=True), 1))
     group = np.full(n, 0)
-    alone = np.argsort(-weight)[: count // 2]
+    alone = np.argsort(-weight, kind="stable")[: count // 2]
     rest = np.setdiff1d(np.arange(n), alone)
     if len(rest):
         picks = max(1, min(count - len(alone), len(rest)))
-        centres = points[rest[np.argsort(-weight[rest])[:picks]]]
+        centres = points[rest[np.argsort(-weight[rest], kind="stable")[:picks]]]
         for _ in range(8):
             group[rest] = np.argmax(points[rest] @ centres.T, axis=1)
             sums = np.zeros_like(centres)
@@ -128,36 +141,63 @@ def classes_of(before: np.ndarray, places: np.ndarray, n: int, count: int, rng:
     return group
 
 
-def fit(
-    texts: list[np.ndarray], vocabulary: int, end_id: int, classes: int = 64, width: int = 16, half: int = 8, steps: int = 600, batch: int = 256, seed: int = 0
+def untrained(
+    known: np.ndarray, times: np.ndarray, follows: np.ndarray, vocabulary: int, classes: int = 64, width: int = 16, half: int = 8, seed: int = 0
 ) -> AttentionModel:
-    """Train on the subword ids of some texts, each ending with ``end_id``."""
+    """A model before training. ``known`` are the sorted ids of the texts and ``times`` their
+    counts; ``follows`` counts, by place and column, the frequent ids before each."""
     rng = np.random.default_rng(seed)
-    stream = np.concatenate([*texts, np.array([end_id])])
-    owner = np.concatenate([*(np.full(len(t), i) for i, t in enumerate(texts)), [len(texts)]])
-    known = np.unique(stream)
     n = len(known) + 1
-    places = np.searchsorted(known, stream)
-    before = np.concatenate([[np.searchsorted(known, end_id)], places[:-1]])
-    group = classes_of(before, places, n, classes, rng)
+    group = classes_of(follows, np.append(times, 0).astype(np.float32), classes)
     # Unknown ids share the last row; its class gives each of them an equal part.
-    counts = np.bincount(places, minlength=n) + 0.1
+    counts = np.append(times, 0) + 0.1
     counts[-1] = 0.1 * max(1, vocabulary - len(known))
     log_share = np.log(counts / np.bincount(group, counts)[group])
     log_share[-1] -= np.log(max(1, vocabulary - len(known)))
-    size = 2 * half
-    weights = {x: rng.normal(0, 0.1, (n, width)).astype(np.float32) for x in TABLES}
-    weights["out"] = rng.normal(0, 0.1, (width, group.max() + 1)).astype(np.float32)
-    weights["prior"] = np.log(np.bincount(group[places], minlength=group.max() + 1) + 1).astype(np.float32)
-    weights["prior"] -= weights["prior"].max()
-    weights["distance"] = np.zeros(size, np.float32)
-    mean, square = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
-    if len(stream) > size:
-        for step in range(1, steps + 1):
-            at = rng.integers(0, len(stream) - size + 1, batch)[:, None] + np.arange(size)
-            rate = 0.03 * (1 - step / (steps + 1))
-            for k, g in gradients(weights, before[at], owner[at], group[places[at]]).items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                weights[k] -= np.float32(rate) * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
+    prior = np.log(np.bincount(group[:-1], times, group.max() + 1) + 1)
+    weights = {
+        "rows": rng.normal(0, 0.1, (n, 4 * width)).astype(np.float32),
+        "out": rng.normal(0, 0.1, (width, group.max() + 1)).astype(np.float32),
+        "prior": (prior - prior.max()).astype(np.float32),
+        "distance": np.zeros(2 * half, np.float32),
+    }
     return AttentionModel(known, group, log_share.astype(np.float32), weights, half)
+
+
+def learn(model: AttentionModel, places: np.ndarray, end: int, passes: int = 1, rate: float = 0.2, batch: int = 256, seed: int = 0) -> dict[str, np.ndarray]:
+    """The model's weights after ``passes`` over all of ``places``, texts that each end with ``end``."""
+    rng = np.random.default_rng(seed)
+    weights = {k: x.copy() for k, x in model.weights.items()}
+    square = {k: np.full_like(x, 1e-8) for k, x in weights.items()}
+    size = 2 * model.half
+    windows = -(-len(places) // size)
+    # The last window is filled up with ends.
+    stream = np.full(windows * size + 1, end)
+    stream[1 : len(places) + 1] = places
+    owner = np.cumsum(stream[:-1] == end).reshape(-1, size)
+    before, target = stream[:-1].reshape(-1, size), model.group[stream[1:]].reshape(-1, size)
+    steps, step = passes * -(-windows // batch), 0
+    for _ in range(passes):
+        order = rng.permutation(windows)
+        for i in range(0, windows, batch):
+            at = order[i : i + batch]
+            used, found = gradients(weights, before[at], owner[at], target[at])
+            now = np.float32(rate * (1 - step / steps))
+            for k, g in found.items():
+                rows = used if k == "rows" else slice(None)
+                square[k][rows] += g * g
+                weights[k][rows] -= now * g / np.sqrt(square[k][rows])
+            step += 1
+    return weights
+
+
+def fit(texts: list[np.ndarray], vocabulary: int, end_id: int, classes: int = 64, steps: int = 600, batch: int = 256) -> AttentionModel:
+    """Train on the subword ids of texts in memory, each ending with ``end_id``, for ``steps`` at least."""
+    known, places, times = np.unique(np.concatenate([*texts, [end_id]]), return_inverse=True, return_counts=True)
+    follows = np.zeros((len(known) + 1, COMMON), np.float32)
+    pairs, n = follow_counts(places, most_common(times))
+    follows.reshape(-1)[pairs] = n
+    model = untrained(known, times, follows, vocabulary, classes)
+    each = -(-len(places) // (2 * model.half * batch))
+    model.weights = learn(model, places, int(np.searchsorted(known, end_id)), -(-steps // each), batch=batch)
+    return model

@@ -1,9 +1,9 @@
 """Score texts with a language model that learns from the corpus.
 
 The model is a mixture, word by word, of two parts. A causal self-attention model over
-subword ids (``attention``) predicts any word from the words before it; it is fitted on a
-bounded sample. Smoothed word frequencies, counted over all training documents, know the
-corpus's own words. Word counts grow with the corpus, so they stay in a table dealt by a hash
+subword ids (``attention``) predicts any word from the words before it. It learns from every
+training document: units of texts are learned from side by side, and their weights averaged.
+Smoothed word frequencies, counted over all training documents, know the corpus's own words. Word counts grow with the corpus, so they stay in a table dealt by a hash
 of the word; each work unit asks it for its own distinct words.
 """
 
@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehold.llm.attention import AttentionModel, fit
+from lakehold.llm.attention import COMMON, AttentionModel, follow_counts, learn, most_common, untrained
 from lakehold.llm.common import WordCodes, chunked, stored, table, text_bytes
 
 #: How the rank files' vocabularies split a text before merging bytes.
@@ -28,6 +28,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Stands for the end of a text among its words; no word holds white space.
 END = b"\n"
 LOG10 = float(np.log(10))
+#: The attention model goes through fewer subword ids than this several times.
+LEAST_LEARNED = 2_500_000
 
 
 class Subwords(dict):
@@ -123,12 +125,95 @@ def _swap(counted: tuple[np.ndarray, np.ndarray], buckets: int) -> tuple[np.ndar
     return counted[0], buckets, counted[1].astype(np.int64)
 
 
-def fit_on_sample(docs: DataFrame, vocabulary: str, sample_docs: int = 1000) -> AttentionModel:
-    """Fit the attention model on at most ``sample_docs`` whole documents, chosen by a hash."""
-    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
-    split = Subwords(vocabulary)
-    texts = [split.split(tokens((r.text or "").encode()))[1] for r in docs.join(chosen, "doc_id").select("doc_id", "text").orderBy("doc_id").toLocalIterator()]
-    return fit(texts, split.end_id + 1, split.end_id)
+def encoded(docs: DataFrame, vocabulary: str, unit_bytes: int) -> DataFrame:
+    """The subword ids of all texts, one row per work unit: unit, n and ids as a packed array."""
+
+    def encode(rows: pa.Table) -> pa.Table:
+        split, ids = subwords(vocabulary), []
+        kind = np.min_scalar_type(split.end_id)
+        for part in rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]).to_batches(max_chunksize=1000):
+            words = [w for t in part["text"].cast(pa.binary()) for w in tokens(t.as_py())]
+            ids.append(split.split(words)[1].astype(kind))
+        return pa.table(_columns([(rows["chunk"][0].as_py(), sum(map(len, ids)), b"".join(ids))], unit=pa.int64(), n=pa.int64(), ids=pa.binary()))
+
+    return chunked(docs, ["doc_id", "text"], unit_bytes).groupBy("chunk").applyInArrow(encode, "unit long, n long, ids binary")
+
+
+def fit_on_all(docs: DataFrame, vocabulary: str, unit_bytes: int = 5_000_000) -> AttentionModel:
+    """Fit the attention model on every text of ``docs``.
+
+    Counts of ids come first. Then each unit of texts is learned from once, in rounds that
+    grow fourfold: a round's units start from the same weights, and their results are
+    averaged, an id's row by how often each unit has the id. The driver holds only arrays of
+    the vocabulary's size."""
+    spark = docs.sparkSession
+    end_id = Subwords(vocabulary).end_id
+    kind = np.min_scalar_type(end_id)
+    units = stored(encoded(docs, vocabulary, unit_bytes), "subword-ids")
+
+    def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (np.frombuffer(x.as_buffer(), kind) for batch in batches for x in batch.column("ids"))
+
+    def summed(count) -> pa.Table:
+        """Sums over all units of the (key, n) that ``count`` finds in one."""
+
+        def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for ids in packs(batches):
+                yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in count(ids)], ["key", "n"])
+
+        return units.select("ids").mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).orderBy("key").toArrow()
+
+    found = summed(lambda ids: np.unique(ids, return_counts=True))
+    known, times = found["key"].to_numpy(), found["n"].to_numpy()
+    if not len(known):
+        known, times = np.array([end_id]), np.array([1])
+    end, column = int(np.searchsorted(known, end_id)), most_common(times)
+    found = summed(lambda ids: follow_counts(np.searchsorted(known, ids), column))
+    follows = np.zeros((len(known) + 1, COMMON), np.float32)
+    follows.reshape(-1)[found["key"].to_numpy()] = found["n"].to_numpy()
+    model = untrained(known, times, follows, end_id + 1)
+    passes = -(-LEAST_LEARNED // int(times.sum()))
+    last = units.agg(F.max("unit")).first()[0]
+    start, stop = 0, 1
+    while last is not None and start <= last:
+        model.weights = _learned(units.where(F.col("unit").between(start, stop - 1)).select("ids"), packs, model, end, passes)
+        start, stop = stop, 4 * stop
+    return model
+
+
+def _learned(units: DataFrame, packs, model: AttentionModel, end: int, passes: int) -> dict[str, np.ndarray]:
+    """The average of the weights that each of ``units`` learns, starting from the model's."""
+    shared = units.sparkSession.sparkContext.broadcast(model)
+    n, width = model.weights["rows"].shape
+    others = [k for k in model.weights if k != "rows"]
+    columns = [f"w{i}" for i in range(width)]
+
+    def learn_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids in packs(batches):
+            places = np.searchsorted(shared.value.ids, ids)
+            weights = learn(shared.value, places, end, passes)
+            # Weights that belong to no id follow the rows, in rows of the same width.
+            flat = np.concatenate([weights[k].reshape(-1) for k in others])
+            rows = np.concatenate([weights["rows"], np.resize(flat, (-(-len(flat) // width), width))]).astype(np.float64)
+            times = np.concatenate([np.bincount(places, minlength=n), np.full(len(rows) - n, len(places))]).astype(np.float64)
+            used = np.flatnonzero(times)
+            rows = rows[used] * times[used, None]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, times[used], *rows.T.copy())], ["place", "times", *columns])
+
+    kinds = ", ".join(["place long", "times double", *(f"{c} double" for c in columns)])
+    sums = units.mapInArrow(learn_units, kinds).groupBy("place").agg(*[F.sum(c).alias(c) for c in ["times", *columns]]).toArrow()
+    shared.unpersist()
+    if not sums.num_rows:
+        return model.weights
+    place = sums["place"].to_numpy()
+    means = (np.stack([sums[c].to_numpy() for c in columns], axis=1) / sums["times"].to_numpy()[:, None]).astype(np.float32)
+    weights = {"rows": model.weights["rows"].copy()}
+    weights["rows"][place[place < n]] = means[place < n]
+    flat = means[place >= n][np.argsort(place[place >= n])].reshape(-1)
+    for k in others:
+        size = model.weights[k].size
+        weights[k], flat = flat[:size].reshape(model.weights[k].shape), flat[size:]
+    return weights
 
 
 def score_texts(docs: DataFrame, learns: Column, vocabulary: str, share: float = 0.5) -> DataFrame:
@@ -143,7 +228,7 @@ def score_texts(docs: DataFrame, learns: Column, vocabulary: str, share: float =
     taught = docs.where(learns)
     counts = stored(word_counts(taught, buckets), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-    shared = spark.sparkContext.broadcast(fit_on_sample(taught, vocabulary))
+    shared = spark.sparkContext.broadcast(fit_on_all(taught, vocabulary))
 
     def ask(rows: pa.Table) -> pa.Table:
         codes = WordCodes()

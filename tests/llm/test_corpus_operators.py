@@ -96,6 +96,20 @@ def test_scores_extend_word_frequencies(spark):
         assert base + len(tokens[r.doc_id]) * math.log10(0.5) <= r.score + 1e-6 and r.score < 0
 
 
+def test_attention_learns_from_every_document(spark):
+    """Each document has a word of its own, so one left out would leave its subwords unknown."""
+    path = os.path.join(VOCABULARIES, "byte_bpe_multi_50k.tiktoken")
+    split = scoring.Subwords(path)
+    words = sorted({w for i in range(0, 50_000, 20) if (w := split.encoding.decode([i]).strip()).isascii() and w.isalpha() and len(w) > 1})
+    texts = [f"{w} and {w}" for w in words]
+    assert len(texts) > 1100
+    ids = [split.split(scoring.tokens(t.encode()))[1] for t in texts]
+    model = scoring.fit_on_all(frame(spark, texts), path, unit_bytes=4000)
+    assert model.ids.tolist() == np.unique(np.concatenate(ids)).tolist()
+    start = scoring.untrained(model.ids, np.ones(len(model.ids)), np.zeros((len(model.ids) + 1, scoring.COMMON), np.float32), split.end_id + 1)
+    assert (model.weights["rows"] != start.weights["rows"]).any(axis=1)[:-1].all()
+
+
 def test_attention_is_a_causal_distribution():
     from lakehold.llm.attention import fit
 
