@@ -144,7 +144,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, most_bits: int = 3) -> Da
     Null and blank texts have fingerprint 0 and are linked like any other; texts shorter than
     a shingle count as one. Equal fingerprints are compared once, whatever their number."""
     prints = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("bits")), "fingerprints")
-    classes = prints.groupBy("bits").agg(F.min("doc_id").alias("first"))
+    return with_components(prints, "doc_id", most_bits)
+
+
+def with_components(prints: DataFrame, key: str, most_bits: int) -> DataFrame:
+    """``prints``, a stored table with ``bits``, and component_id, the smallest ``key`` of each group."""
+    classes = prints.groupBy("bits").agg(F.min(key).alias("first"))
     links = near_fingerprints(classes, most_bits)
     for side in ("a", "b"):
         named = classes.select(F.col("bits").alias(side), F.col("first").alias(f"first_{side}"))
@@ -152,16 +157,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, most_bits: int = 3) -> Da
     found = components(links.select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
     classes = classes.join(found, F.col("first") == F.col("node"), "left")
     classes = classes.select("bits", F.coalesce("component", "first").alias("component_id"))
-    return prints.join(classes, "bits").select("doc_id", "bits", "component_id")
+    return prints.join(classes, "bits").select(*prints.columns, "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, most_bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, that of the smallest doc_id.
-
-    Of rows that repeat this doc_id, one stays."""
-    kept = near_duplicates(docs.select("doc_id", "text"), shingle, most_bits)
-    kept = kept.where("doc_id = component_id").select(F.col("doc_id").alias(fresh_name(docs, "kept_id"))).distinct()
-    return docs.join(kept, docs["doc_id"] == kept[kept.columns[0]], "left_semi")
+    """``docs`` with one row of each group of near duplicates, that of the smallest doc_id.
+
+    Rows are told apart by a key of their own, so doc_id may repeat or be null: of rows that
+    repeat the smallest doc_id of a group, one stays, and a null doc_id comes last."""
+    row = fresh_name(docs, "row_key")
+    keyed = stored(docs.withColumn(row, F.monotonically_increasing_id()), "keyed-documents")
+    prints = keyed.select(F.col(row).alias("row"), "doc_id", fingerprint(F.col("text"), shingle).alias("bits"))
+    groups = with_components(stored(prints, "fingerprints"), "row", most_bits).groupBy("component_id")
+    first = groups.agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    return keyed.join(first.select(F.col("first.row").alias(row)), row, "left_semi").drop(row)
 
 
 def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:

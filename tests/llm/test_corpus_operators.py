@@ -226,6 +226,14 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_near_duplicates_with_repeated_and_null_ids(spark):
+    one, two, three, four = (" ".join(f"{x}{i}" for i in range(40)) for x in ("ash", "birch", "cedar", "dogwood"))
+    rows = [(1, one), (1, one), (2, one), (2, two), (None, three), (None, three), (None, four), (5, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(docs, 2, 3)
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, one), (2, two), (None, three), (5, four)])
+
+
 def test_components_of_a_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (7, 7)], "a long, b long")
     assert dict(components(links).collect()) == {**{i: 0 for i in range(1, 41)}, 90: 80}
