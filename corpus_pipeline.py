@@ -21,10 +21,13 @@ from lakehold.llm.simhash import drop_near_duplicates
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a determinable language: null texts and those without a letter."""
+    """Drop null texts and those without a letter, and fill in missing languages.
+
+    Where no document has a language, none can be learned, and lang stays null."""
     found = fresh_name(docs, "found")
     predicted = docs.withColumn(found, language_of(spark, F.col("text"), train(docs)))
-    return predicted.where(F.col(f"{found}.lang_pred") != UNDETERMINED).drop(found)
+    learned = F.nullif(F.col(f"{found}.lang_pred"), F.lit(UNDETERMINED))
+    return predicted.where(F.col(f"{found}.n_words") > 0).withColumn("lang", F.coalesce("lang", learned)).drop(found)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -71,9 +71,10 @@ class Identifier(dict):
             self[token] = at
         return at
 
-    def predict(self, text: bytes | None) -> tuple[str, float]:
-        """The language of a text and its share of the posterior. ``und`` and 0 for a null
-        text or one without a letter; ties go to the language that sorts first."""
+    def predict(self, text: bytes | None) -> tuple[str, float, int]:
+        """The language of a text, its share of the posterior and the number of words. ``und``
+        and 0 for a null text, one without a letter, or if no language was learned; ties go to
+        the language that sorts first."""
         if self.used > MOST_REMEMBERED:
             self.clear()
             self.used = 0
@@ -81,10 +82,10 @@ class Identifier(dict):
         at = np.fromiter(map(self.__getitem__, tokens), np.intp, len(tokens))
         total = self.scores[at].sum(axis=0)
         if not total[-1] or not self.model.languages:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, int(total[-1])
         share = np.exp(total[:-1] - total[:-1].max())
         best = int(share.argmax())
-        return self.model.languages[best], float(share[best] / share.sum())
+        return self.model.languages[best], float(share[best] / share.sum()), int(total[-1])
 
 
 def _log_frequencies(counts: dict[str, Counter], languages: list[str], least: int = 1) -> dict[str, np.ndarray]:
@@ -124,16 +125,17 @@ def train(docs: DataFrame, sample_docs: int = 1000, max_words: int = 50_000, lon
 
 
 def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
-    """A struct (lang_pred, score) for a text column."""
+    """A struct (lang_pred, score, n_words) for a text column."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    @F.arrow_udf("struct<lang_pred: string, score: double, n_words: long>")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         identifier = Identifier(shared.value)
         for texts in batches:
             found = [identifier.predict(t.as_py()) for t in texts.cast(pa.binary())]
-            langs, scores = zip(*found) if found else ((), ())
-            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+            langs, scores, words = zip(*found) if found else ((), (), ())
+            columns = [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(words, pa.int64())]
+            yield pa.StructArray.from_arrays(columns, ["lang_pred", "score", "n_words"])
 
     return identify(text)
 

@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakehold.llm import language, lines, mixing, neighbours, packing, repeats, scoring, simhash, tokencounts, topk
 from lakehold.llm.components import components
 
@@ -64,6 +65,14 @@ def test_language_of_unseen_words(spark):
     assert language.train(empty).languages == []
 
 
+def test_language_stage_fills_in_languages(spark):
+    rows = [(1, "the thing", "en"), (2, "das ding", "de"), (3, "the thing", None), (4, "12 --", "en"), (5, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    stage = lambda df: {r.doc_id: r.lang for r in corpus_pipeline.with_language(spark, df, "").collect()}
+    assert stage(docs) == {1: "en", 2: "de", 3: "en"}
+    assert stage(docs.withColumn("lang", F.lit(None).cast("string"))) == {1: None, 2: None, 3: None}
+
+
 def test_repeats_equal_brute_force(spark):
     texts, window = made_up_texts(), 8
     seen, want = set(), {}
