@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from sys import getsizeof
+
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,6 +30,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def apart(df: DataFrame) -> DataFrame:
+    """``df`` with columns that are told from those of other frames made from it."""
+    return df.select(*[F.col(c).alias(c) for c in df.columns])
+
+
 def fresh_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it (Spark ignores case)."""
     taken = {c.lower() for c in df.columns}
@@ -74,6 +82,28 @@ def chunked(docs: DataFrame, columns: list[str], chunk_bytes: int = 5_000_000) -
     return docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk"), *columns)
 
 
+class Remembered(dict):
+    """Results of ``find`` by key, kept up to about ``most_bytes`` and then started anew.
+
+    Keys and results are strings or bytes; those of keys longer than ``longest`` are found
+    each time. Make one for each task, so that it ends with the task."""
+
+    def __init__(self, find: Callable, most_bytes: int = 64_000_000, longest: int = 64):
+        super().__init__()
+        self.find, self.most_bytes, self.longest, self.used = find, most_bytes, longest, 0
+
+    def __missing__(self, key):
+        value = self.find(key)
+        if len(key) <= self.longest:
+            # A place in the dictionary takes about 100 bytes besides the two objects.
+            self.used += getsizeof(key) + getsizeof(value) + 100
+            if self.used > self.most_bytes:
+                self.clear()
+                self.used = 0
+            self[key] = value
+        return value
+
+
 class WordCodes(dict):
     """64-bit codes of words, remembered up to ``most`` words."""
 
