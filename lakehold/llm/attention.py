@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 
 #: Ids are clustered by which of so many frequent ids they follow.
-COMMON = 256
+COMMON = 64
 
 
 @dataclass

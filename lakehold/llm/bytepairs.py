@@ -15,7 +15,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,25 +23,53 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehold.llm.common import Remembered, fresh_name, stored, table
+from lakehold.llm.common import Remembered, byte_letters, fresh_name, stored, table
 
 #: Ids of a batch that encoding hands on at once.
 BATCH_IDS = 4_000_000
+#: Marks the end of a run for the rank encoder.
+END = "\0"
+LAST_LETTER = "\u04ff"
 #: How a part of a long text begins and ends: at breaks, or inside a run.
 STARTS_INSIDE, STOPS_INSIDE = 1, 2
 
 
 class WordEncoder:
-    """Token ids of texts without long runs, remembering the ids of words between spaces."""
+    """Token ids of texts without long runs, remembering the ids of words between spaces.
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
+    The rank encoder of tiktoken makes the merges. It knows no word ends, so each run of a
+    word gets a mark behind it, and merging a byte with the mark comes first. Words that hold
+    the mark, a special token or letters that libraries may class differently, those after
+    the Cyrillic ones, are left to the tokenizers library."""
 
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        encode = partial(tokenizer.encode, add_special_tokens=False)
-        self.known = Remembered(lambda word: np.array(encode(word).ids, np.int32).tobytes())
+    def __init__(self, path: str):
+        import regex
+        import tiktoken
+
+        runs = run_encoder(path)
+        self.runs, self.whole = runs, runs.whole
+        self.breaks = regex.compile(runs.rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        byte_of = {letter: bytes([byte]) for byte, letter in enumerate(byte_letters())}
+        size = len(runs.suffix)
+
+        def ranked(token: str) -> bytes:
+            ends = token.endswith(runs.suffix) and token != runs.suffix
+            return b"".join(map(byte_of.__getitem__, token[:-size] if ends else token)) + END.encode() * ends
+
+        merges = [ranked("".join(pair if isinstance(pair, list) else pair.split(" "))) for pair in runs.rules["model"]["merges"]]
+        order = [*(b + END.encode() for b in byte_of.values()), *merges, *byte_of.values()]
+        ids = {ranked(t): i for t, i in runs.rules["model"]["vocab"].items() if t not in runs.special}
+        self.ids = np.array([ids[t] for t in order], np.int32)
+        ranks = {t: i for i, t in enumerate(order)}
+        self.ranks = tiktoken.Encoding("ranks", pat_str=f"[^{END}]+{END}", mergeable_ranks=ranks, special_tokens={})
+        self.known = Remembered(self.encode_word)
+
+    def encode_word(self, word: str) -> bytes:
+        if not word.isascii() and max(word) > LAST_LETTER or END in word or self.runs.special_text.search(word):
+            return np.array(self.whole.encode(word, add_special_tokens=False).ids, np.int32).tobytes()
+        word = word.lower() if word.isascii() else self.runs.normalizer.normalize_str(word)
+        marked = "".join(run + END for run in self.breaks.findall(word))
+        return self.ids[self.ranks.encode_ordinary(marked)].tobytes() if marked else b""
 
     def encode(self, text: str) -> bytes:
         """The ids as 32-bit numbers. Text is never merged across a space, so words between
@@ -56,12 +84,13 @@ class RunEncoder:
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
-            rules = json.load(file)
-        whole = Tokenizer.from_file(path)
-        self.normalizer, self.breaks = whole.normalizer, whole.pre_tokenizer
-        special = {t["content"]: t["id"] for t in rules["added_tokens"]}
-        self.special = special
-        self.special_text = re.compile("|".join(f"({re.escape(t)})" for t in special) or r"(?!)")
+            self.rules = rules = json.load(file)
+        self.whole = Tokenizer.from_file(path)
+        self.whole.no_padding()
+        self.whole.no_truncation()
+        self.normalizer, self.breaks = self.whole.normalizer, self.whole.pre_tokenizer
+        self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
+        self.special_text = re.compile("|".join(f"({re.escape(t)})" for t in self.special) or r"(?!)")
         self.suffix = rules["model"]["end_of_word_suffix"] or ""
         plain = rules | {"added_tokens": [], "normalizer": None, "pre_tokenizer": None, "truncation": None, "padding": None}
         self.ending = Tokenizer.from_str(json.dumps(plain))

@@ -35,6 +35,14 @@ def apart(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).alias(c) for c in df.columns])
 
 
+def byte_letters() -> str:
+    """The letter by which byte-level vocabularies write each byte: itself where it is printable in
+    Latin-1, and the letters from U+0100 on for the others in turn."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in printable else next(others)) for b in range(256))
+
+
 def fresh_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it (Spark ignores case)."""
     taken = {c.lower() for c in df.columns}
@@ -104,20 +112,11 @@ class Remembered(dict):
         return value
 
 
-class WordCodes(dict):
-    """64-bit codes of words, remembered up to ``most`` words."""
-
-    def __init__(self, most: int = 600_000):
-        super().__init__()
-        self.most = most
+class WordCodes(Remembered):
+    """64-bit codes of words."""
 
-    def __missing__(self, word: bytes) -> int:
-        code = xxhash.xxh3_64_intdigest(word)
-        if len(word) <= 64:
-            self[word] = code
-        return code
+    def __init__(self):
+        super().__init__(xxhash.xxh3_64_intdigest)
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        if len(self) > self.most:
-            self.clear()
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))

@@ -30,8 +30,8 @@ COUNTED_BYTES = 48_000_000
 WHOLE = 1_000_000_000
 #: Sources whose shares a task compares at once, and about how many terms it compares them on.
 SOURCES, TERMS = 128, 20_000
-#: Skybands of so many groups of partitions are merged before those of all.
-SHARDS = 32
+#: Skybands of so many partitions are merged at once.
+MERGED = 64
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
@@ -204,10 +204,15 @@ def distinctive_terms(terms: DataFrame, totals: DataFrame, k: int = 200) -> Data
         if held:
             yield from skybands(pa.Table.from_batches(held), k).to_batches()
 
-    merge = lambda rows: skybands(rows, k)
-    found = terms.select(*columns).mapInArrow(retain, schema).withColumn("shard", F.spark_partition_id() % SHARDS)
-    found = found.groupBy("lang", "source", "shard").applyInArrow(lambda rows: merge(rows.select(columns)), schema)
-    found = found.groupBy("lang", "source").applyInArrow(merge, schema).join(totals, ["lang", "source"])
+    found = terms.select(*columns).mapInArrow(retain, schema).withColumn("part", F.spark_partition_id())
+    parts = terms.rdd.getNumPartitions()
+    while True:
+        parts = -(-parts // MERGED)
+        found = found.withColumn("part", F.floor(F.col("part") / MERGED).cast("int"))
+        found = found.groupBy("lang", "source", "part").applyInArrow(lambda rows: skybands(rows, k), f"{schema}, part int")
+        if parts <= 1:
+            break
+    found = found.drop("part").join(totals, ["lang", "source"])
     p, q = (share(F.col(c), F.col(t), F.col("n_terms")) for c, t in (("count", "total"), ("lang_count", "lang_total")))
     scored = found.withColumns({"p": p, "q": q}).where("p > q").select("lang", "source", F.col("term").alias("item"), departure(F.col("p"), F.col("q")).alias("value"))
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))

@@ -15,62 +15,53 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehold.llm.common import ranked, stored, table
+from lakehold.llm.common import byte_letters, ranked, stored, table
 
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
-SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: How such vocabularies split a text before merging bytes.
+SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PLAN = "length long, from_rank long, to_rank long, each long, first_sequence long, first_offset long"
 
 
 class TextEncoder:
-    """Token ids of whole texts, remembering those of the runs between single spaces.
+    """Token ids of whole texts under a byte-level vocabulary of the tokenizers library.
 
-    Byte-level vocabularies split a text before each space that precedes a word, so such
-    runs can be encoded apart. Spaces next to other white space stay inside a run."""
+    The rank encoder of tiktoken makes the same merges several times as fast, and remembers
+    no words. Texts that hold a special token are left to the library itself."""
 
-    def __init__(self, path: str, most: int = 800_000, longest: int = 48):
+    def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.most, self.longest = most, longest
-
-    def fresh(self, run: str) -> bytes:
-        return np.array(self.tokenizer.encode(run, add_special_tokens=False).ids, "<u4").tobytes()
+        self.whole = Tokenizer.from_file(path)
+        self.whole.no_padding()
+        self.whole.no_truncation()
+        special = {t.content for t in self.whole.get_added_tokens_decoder().values()}
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
+        ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in self.whole.get_vocab(with_added_tokens=False).items() if t not in special}
+        self.ranks = tiktoken.Encoding("ranks", pat_str=SPLITS, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        first, *rest = text.split(" ")
-        if any(not x or x[0].isspace() for x in rest):
-            first, *rest = SINGLE_SPACE.split(text)
-        known = self.known
-        out = [self.fresh(first)]
-        for run in rest:
-            ids = known.get(run)
-            if ids is None:
-                ids = self.fresh(" " + run)
-                if len(run) <= self.longest:
-                    if len(known) >= self.most:
-                        known.clear()
-                    known[run] = ids
-            out.append(ids)
-        return b"".join(out)
-
-
-_encoders: dict[str, TextEncoder] = {}
+        if self.special.search(text):
+            ids = self.whole.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.ranks.encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
 
 
+@lru_cache(1)
 def encoder(path: str) -> TextEncoder:
-    """One encoder per worker process, kept from task to task."""
-    if path not in _encoders:
-        _encoders[path] = TextEncoder(path)
-    return _encoders[path]
+    """One encoder per worker process."""
+    return TextEncoder(path)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:

@@ -15,7 +15,6 @@ often it has it, so a passage that stands in a third of all documents stays a sm
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +28,6 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 BLOCK, TWICE = 1, 2
 
 
-@cache
-def codes() -> WordCodes:
-    """One table of word codes per worker process."""
-    return WordCodes()
-
-
 class Texts:
     """The words of a work unit's documents, end to end, in order of doc_id, then text."""
 
@@ -44,7 +37,8 @@ class Texts:
         self.order = sorted(range(len(ids)), key=lambda i: (ids[i] is not None, ids[i] or 0, texts[i]))
         self.ids = [ids[i] for i in self.order]
         self.words = [texts[i].split() for i in self.order]
-        self.codes = np.concatenate([codes().of(w) for w in self.words]) if ids else np.empty(0, np.uint64)
+        codes = WordCodes()
+        self.codes = np.concatenate([codes.of(w) for w in self.words]) if ids else np.empty(0, np.uint64)
         sizes = np.array([len(w) for w in self.words], np.int64)
         self.stops = np.cumsum(sizes)
         self.document = np.repeat(np.arange(len(ids)), sizes)

@@ -11,12 +11,11 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,57 +27,43 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Stands for the end of a text among its words; no word holds white space.
 END = b"\n"
 LOG10 = float(np.log(10))
-#: The attention model goes through fewer subword ids than this several times.
-LEAST_LEARNED = 2_500_000
 
 
-class Subwords(dict):
-    """Places of words in growing arrays of their codes and subword ids."""
+class Subwords:
+    """Subword ids of words under a vocabulary of ranks."""
 
     def __init__(self, path: str):
         import tiktoken
 
-        super().__init__()
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.end_id = len(ranks)
-        self.reset()
-
-    def reset(self) -> None:
-        self.clear()
-        self.codes, self.starts, self.ids = array("Q"), array("Q", [0]), array("I")
-
-    def __missing__(self, word: bytes) -> int:
-        self.codes.append(xxhash.xxh3_64_intdigest(word))
-        ids = [self.end_id] if word == END else self.encoding.encode_ordinary(" " + word.decode())
-        self.ids.extend(ids)
-        self.starts.append(len(self.ids))
-        place = len(self.codes) - 1
-        if len(word) <= 64:
-            self[word] = place
-        return place
-
-    def split(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Codes of the words, all their subword ids, and the word that each id belongs to."""
-        if len(self.codes) > 600_000:
-            self.reset()
-        at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        starts, ids = np.array(self.starts, np.int64), np.array(self.ids, np.int64)
-        sizes = starts[at + 1] - starts[at]
-        word = np.repeat(np.arange(len(at)), sizes)
-        inside = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        return np.array(self.codes, np.uint64)[at], ids[starts[at][word] + inside], word
-
-
-_subwords: dict[str, Subwords] = {}
-
-
+        self.sizes = np.fromiter(map(len, sorted(ranks, key=ranks.get)), np.int64, len(ranks))
+
+    def split(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts whose words each end with the end mark, and the word that each
+        id begins in."""
+        ids, owners, start = [], [], 0
+        for end in [i for i, w in enumerate(words) if w == END]:
+            if end > start:
+                part = words[start:end]
+                found = self.encoding.encode_to_numpy((b" " + b" ".join(part)).decode(), disallowed_special=())
+                stops = np.cumsum(np.fromiter(map(len, part), np.int64, len(part)) + 1)
+                sizes = self.sizes[found]
+                ids.append(found)
+                owners.append(start + np.searchsorted(stops, np.cumsum(sizes) - sizes, side="right"))
+            ids.append(np.array([self.end_id]))
+            owners.append(np.array([end]))
+            start = end + 1
+        empty = np.empty(0, np.int64)
+        return np.concatenate([empty, *ids]).astype(np.int64), np.concatenate([empty, *owners]).astype(np.int64)
+
+
+@lru_cache(1)
 def subwords(path: str) -> Subwords:
-    """One table of subwords per worker process."""
-    if path not in _subwords:
-        _subwords[path] = Subwords(path)
-    return _subwords[path]
+    """One vocabulary per worker process."""
+    return Subwords(path)
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -133,16 +118,16 @@ def encoded(docs: DataFrame, vocabulary: str, unit_bytes: int) -> DataFrame:
         kind = np.min_scalar_type(split.end_id)
         for part in rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]).to_batches(max_chunksize=1000):
             words = [w for t in part["text"].cast(pa.binary()) for w in tokens(t.as_py())]
-            ids.append(split.split(words)[1].astype(kind))
+            ids.append(split.split(words)[0].astype(kind))
         return pa.table(_columns([(rows["chunk"][0].as_py(), sum(map(len, ids)), b"".join(ids))], unit=pa.int64(), n=pa.int64(), ids=pa.binary()))
 
     return chunked(docs, ["doc_id", "text"], unit_bytes).groupBy("chunk").applyInArrow(encode, "unit long, n long, ids binary")
 
 
-def fit_on_all(docs: DataFrame, vocabulary: str, unit_bytes: int = 5_000_000) -> AttentionModel:
+def fit_on_all(docs: DataFrame, vocabulary: str, passes: int = 1, unit_bytes: int = 5_000_000) -> AttentionModel:
     """Fit the attention model on every text of ``docs``.
 
-    Counts of ids come first. Then each unit of texts is learned from once, in rounds that
+    Counts of ids come first. Then each unit of texts is learned from, ``passes`` times over, in rounds that
     grow fourfold: a round's units start from the same weights, and their results are
     averaged, an id's row by how often each unit has the id. The driver holds only arrays of
     the vocabulary's size."""
@@ -172,7 +157,6 @@ def fit_on_all(docs: DataFrame, vocabulary: str, unit_bytes: int = 5_000_000) ->
     follows = np.zeros((len(known) + 1, COMMON), np.float32)
     follows.reshape(-1)[found["key"].to_numpy()] = found["n"].to_numpy()
     model = untrained(known, times, follows, end_id + 1)
-    passes = -(-LEAST_LEARNED // int(times.sum()))
     last = units.agg(F.max("unit")).first()[0]
     start, stop = 0, 1
     while last is not None and start <= last:
@@ -189,6 +173,7 @@ def _learned(units: DataFrame, packs, model: AttentionModel, end: int, passes: i
     columns = [f"w{i}" for i in range(width)]
 
     def learn_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
         for ids in packs(batches):
             places = np.searchsorted(shared.value.ids, ids)
             weights = learn(shared.value, places, end, passes)
@@ -196,9 +181,10 @@ def _learned(units: DataFrame, packs, model: AttentionModel, end: int, passes: i
             flat = np.concatenate([weights[k].reshape(-1) for k in others])
             rows = np.concatenate([weights["rows"], np.resize(flat, (-(-len(flat) // width), width))]).astype(np.float64)
             times = np.concatenate([np.bincount(places, minlength=n), np.full(len(rows) - n, len(places))]).astype(np.float64)
-            used = np.flatnonzero(times)
-            rows = rows[used] * times[used, None]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, times[used], *rows.T.copy())], ["place", "times", *columns])
+            total = total + np.column_stack([times, rows * times[:, None]])
+        if np.ndim(total):
+            used = np.flatnonzero(total[:, 0])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, *total[used].T.copy())], ["place", "times", *columns])
 
     kinds = ", ".join(["place long", "times double", *(f"{c} double" for c in columns)])
     sums = units.mapInArrow(learn_units, kinds).groupBy("place").agg(*[F.sum(c).alias(c) for c in ["times", *columns]]).toArrow()
@@ -216,19 +202,20 @@ def _learned(units: DataFrame, packs, model: AttentionModel, end: int, passes: i
     return weights
 
 
-def score_texts(docs: DataFrame, learns: Column, vocabulary: str, share: float = 0.5) -> DataFrame:
+def score_texts(docs: DataFrame, learns: Column, vocabulary: str, share: float = 0.5, passes: int = 1) -> DataFrame:
     """Log10 probabilities of every text of ``docs``, by what the rows with ``learns`` teach.
 
     Returns doc_id, n_tokens, n_known (tokens seen in training), train_tokens, base_score (by
     smoothed word frequencies alone) and score (by the mixture, which gives the attention
-    model ``share``). ``vocabulary`` is a rank file of byte-level subwords. A null text is
+    model ``share``). ``vocabulary`` is a rank file of byte-level subwords; the attention model
+    goes over the training texts ``passes`` times. A null text is
     empty: its end is its only token. Rows that repeat a doc_id are scored each."""
     spark = docs.sparkSession
     buckets = -(-text_bytes(docs) // 16_000_000) or 1
     taught = docs.where(learns)
     counts = stored(word_counts(taught, buckets), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-    shared = spark.sparkContext.broadcast(fit_on_all(taught, vocabulary))
+    shared = spark.sparkContext.broadcast(fit_on_all(taught, vocabulary, passes))
 
     def ask(rows: pa.Table) -> pa.Table:
         codes = WordCodes()
@@ -253,7 +240,8 @@ def score_texts(docs: DataFrame, learns: Column, vocabulary: str, share: float =
         model, split = shared.value, subwords(vocabulary)
         texts = [tokens(t) for t in rows["text"].cast(pa.binary()).to_pylist()]
         sizes = np.array([len(t) for t in texts])
-        codes, ids, word = split.split([w for t in texts for w in t])
+        words = [w for t in texts for w in t]
+        codes, (ids, word) = WordCodes().of(words), split.split(words)
         document = np.repeat(np.arange(len(texts)), sizes)
         seen = [np.concatenate([np.empty(0, kind), *(np.frombuffer(x, kind) for x in answers[c].to_pylist())]) for c, kind in (("codes", np.uint64), ("counts", np.int64))]
         order = np.argsort(seen[0])

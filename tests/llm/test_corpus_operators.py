@@ -112,7 +112,7 @@ def test_attention_learns_from_every_document(spark):
     words = sorted({w for i in range(0, 50_000, 20) if (w := split.encoding.decode([i]).strip()).isascii() and w.isalpha() and len(w) > 1})
     texts = [f"{w} and {w}" for w in words]
     assert len(texts) > 1100
-    ids = [split.split(scoring.tokens(t.encode()))[1] for t in texts]
+    ids = [split.split(scoring.tokens(t.encode()))[0] for t in texts]
     model = scoring.fit_on_all(frame(spark, texts), path, unit_bytes=4000)
     assert model.ids.tolist() == np.unique(np.concatenate(ids)).tolist()
     start = scoring.untrained(model.ids, np.ones(len(model.ids)), np.zeros((len(model.ids) + 1, scoring.COMMON), np.float32), split.end_id + 1)
