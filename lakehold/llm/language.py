@@ -9,7 +9,7 @@ the largest sum over its words.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,23 +27,33 @@ LONGEST_REMEMBERED = 64
 MOST_REMEMBERED = 250_000
 
 
+def words_of(text: str) -> list[str]:
+    """Runs of letters; numerals such as fractions are none."""
+    runs = LETTERS.findall(text)
+    if all(map(str.isalpha, runs)):
+        return runs
+    return "".join(c if c.isalpha() else " " for run in runs for c in f"{run} ").split()
+
+
 @dataclass
 class LanguageModel:
-    """Log frequencies by language for words and, by length, for character n-grams."""
+    """Log frequencies by language: a row of ``scores`` for each word and, by length, for each
+    character n-gram."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[int, dict[str, np.ndarray]]
+    scores: np.ndarray
+    words: dict[str, int]
+    grams: dict[int, dict[str, int]]
 
     def score_word(self, word: str) -> np.ndarray:
         known = self.words.get(word)
         if known is not None:
-            return known
+            return self.scores[known]
         marked = f" {word} "
         for n, known_grams in sorted(self.grams.items(), reverse=True):
             found = [g for i in range(len(marked) - n + 1) if (g := known_grams.get(marked[i : i + n])) is not None]
             if found:
-                return np.mean(found, axis=0)
+                return self.scores[found].mean(axis=0)
         return np.zeros(len(self.languages))
 
 
@@ -61,7 +71,7 @@ class Identifier(dict):
         at = self.used
         if at == len(self.scores):
             self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-        words = LETTERS.findall(token.decode("utf-8", "replace").lower())
+        words = words_of(token.decode("utf-8", "replace").lower())
         self.scores[at] = 0
         for word in words:
             self.scores[at, :-1] += self.model.score_word(word)
@@ -88,40 +98,49 @@ class Identifier(dict):
         return self.model.languages[best], float(share[best] / share.sum()), int(total[-1])
 
 
-def _log_frequencies(counts: dict[str, Counter], languages: list[str], least: int = 1) -> dict[str, np.ndarray]:
-    """For each entry, its log share among the entries of each language, add-a-half smoothed."""
-    total = sum(counts.values(), Counter())
-    size = np.array([sum(counts[x].values()) for x in languages]) + 0.5 * len(total)
-    return {w: np.log((np.array([counts[x][w] for x in languages]) + 0.5) / size) for w, n in total.items() if n >= least}
+def _log_frequencies(counts: np.ndarray) -> np.ndarray:
+    """For each row of ``counts``, its log share in each column, add-a-half smoothed."""
+    return np.log((counts + 0.5) / (counts.sum(axis=0) + 0.5 * len(counts))).astype(np.float32)
+
+
+def labelled_sample(docs: DataFrame, sample_docs: int) -> DataFrame:
+    """doc_id of about the first ``sample_docs`` rows of each language, by a hash of doc_id.
+
+    Only ids and languages are read. Ids that are surely too far back are dropped before the
+    rest are ranked, so a common language is no larger a group than a rare one."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
+    sizes = docs.groupBy("lang").agg((F.lit(3.0 * sample_docs * (1 << 32)) / F.count("*")).alias("until"))
+    near = docs.select("doc_id", "lang", place.alias("place")).join(sizes, "lang").where("place <= until")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))
+    return near.withColumn("rank", rank).where(F.col("rank") <= sample_docs).select("doc_id").distinct()
 
 
-def train(docs: DataFrame, sample_docs: int = 1000, max_words: int = 50_000, longest: int = 4) -> LanguageModel:
+def train(docs: DataFrame, sample_docs: int = 1000, longest: int = 4) -> LanguageModel:
     """Fit a model on the rows of ``docs`` (doc_id, text, lang) with a language and a text.
 
     The sample is bounded: ``sample_docs`` documents of each language, chosen by a hash of
-    doc_id, and their ``max_words`` most frequent words a language. Whole texts are read."""
+    doc_id. All words of their whole texts count."""
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labelled.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= sample_docs)
-    chosen = chosen.select("doc_id").distinct()
+    chosen = F.broadcast(labelled_sample(labelled, sample_docs))
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
-    counted = labelled.join(chosen, "doc_id").select("lang", words.alias("word")).groupBy("lang", "word").count()
-    top = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    counts: dict[str, Counter] = defaultdict(Counter)
-    for lang, word, n in counted.withColumn("top", top).where(F.col("top") <= max_words).select("lang", "word", "count").toLocalIterator():
-        counts[lang][word] = n
-    languages = sorted(counts)
-    grams = {}
-    for n in range(1, longest + 1):
-        by_language: dict[str, Counter] = {}
-        for x in languages:
-            by_language[x] = Counter()
-            for word, times in counts[x].items():
-                marked = f" {word} "
-                for i in range(len(marked) - n + 1):
-                    by_language[x][marked[i : i + n]] += times
-        grams[n] = _log_frequencies(by_language, languages)
-    return LanguageModel(languages, _log_frequencies(counts, languages, least=2), grams)
+    counted = labelled.join(chosen, "doc_id").select("lang", words.alias("word")).groupBy("lang", "word").count().toArrow()
+    languages = sorted(set(counted["lang"].to_pylist()))
+    found = list(zip((languages.index(x) for x in counted["lang"].to_pylist()), counted["word"].to_pylist(), counted["count"].to_pylist()))
+    entries, scores, start = [], [np.zeros((0, len(languages)), np.float32)], 0
+    for n in range(longest + 1):
+        known: dict[str, int] = {}
+        counts = array("d")
+        for lang, word, times in found:
+            marked = f" {word} "
+            for entry in [marked[i : i + n] for i in range(len(marked) - n + 1)] if n else [word]:
+                at = known.setdefault(entry, start + len(counts) // len(languages)) - start
+                if at * len(languages) == len(counts):
+                    counts.extend([0.0] * len(languages))
+                counts[at * len(languages) + lang] += times
+        entries.append(known)
+        scores.append(_log_frequencies(np.array(counts).reshape(len(known), len(languages))))
+        start += len(known)
+    return LanguageModel(languages, np.concatenate(scores), entries[0], dict(enumerate(entries[1:], 1)))
 
 
 def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Column:

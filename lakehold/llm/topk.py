@@ -4,8 +4,7 @@ Each dimension has its list of candidates sorted by that component. A query read
 side by side, from the top where its own component is positive and from the bottom where it
 is negative, and scores every candidate it meets. No candidate it has not met can exceed the
 score of an imaginary vector made of the components just read; once that bound is below the
-k-th best score, the search ends. Lists that have been read as far as there are candidates
-are read to their end in one step.
+k-th best score, the search ends.
 """
 
 from __future__ import annotations
@@ -19,38 +18,39 @@ from lakehold.llm.vectors import finite, search
 
 
 def threshold_search(
-    queries: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, k: int
+    queries: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, k: int, step: int = 256
 ) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each query, positions and scores of candidates, the best ``k`` among them."""
+    """For each query, positions and scores of candidates, the best ``k`` among them. Lists are
+    read ``step`` places at a time."""
     n, width = vectors.shape
-    order = np.argsort(vectors, axis=0, kind="stable")
-    values = np.take_along_axis(vectors, order, axis=0)
-    up, down = np.ascontiguousarray(order[::-1].T), np.ascontiguousarray(order.T)
-    found: list = [None] * len(queries)
-    unfinished = []
-    for i, query in enumerate(queries):
-        lists = np.where((query > 0)[:, None], up[:, : n // max(width, 1)], down[:, : n // max(width, 1)])[query != 0]
-        met = np.zeros(n, bool)
-        at, scores = np.empty(0, np.int64), np.empty(0)
-        start, depth = 0, 16
-        while start < lists.shape[1]:
-            new = np.zeros(n, bool)
-            new[lists[:, start:depth]] = True
-            new = np.flatnonzero(new & ~met & (ids != query_ids[i]))
+    down = np.argsort(vectors, axis=0, kind="stable").T
+    values = np.take_along_axis(vectors.T, down, axis=1)
+    # Both directions of a list, from its best place on.
+    lists = np.stack([down[:, ::-1], down]).copy()
+    values = np.stack([values[:, ::-1], values]).copy()
+    found = []
+    for query, own in zip(queries, query_ids):
+        use = np.flatnonzero(query)
+        side = (query[use] < 0).astype(int)
+        met = ids == own
+        at, scores = np.flatnonzero(~met)[:0], np.empty(0)
+        for start in range(0, n, step):
+            stop = min(n, start + step)
+            read = np.zeros(n, bool)
+            read[lists[side, use, start:stop]] = True
+            new = np.flatnonzero(read & ~met)
             met[new] = True
             at, scores = np.concatenate([at, new]), np.concatenate([scores, vectors[new] @ query])
-            start = min(depth, lists.shape[1])
-            bound = np.where(query > 0, values[n - start], values[start - 1]) @ query
-            if len(scores) >= k and bound < np.partition(scores, len(scores) - k)[len(scores) - k]:
-                found[i] = at, scores
+            if len(at) > k:
+                top = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
+                at, scores = at[top], scores[top]
+            if len(at) >= k and values[side, use, stop - 1] @ query[use] < scores.min():
                 break
-            depth *= 4
-        if found[i] is None:
-            unfinished.append(i)
-    for part in np.array_split(unfinished, -(-len(unfinished) // 128) or 1):
-        for i, scores in zip(part.astype(int), queries[part.astype(int)] @ vectors.T):
-            others = np.flatnonzero(ids != query_ids[i])
-            found[i] = others, scores[others]
+        else:
+            # The lists have ended; what none of them holds scores 0 with a query of zeros.
+            rest = np.flatnonzero(~met)
+            at, scores = np.concatenate([at, rest]), np.concatenate([scores, np.zeros(len(rest))])
+        found.append((at, scores))
     return found
 
 

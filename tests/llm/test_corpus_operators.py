@@ -57,7 +57,7 @@ def test_mixing_reaches_targets(spark):
 def test_language_of_unseen_words(spark):
     rows = [(i, t, x) for i, (t, x) in enumerate([("the thing then", "en"), ("das ding dann", "de")] * 20)]
     model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    texts = ["the", "thence", "dingsda", "", None, "12 -- ", "жжж", "x" * 100_000]
+    texts = ["the", "thence", "dingsda", "", None, "½ 12 -- ² Ⅷ", "жжж", "x" * 100_000]
     found = frame(spark, texts).select(language.language_of(spark, F.col("text"), model).alias("f")).select("f.*").collect()
     assert [r.lang_pred for r in found][:6] == ["en", "en", "de", "und", "und", "und"]
     assert {found[6].lang_pred, found[7].lang_pred} <= {"en", "de"} and all(0 <= r.score <= 1 for r in found)
@@ -197,22 +197,37 @@ def test_searches_equal_brute_force(spark, width):
     assert found / len(near) >= 0.9
 
 
-def test_token_counts_equal_best_split(spark):
-    path = os.path.join(VOCABULARIES, "piece_bpe_32k.model")
-    pieces = tokencounts.ranked_pieces(path)
+def best_split(word, scores, byte_score):
+    """The pieces of the likeliest split, found by trying all pieces at every place."""
+    best = [(0.0, 0, ())]
+    for stop in range(1, len(word) + 1):
+        ways = [(s + scores[word[i:stop]], n - 1, (*p, word[i:stop])) for i, (s, n, p) in enumerate(best) if word[i:stop] in scores]
+        s, n, p = best[-1]
+        size = len(word[stop - 1].encode())
+        best.append(max(ways or [(s + size * byte_score, n - size, p)], key=lambda x: x[:2]))
+    return -best[-1][1], best[-1][2]
 
-    def split(word):
-        best = [(0.0, 0)]
-        for stop in range(1, len(word) + 1):
-            size = len(word[stop - 1].encode())
-            ways = [(best[stop - 1][0] + size * pieces.byte_score, best[stop - 1][1] - size)]
-            ways += [(best[i][0] + pieces.scores[word[i:stop]], best[i][1] - 1) for i in range(stop) if word[i:stop] in pieces.scores]
-            best.append(max(ways))
-        return -best[-1][1]
 
+def test_token_counts_equal_best_split(spark):
+    path = os.path.join(VOCABULARIES, "piece_bpe_32k.model")
     texts = made_up_texts() + ["ж" * 300, "the other another"]
-    got = frame(spark, texts).select("doc_id", tokencounts.token_count(F.col("text"), path).alias("n")).collect()
-    assert {r.doc_id: r.n for r in got} == {i: sum(split("▁" + w.decode()) for w in (t or "").encode().split()) for i, t in enumerate(texts)}
+    words = Counter("▁" + w.decode() for t in texts for w in (t or "").encode().split())
+    scores = tokencounts.ranked_pieces(path)
+    for _ in range(2):
+        byte_score, used = 2 * min(scores.values()), Counter()
+        for word, n in words.items():
+            for piece in best_split(word, scores, byte_score)[1]:
+                used[piece] += n
+        total = sum(used.values()) + 0.1 * len(scores)
+        scores = {p: math.log((used[p] + 0.1) / total) for p in scores}
+    learned = tokencounts.learned_pieces(frame(spark, texts), path)
+    assert learned == pytest.approx(scores)
+    byte_score = 2 * min(scores.values())
+    got = frame(spark, texts).select("doc_id", tokencounts.token_count(F.col("text"), learned).alias("n")).collect()
+    want = {w: best_split(w, learned, byte_score)[0] for w in words}
+    assert {r.doc_id: r.n for r in got} == {i: sum(want["▁" + w.decode()] for w in (t or "").encode().split()) for i, t in enumerate(texts)}
+    empty = spark.createDataFrame([], DOCS)
+    assert len(tokencounts.learned_pieces(empty, path)) == len(learned)
 
 
 def test_near_duplicates_equal_brute_force(spark, monkeypatch):
@@ -243,6 +258,29 @@ def test_near_duplicates_with_repeated_and_null_ids(spark):
     assert Counter(map(tuple, kept.collect())) == Counter([(1, one), (2, two), (None, three), (5, four)])
 
 
+def test_components_of_large_ids(spark):
+    top = 2**63 - 1
+    links = spark.createDataFrame([(top - i, top - i - 1) for i in range(9)], "a long, b long")
+    assert dict(components(links).collect()) == {top - i: top - 9 for i in range(9)}
+
+
+def test_language_by_words_then_grams():
+    """A word unknown to the model scores by the longest n-grams it shares with known ones."""
+    scores = np.log(np.array([[0.9, 0.1], [0.2, 0.8], [0.5, 0.5]], np.float32))
+    model = language.LanguageModel(["de", "en"], scores, {"ding": 0}, {1: {"x": 2}, 2: {"th": 1, "di": 0}})
+    for text, want in [("ding th", scores[0] + scores[1]), ("thdi", (scores[0] + scores[1]) / 2), ("x", scores[2])]:
+        lang, score, n = language.Identifier(model).predict(text.encode())
+        share = np.exp(want) / np.exp(want).sum()
+        assert (lang, n) == (["de", "en"][share.argmax()], len(text.split())) and score == pytest.approx(share.max(), abs=1e-6)
+
+
+def test_searches_with_repeated_and_missing_ids(spark):
+    rows = [(0, [1.0, 0.0]), (1, [3.0, 1.0]), (1, [2.0, 0.0]), (2, [1.0, 1.0]), (None, [9.0, 9.0]), (3, [0.5, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for search in (topk.top_inner_products, neighbours.nearest_by_cosine):
+        assert sorted(r.vec_id for r in search(df, F.col("vec_id") == 0, 3).collect()) == [1, 2, 3]
+
+
 def test_components_of_a_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (7, 7)], "a long, b long")
     assert dict(components(links).collect()) == {**{i: 0 for i in range(1, 41)}, 90: 80}
