@@ -62,7 +62,7 @@ class WordEncoder:
         self.ids = np.array([ids[t] for t in order], np.int32)
         ranks = {t: i for i, t in enumerate(order)}
         self.ranks = tiktoken.Encoding("ranks", pat_str=f"[^{END}]+{END}", mergeable_ranks=ranks, special_tokens={})
-        self.known = Remembered(self.encode_word)
+        self.known = Remembered(self.encode_word, most_bytes=128_000_000)
 
     def encode_word(self, word: str) -> bytes:
         if not word.isascii() and max(word) > LAST_LETTER or END in word or self.runs.special_text.search(word):

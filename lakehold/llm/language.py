@@ -110,7 +110,7 @@ def labelled_sample(docs: DataFrame, sample_docs: int) -> DataFrame:
     rest are ranked, so a common language is no larger a group than a rare one."""
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
     sizes = docs.groupBy("lang").agg((F.lit(3.0 * sample_docs * (1 << 32)) / F.count("*")).alias("until"))
-    near = docs.select("doc_id", "lang", place.alias("place")).join(sizes, "lang").where("place <= until")
+    near = docs.select("doc_id", "lang", place.alias("place")).join(F.broadcast(sizes), "lang").where("place <= until")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= sample_docs).select("doc_id").distinct()
 

@@ -102,7 +102,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learned_pieces(docs: DataFrame, vocabulary: str, rounds: int = 2) -> dict[str, float]:
+def learned_pieces(docs: DataFrame, vocabulary: str, rounds: int = 1) -> dict[str, float]:
     """Log probabilities of a sentencepiece vocabulary's pieces in the texts of ``docs``.
 
     Each of ``rounds`` splits every distinct word by the scores so far and counts the pieces,

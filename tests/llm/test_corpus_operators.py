@@ -220,7 +220,7 @@ def test_token_counts_equal_best_split(spark):
                 used[piece] += n
         total = sum(used.values()) + 0.1 * len(scores)
         scores = {p: math.log((used[p] + 0.1) / total) for p in scores}
-    learned = tokencounts.learned_pieces(frame(spark, texts), path)
+    learned = tokencounts.learned_pieces(frame(spark, texts), path, rounds=2)
     assert learned == pytest.approx(scores)
     byte_score = 2 * min(scores.values())
     got = frame(spark, texts).select("doc_id", tokencounts.token_count(F.col("text"), learned).alias("n")).collect()
