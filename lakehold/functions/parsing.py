@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 # The same with an optional decimal exponent.
 DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
-# Leading date and time digits of a lenient timestamp: y-M-d H:m:s, unpadded allowed. Longer
-# years would overflow a timestamp.
-LENIENT_TIME = r"^\d{1,4}-\d+-\d+ \d+:\d+:\d+"
+# Leading date and time digits of a lenient timestamp: y-M-d H:m:s, unpadded allowed, and any
+# zeros before the year. Longer years would overflow a timestamp.
+LENIENT_TIME = r"^0*(\d{1,4}-\d+-\d+ \d+:\d+:\d+)"
 # The only layout a strict timestamp may have: yyyy-MM-dd HH:mm:ss and nothing else.
 STRICT_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # A calendar date written yyyy-MM-dd.
@@ -61,7 +61,7 @@ def parse_timestamp_lenient(c: str | Column) -> Column:
     legacy lenient parser does. A bare date, junk, or an impossible calendar time
     (``2023-02-30 ...``, hour 24, second 60) is NULL. One regular expression cuts the
     prefix and the JVM's strict date-time parser reads it; the session time zone is UTC."""
-    prefix = F.regexp_extract(_col(c), LENIENT_TIME, 0)
+    prefix = F.regexp_extract(_col(c), LENIENT_TIME, 1)
     return F.try_to_timestamp(prefix, F.lit("y-M-d H:m:s"))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakehold.session import list_children, path_exists
+from lakehold.session import list_children, make_folder, path_exists, remove_made
 from lakehold.sources.files import balanced
 
 HISTORY_SCHEMA = T.StructType(
@@ -114,11 +114,11 @@ def save_version(
     h = history(spark, path).agg(F.max("version"), F.max("snapshot")).collect()[0]
     version = 0 if h[0] is None else int(h[0]) + 1
     snapshot = max([-1 if h[1] is None else int(h[1]), *_snapshot_folders(spark, path)]) + 1
-    target = _snapshot_path(path, snapshot)
+    target = make_folder(spark, _snapshot_path(path, snapshot))
     if partition_by:
-        balanced(df, partition_by).write.mode("error").partitionBy(*partition_by).parquet(target)
+        balanced(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(target)
     else:
-        df.write.mode("error").parquet(target)
+        df.write.mode("append").parquet(target)
     rows = spark.read.schema(df.schema).parquet(target).count()
     _append_history(
         spark,
@@ -141,9 +141,12 @@ def save_version(
 
 def read_version(spark: SparkSession, path: str, version: int | None = None, timestamp: datetime | None = None) -> DataFrame:
     """The rows of a version: the latest by default, a numbered one, or the last one
-    committed at or before ``timestamp``. Raises :class:`VersionNotFound` if there is none.
-    Columns come back in the order they were written, partition columns included."""
+    committed at or before ``timestamp``. Raises :class:`VersionNotFound` if there is none or
+    a cleanup has removed its data. Columns come back in the order they were written,
+    partition columns included."""
     e = _entry(spark, path, version, timestamp)
+    if not path_exists(spark, _snapshot_path(path, e["snapshot"])):
+        raise VersionNotFound(f"the data of version {e['version']} of {path} has been removed")
     columns = json.loads(e["columns"])
     reader = spark.read
     if e["schema"]:
@@ -227,3 +230,36 @@ def expired_snapshots(spark: SparkSession, path: str, keep_versions: int = 1) ->
         .join(retained, "snapshot", "left_anti")
         .select("version", "snapshot", "timestamp")
     )
+
+
+def unneeded_snapshots(spark: SparkSession, path: str, keep_versions: int = 1) -> list[int]:
+    """Snapshot folders of a table that none of the newest ``keep_versions`` versions needs:
+    those of expired versions, and those that no version refers to, such as a failed write's."""
+    newest = history(spark, path).orderBy(F.desc("version")).limit(keep_versions)
+    needed = {r.snapshot for r in newest.select("snapshot").distinct().collect()}
+    return sorted(set(_snapshot_folders(spark, path)) - needed)
+
+
+def remove_snapshots(spark: SparkSession, path: str, keep_versions: int = 1) -> list[int]:
+    """Remove the snapshots that :func:`unneeded_snapshots` lists and return those that stay.
+
+    Only folders that this run has written are removed; older ones stay for whoever looks
+    after the storage. The history keeps all versions, and reading one whose data is gone
+    raises :class:`VersionNotFound`. A cleanup that stops halfway can be repeated."""
+    if keep_versions < 1:
+        raise ValueError("at least the newest version has to stay")
+    return [n for n in unneeded_snapshots(spark, path, keep_versions) if not remove_made(spark, _snapshot_path(path, n))]
+
+
+def readable_versions(spark: SparkSession, path: str, keep_versions: int) -> DataFrame:
+    """One row per version: whether it is among the newest ``keep_versions`` (retained), whether
+    it reads back with all its rows (readable), and its row count from the history."""
+    rows = []
+    versions = history(spark, path).select("version", "num_rows").collect()
+    for place, (version, num_rows) in enumerate(versions):
+        try:
+            readable = read_version(spark, path, version).count() == num_rows
+        except VersionNotFound:
+            readable = False
+        rows.append((version, place < keep_versions, readable, num_rows))
+    return spark.createDataFrame(rows, "version long, retained boolean, readable boolean, num_rows long")

@@ -11,37 +11,66 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehold.session import path_exists
-from lakehold.sources.files import write_table
+from lakehold.session import list_children, make_folder, path_exists, remove_made
 
 # Files of this size read well: one scan task each.
 FILE_BYTES = 128 * 1024 * 1024
+#: A table's own log: which folder has held its files since when.
+LOG, LOG_SCHEMA = "compactions", "folder string, finished_at timestamp"
 
 
-def erase_rows(spark: SparkSession, path: str, spare_path: str, theirs: Column, unreadable: Column | None = None) -> tuple[int, int, int, int]:
+class OlderFilesRemain(RuntimeError):
+    """A table's older files may still hold erased rows."""
+
+
+def current_files(spark: SparkSession, table: str) -> str:
+    """The folder with the files of a table that is rewritten from time to time."""
+    log = f"{table}/{LOG}"
+    # A write of the log that failed leaves a folder without rows.
+    last = spark.read.schema(LOG_SCHEMA).parquet(log).agg(F.max_by("folder", "finished_at")).first()[0] if path_exists(spark, log) else None
+    return last or f"{table}/files"
+
+
+def _new_files(spark: SparkSession, table: str) -> tuple[str, datetime]:
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    return make_folder(spark, f"{table}/files-{now:%Y%m%dT%H%M%S%f}"), now
+
+
+def _switch(spark: SparkSession, table: str, folder: str, now: datetime) -> None:
+    """From now on ``folder`` holds the table's rows."""
+    spark.createDataFrame([(folder, now)], LOG_SCHEMA).write.mode("append").parquet(f"{table}/{LOG}")
+
+
+def older_files(spark: SparkSession, table: str) -> list[str]:
+    """Folders of a table's files that are not the current ones, those of failed writes included."""
+    current = current_files(spark, table).rsplit("/", 1)[1]
+    return [f"{table}/{name}" for name, _ in list_children(spark, table) if name.startswith("files") and name != current]
+
+
+def erase_rows(spark: SparkSession, table: str, theirs: Column, unreadable: Column | None = None) -> tuple[int, int, int, int]:
     """Erase the rows of a stored table where ``theirs`` is TRUE; all others stay as they are.
 
-    The rows that stay are written to ``spare_path`` first and then take the table's place, so
-    no older files hold the erased rows, and a write that fails can be repeated from there. A
-    table without such rows is left alone. Returns the rows before, the rows erased, the rows
-    after, and the rows where ``unreadable`` is TRUE, whose owner nobody can tell."""
-    table = spark.read.parquet(path)
+    The rows that stay are written to new files, one row in the table's log switches
+    :func:`current_files` to them, and then all older files are removed. Whenever this stops,
+    the table reads as before or after, and a repeated call finishes the work. Files that an
+    earlier run has written are not this run's to remove: :class:`OlderFilesRemain` names them.
+
+    Returns the rows before, the rows erased, the rows after, and the rows where
+    ``unreadable`` is TRUE, whose owner nobody can tell."""
+    rows = spark.read.parquet(current_files(spark, table))
     gone = F.coalesce(theirs, F.lit(False))
-    before, erased, unknown = table.agg(
+    before, erased, unknown = rows.agg(
         F.count(F.lit(1)), F.count_if(gone), F.count_if(F.lit(False) if unreadable is None else unreadable)
-    ).collect()[0]
+    ).first()
     if erased:
-        write_table(table.filter(~gone), spare_path)
-        write_table(spark.read.schema(table.schema).parquet(spare_path), path)
-    return before, erased, spark.read.schema(table.schema).parquet(path).count(), unknown
-
-
-def current_files(spark: SparkSession, table: str) -> str:
-    """The folder with the files of a table that is compacted from time to time."""
-    log = f"{table}/compactions"
-    if not path_exists(spark, log):
-        return f"{table}/files"
-    return spark.read.parquet(log).agg(F.max_by("folder", "finished_at")).collect()[0][0]
+        folder, now = _new_files(spark, table)
+        rows.filter(~gone).write.mode("append").parquet(folder)
+        _switch(spark, table, folder, now)
+    after = spark.read.schema(rows.schema).parquet(current_files(spark, table)).count()
+    remain = [folder for folder in older_files(spark, table) if not remove_made(spark, folder)]
+    if remain:
+        raise OlderFilesRemain(f"remove these files, which may hold erased rows: {remain}")
+    return before, erased, after, unknown
 
 
 def file_sizes(data: DataFrame) -> tuple[int, int]:
@@ -62,13 +91,11 @@ def compact(spark: SparkSession, table: str) -> DataFrame:
     :func:`current_files` to them by adding one row to the table's log. The old files stay."""
     old = spark.read.parquet(current_files(spark, table))
     files, size = file_sizes(old)
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    folder = f"{table}/files-{now:%Y%m%dT%H%M%S%f}"
-    old.coalesce(max(1, size // FILE_BYTES)).write.parquet(folder)
+    folder, now = _new_files(spark, table)
+    old.coalesce(max(1, size // FILE_BYTES)).write.mode("append").parquet(folder)
     new = spark.read.schema(old.schema).parquet(folder)
     same = same_rows(old, new)
     if same:
-        log = spark.createDataFrame([(folder, now)], "folder string, finished_at timestamp")
-        log.write.mode("append").parquet(f"{table}/compactions")
+        _switch(spark, table, folder, now)
     report = [(old.count(), new.count(), same, files, file_sizes(new)[0])]
     return spark.createDataFrame(report, "rows_before long, rows_after long, same_rows boolean, files_before long, files_after long")

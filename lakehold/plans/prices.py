@@ -9,6 +9,7 @@ from __future__ import annotations
 import time
 import uuid
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,6 +110,19 @@ def expired_price_snapshots(spark: SparkSession, data_dir: str, keep_versions: i
     return snapshots.expired_snapshots(spark, table, keep_versions)
 
 
+def price_table_cleanup(spark: SparkSession, data_dir: str, keeps: tuple[int, ...] = (2, 1)) -> DataFrame:
+    """Remove the data that the newest versions of the price table don't need, once for each
+    number of versions to keep, and report after each cleanup which versions still read."""
+    use_utc(spark)
+    table = f"{new_run_location(spark, 'price_cleanup')}/stock/price_versions"
+    version_sequence(spark, type_prices(raw_prices(spark, data_dir)), table)
+    reports = []
+    for keep in keeps:
+        snapshots.remove_snapshots(spark, table, keep)
+        reports.append(snapshots.readable_versions(spark, table, keep).select(F.lit(keep).alias("keep"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def year_month_by_slicing(spark: SparkSession, data_dir: str) -> DataFrame:
     return year_month_from_text(raw_prices(spark, data_dir))
 

@@ -77,6 +77,17 @@ FROM ({silver}) s GROUP BY UserId"""
 SILVER_CLEAN_FULL_SQL = silver_of("transaction_lines")
 GOLD_CUSTOMER_METRICS_SQL = gold_of(SILVER_CLEAN_FULL_SQL)
 
+ITEMS_BOUGHT_TOGETHER_SQL = f"""
+WITH held AS (SELECT DISTINCT TransactionId, ItemCode FROM ({SILVER_CLEAN_FULL_SQL}) s
+              WHERE TransactionId IS NOT NULL AND ItemCode IS NOT NULL AND NumberOfItemsPurchased > 0),
+items AS (SELECT ItemCode, count(*) AS transactions FROM held GROUP BY 1),
+pairs AS (SELECT a.ItemCode, b.ItemCode AS other_item, count(*) AS together
+          FROM held a JOIN held b ON a.TransactionId = b.TransactionId AND a.ItemCode <> b.ItemCode GROUP BY 1, 2)
+SELECT p.ItemCode, row_number() OVER (PARTITION BY p.ItemCode ORDER BY together DESC, other_item COLLATE "C") AS rank, other_item,
+       together, i.transactions, together / i.transactions AS share,
+       together / i.transactions / (o.transactions / (SELECT count(DISTINCT TransactionId) FROM held)) AS lift
+FROM pairs p JOIN items i ON p.ItemCode = i.ItemCode JOIN items o ON p.other_item = o.ItemCode QUALIFY rank <= 5"""
+
 INCREMENTAL_BRONZE_SQL = f"""
 WITH firsts AS (SELECT TransactionId, min(arrival_ts) AS fa FROM transaction_lines WHERE TransactionId IS NOT NULL GROUP BY 1)
 SELECT t.UserId, t.TransactionId, t.TransactionTime, t.ItemCode, t.ItemDescription, t.NumberOfItemsPurchased,
@@ -442,6 +453,10 @@ UNION ALL SELECT 1, 'DELETE', NULL, (SELECT count(*) FROM ({_AFTER_DELETE}) d)
 UNION ALL SELECT 2, 'RESTORE', 0, count(*) FROM price_quotes
 UNION ALL SELECT 3, 'RESTORE', 1, (SELECT count(*) FROM ({_AFTER_DELETE}) d)"""
 
+PRICE_TABLE_CLEANUP_SQL = f"""
+SELECT k.keep, v.version, v.version > 3 - k.keep AS retained, k.keep = 2 OR v.version IN (1, 3) AS readable, v.num_rows
+FROM ({STOCK_VERSION_SEQUENCE_SQL}) v CROSS JOIN (SELECT unnest([1, 2]) AS keep) k"""
+
 _NUMERIC_PRICE_COLUMNS = ["Open", "High", "Low", "Close", "AdjClose", "Volume", "Year", "Month"]
 PRICE_PROFILE_AFTER_DELETE_SQL = "WITH v AS (" + _AFTER_DELETE + ")\n" + "\nUNION ALL ".join(
     [f"""SELECT '{c}' AS column_name, count({c}) AS non_null, avg(CAST({c} AS DOUBLE)) AS mean,
@@ -570,6 +585,8 @@ CUSTOMER_ERASURE_SQL = " UNION ALL ".join([
 
 # Query name -> reference SQL, for the queries SQL can state.
 REFERENCE_SQL = {
+    "items_bought_together": ITEMS_BOUGHT_TOGETHER_SQL,
+    "price_table_cleanup": PRICE_TABLE_CLEANUP_SQL,
     "silver_clean_full": SILVER_CLEAN_FULL_SQL,
     "gold_customer_metrics": GOLD_CUSTOMER_METRICS_SQL,
     "bronze_incremental_append": INCREMENTAL_BRONZE_SQL,

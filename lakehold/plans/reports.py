@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakehold.functions.parsing import exact_double_sum, line_total
 from lakehold.operators import catalog, quality, reporting, transactions
+from lakehold.operators.baskets import bought_together
 from lakehold.operators.transactions import UNKNOWN_USER
 from lakehold.plans.incremental import reconcile_raw_to_bronze
 from lakehold.plans.medallion import gold_frame, landed_rows, load_bronze, load_gold, load_silver, silver_frame
@@ -32,6 +33,12 @@ def bad_value_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five items most often bought with each item, returns left out."""
+    use_utc(spark)
+    return bought_together(silver_frame(spark, data_dir).filter("NumberOfItemsPurchased > 0"))
+
+
 def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bronze from the landed rows and compare the two money totals."""
     root = new_run_location(spark, "reconcile")

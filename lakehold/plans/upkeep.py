@@ -9,7 +9,7 @@ from lakehold.operators.profiles import document_user
 from lakehold.operators.upkeep import compact, current_files, erase_rows
 from lakehold.plans.incremental import append_new_transactions, arrival_batches
 from lakehold.plans.medallion import landed_rows, load_bronze, load_gold, load_silver
-from lakehold.session import new_run_location, use_utc
+from lakehold.session import make_folder, new_run_location, use_utc
 from lakehold.sources.files import write_table
 
 ERASURE_SCHEMA = "table_name string, rows_before long, rows_erased long, rows_after long, owner_unreadable long"
@@ -20,17 +20,18 @@ def customer_erasure(spark: SparkSession, data_dir: str, customer: str = "364791
     report the rows that went. Profiles nobody can read stay, and are counted for a look by hand."""
     use_utc(spark)
     root = new_run_location(spark, "customer_erasure")
-    load_bronze(landed_rows(spark, data_dir), f"{root}/bronze")
-    load_silver(spark, f"{root}/bronze", f"{root}/silver")
-    load_gold(spark, f"{root}/silver", f"{root}/gold")
+    files = {name: make_folder(spark, f"{root}/{name}/files") for name in ("bronze", "silver", "gold", "corrections", "profiles")}
+    load_bronze(landed_rows(spark, data_dir), files["bronze"])
+    load_silver(spark, files["bronze"], files["silver"])
+    load_gold(spark, files["silver"], files["gold"])
     for name, source in (("corrections", "transaction_corrections"), ("profiles", "profile_docs")):
-        write_table(spark.read.parquet(f"{data_dir.rstrip('/')}/{source}.parquet"), f"{root}/{name}")
+        write_table(spark.read.parquet(f"{data_dir.rstrip('/')}/{source}.parquet"), files[name])
     rows = []
-    for name in ("bronze", "silver", "gold", "corrections", "profiles"):
+    for name in files:
         owner, unreadable = F.trim("UserId"), None
         if name == "profiles":
             owner, unreadable = document_user(), F.json_object_keys("body").isNull()
-        counts = erase_rows(spark, f"{root}/{name}", f"{root}/kept/{name}", owner == customer, unreadable)
+        counts = erase_rows(spark, f"{root}/{name}", owner == customer, unreadable)
         rows.append((name, *counts))
     return spark.createDataFrame(rows, ERASURE_SCHEMA)
 

@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 
 ROOT_SETTING = "spark.lakehold.root"
 
+#: Folders that this process has made, and may therefore remove again.
+_made: set[str] = set()
+
 
 def use_utc(spark: SparkSession) -> None:
     """All jobs read and bucket times in UTC."""
@@ -95,6 +98,26 @@ def qualified(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(p).toString())
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a new folder, which must not exist, and note that this run may remove it."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        raise FileExistsError(f"{path} exists")
+    fs.mkdirs(p)
+    _made.add(qualified(spark, path))
+    return path
+
+
+def remove_made(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if :func:`make_folder` made it in this run; any other stays. Returns
+    whether the folder is gone."""
+    for folder in _made & {qualified(spark, path)}:
+        fs, p = _fs_path(spark, folder)
+        fs.delete(p, True)
+        _made.discard(folder)
+    return not path_exists(spark, path)
+
+
 def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     """Names and directory flags of the entries directly under ``path``, hidden ones left out."""
     fs, p = _fs_path(spark, path)

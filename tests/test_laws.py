@@ -149,4 +149,10 @@ def test_adhoc_sql_takes_named_arguments(spark, sf):
         spark, sf, "SELECT count(*) AS quotes FROM price_quotes WHERE Symbol = :symbol", symbol="no such symbol"
     ).collect()
     assert got[0].quotes == 0
-    assert governance.adhoc_sql(spark, sf).count() == spark.read.parquet(f"{sf}/price_quotes.parquet").select("Symbol").distinct().count()
+    months = {r.month for r in governance.adhoc_sql(spark, sf).collect()}
+    dated = {"transaction_lines": "arrival_ts", "price_quotes": "try_to_date(Date)", "commit_log": "commit_ts"}
+    want = set()
+    for table, day in dated.items():
+        found = spark.read.parquet(f"{sf}/{table}.parquet").selectExpr(f"CAST(trunc({day}, 'MM') AS DATE) AS month")
+        want |= {r.month for r in found.distinct().collect()}
+    assert months == want

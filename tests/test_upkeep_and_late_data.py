@@ -7,12 +7,13 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from lakehold.operators import upkeep
 from lakehold.operators.prices import latest_quotes, returns_and_volatility
 from lakehold.operators.profiles import profile_versions, spend_by_segment_then
 from lakehold.operators.transactions import LANDED_SCHEMA, SILVER_INCREMENTAL_SCHEMA, spend_changes
-from lakehold.operators.upkeep import compact, current_files, erase_rows
+from lakehold.operators.upkeep import compact, current_files, erase_rows, older_files
 from lakehold.plans.incremental import Batch, append_new_transactions, fold_in, read_bronze, read_silver
-from lakehold.session import new_run_location
+from lakehold.session import make_folder, new_run_location
 
 DAY1, DAY2, DAY3 = datetime(2024, 1, 1), datetime(2024, 1, 2), datetime(2024, 1, 3)
 
@@ -60,14 +61,48 @@ def test_runs_go_on_from_a_compacted_table(spark):
     assert read_bronze(spark, current_files(spark, table)).count() == 4
 
 
+def stored_customers(spark, job):
+    """A made-up table of this run's own, with two rows of customer 7."""
+    table = f"{new_run_location(spark, job)}/t"
+    rows = [(" 7 ", "t1", "a", DAY1), ("7", "t2", "a", DAY1), ("77", "t3", "a", DAY1), (None, "t4", "a", DAY1)]
+    landed(spark, rows).write.mode("append").parquet(make_folder(spark, f"{table}/files"))
+    return table
+
+
 def test_a_second_erasure_erases_nothing(spark):
-    root = new_run_location(spark, "erasure_test")
-    landed(spark, [(" 7 ", "t1", "a", DAY1), ("7", "t2", "a", DAY1), ("77", "t3", "a", DAY1), (None, "t4", "a", DAY1)]).write.parquet(f"{root}/t")
+    table = stored_customers(spark, "erasure_test")
+    theirs = F.trim("UserId") == "7"
+    assert erase_rows(spark, table, theirs) == (4, 2, 2, 0)
+    assert erase_rows(spark, table, theirs) == (2, 0, 2, 0)
+    assert erase_rows(spark, table, F.lit(True)) == (2, 2, 0, 0)
+    assert spark.read.parquet(current_files(spark, table)).columns == LANDED_SCHEMA.names
+    assert older_files(spark, table) == []
+
+
+@pytest.mark.parametrize("step", ["_switch", "remove_made"])
+def test_an_interrupted_erasure_can_be_repeated(spark, monkeypatch, step):
+    table = stored_customers(spark, "interrupted_erasure")
     theirs = F.trim("UserId") == "7"
-    assert erase_rows(spark, f"{root}/t", f"{root}/kept", theirs) == (4, 2, 2, 0)
-    assert erase_rows(spark, f"{root}/t", f"{root}/kept", theirs) == (2, 0, 2, 0)
-    assert erase_rows(spark, f"{root}/t", f"{root}/kept", F.lit(True)) == (2, 2, 0, 0)
-    assert spark.read.parquet(f"{root}/t").columns == LANDED_SCHEMA.names
+
+    def stop(*_):
+        raise OSError("the disk is gone")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(upkeep, step, stop)
+        with pytest.raises(OSError):
+            erase_rows(spark, table, theirs)
+    assert spark.read.parquet(current_files(spark, table)).count() == (4 if step == "_switch" else 2)
+    assert erase_rows(spark, table, theirs)[2] == 2
+    assert older_files(spark, table) == []
+
+
+def test_files_of_earlier_runs_are_named_not_removed(spark):
+    table = f"{new_run_location(spark, 'older_erasure')}/t"
+    landed(spark, [("7", "t1", "a", DAY1), ("8", "t1", "a", DAY1)]).write.parquet(f"{table}/files")
+    with pytest.raises(upkeep.OlderFilesRemain, match="/t/files'"):
+        erase_rows(spark, table, F.col("UserId") == "7")
+    assert [r.UserId for r in spark.read.parquet(current_files(spark, table)).collect()] == ["8"]
+    assert spark.read.parquet(f"{table}/files").count() == 2
 
 
 def test_profile_versions_and_the_segment_at_purchase(spark):
