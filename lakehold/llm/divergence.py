@@ -54,7 +54,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
                 counts, documents = groups.setdefault((lang, source), (Counter(), Counter()))
                 terms = text.as_py().translate(TERM_BYTES).split()
                 distinct = set(terms)
-                new = distinct - documents.keys()
+                new = [t for t in distinct if t not in documents]
                 held += 250 * len(new) + sum(map(len, new))
                 counts.update(terms)
                 documents.update(distinct)

@@ -9,22 +9,23 @@ the largest sum over its words.
 from __future__ import annotations
 
 import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from lakehold.llm.common import table
 
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
-#: A token remembers its score up to this length; longer ones are scored each time.
-LONGEST_REMEMBERED = 64
-MOST_REMEMBERED = 250_000
+#: Longer tokens are not worth remembering; after a text that holds one, all start anew.
+LONGEST_REMEMBERED = 4096
+MOST_REMEMBERED = 200_000
 
 
 def words_of(text: str) -> list[str]:
@@ -35,26 +36,42 @@ def words_of(text: str) -> list[str]:
     return "".join(c if c.isalpha() else " " for run in runs for c in f"{run} ").split()
 
 
+def entries_of(word: str, n: int) -> list[str]:
+    """The character n-grams of a word with its ends marked by spaces, or for 0 the word itself."""
+    marked = f" {word} "
+    return [marked[i : i + n] for i in range(len(marked) - n + 1)] if n else [word]
+
+
+def entry_codes(entries: Iterable[str], n: int) -> np.ndarray:
+    """64-bit codes of character n-grams, or of words if ``n`` is 0."""
+    return np.array([xxh3_64_intdigest(x.encode(), n) for x in entries], np.uint64)
+
+
 @dataclass
 class LanguageModel:
-    """Log frequencies by language: a row of ``scores`` for each word and, by length, for each
-    character n-gram."""
+    """Log frequencies by language of words and character n-grams: a row of ``scores`` for each
+    of ``codes``, which are sorted."""
 
     languages: list[str]
+    codes: np.ndarray
     scores: np.ndarray
-    words: dict[str, int]
-    grams: dict[int, dict[str, int]]
-
-    def score_word(self, word: str) -> np.ndarray:
-        known = self.words.get(word)
-        if known is not None:
-            return self.scores[known]
-        marked = f" {word} "
-        for n, known_grams in sorted(self.grams.items(), reverse=True):
-            found = [g for i in range(len(marked) - n + 1) if (g := known_grams.get(marked[i : i + n])) is not None]
-            if found:
-                return self.scores[found].mean(axis=0)
-        return np.zeros(len(self.languages))
+    longest: int
+
+    def score_words(self, words: list[str]) -> np.ndarray:
+        """A row of scores for each word: its own, or else the mean of its longest n-grams that
+        the model has; 0 for a word without any."""
+        out, left = np.zeros((len(words), len(self.languages))), np.arange(len(words))
+        for n in (0, *range(self.longest, 0, -1)) if len(self.codes) else ():
+            entries = [entries_of(words[i], n) for i in left]
+            codes = entry_codes(chain.from_iterable(entries), n)
+            at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+            has = self.codes[at] == codes
+            owner = np.repeat(np.arange(len(left)), [len(x) for x in entries])[has]
+            found = np.bincount(owner, minlength=len(left))
+            for column, scores in enumerate(self.scores[at[has]].T):
+                out[left, column] = np.bincount(owner, scores, len(left)) / np.maximum(found, 1)
+            left = left[found == 0]
+        return out
 
 
 class Identifier(dict):
@@ -63,34 +80,32 @@ class Identifier(dict):
     def __init__(self, model: LanguageModel):
         super().__init__()
         self.model = model
-        self.scores = np.zeros((1024, len(model.languages) + 1))
-        self.used = 0
-
-    def __missing__(self, token: bytes) -> int:
-        """Score the token's words; the last column counts them."""
-        at = self.used
-        if at == len(self.scores):
-            self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-        words = words_of(token.decode("utf-8", "replace").lower())
-        self.scores[at] = 0
-        for word in words:
-            self.scores[at, :-1] += self.model.score_word(word)
-        self.scores[at, -1] = len(words)
-        self.used += 1
-        if len(token) <= LONGEST_REMEMBERED:
-            self[token] = at
-        return at
+        self.scores = np.zeros((0, len(model.languages) + 1))
+
+    def remember(self, tokens: list[bytes]) -> None:
+        """Score the words of new tokens; the last column counts them."""
+        words = [words_of(t.decode("utf-8", "replace").lower()) for t in tokens]
+        sizes = np.array([len(x) for x in words])
+        owner = np.repeat(np.arange(len(tokens)), sizes)
+        scores = self.model.score_words([w for x in words for w in x])
+        columns = [np.bincount(owner, x, len(tokens)) for x in scores.T]
+        used = len(self)
+        if used + len(tokens) > len(self.scores):
+            self.scores = np.concatenate([self.scores[:used], np.zeros((used + len(tokens), self.scores.shape[1]))])
+        self.scores[used : used + len(tokens)] = np.column_stack([*columns, sizes])
+        self.update(zip(tokens, range(used, used + len(tokens))))
 
     def predict(self, text: bytes | None) -> tuple[str, float, int]:
         """The language of a text, its share of the posterior and the number of words. ``und``
         and 0 for a null text, one without a letter, or if no language was learned; ties go to
         the language that sorts first."""
-        if self.used > MOST_REMEMBERED:
-            self.clear()
-            self.used = 0
         tokens = (text or b"").split()
-        at = np.fromiter(map(self.__getitem__, tokens), np.intp, len(tokens))
-        total = self.scores[at].sum(axis=0)
+        new = [t for t in dict.fromkeys(tokens) if t not in self]
+        if new:
+            self.remember(new)
+        total = self.scores[np.fromiter(map(self.__getitem__, tokens), np.intp, len(tokens))].sum(axis=0)
+        if len(self) > MOST_REMEMBERED or any(len(t) > LONGEST_REMEMBERED for t in new):
+            self.clear()
         if not total[-1] or not self.model.languages:
             return UNDETERMINED, 0.0, int(total[-1])
         share = np.exp(total[:-1] - total[:-1].max())
@@ -125,22 +140,21 @@ def train(docs: DataFrame, sample_docs: int = 1000, longest: int = 4) -> Languag
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
     counted = labelled.join(chosen, "doc_id").select("lang", words.alias("word")).groupBy("lang", "word").count().toArrow()
     languages = sorted(set(counted["lang"].to_pylist()))
-    found = list(zip((languages.index(x) for x in counted["lang"].to_pylist()), counted["word"].to_pylist(), counted["count"].to_pylist()))
-    entries, scores, start = [], [np.zeros((0, len(languages)), np.float32)], 0
+    words, times = counted["word"].to_pylist(), counted["count"].to_numpy()
+    lang = np.array([languages.index(x) for x in counted["lang"].to_pylist()], np.int64)
+    codes, scores = [np.empty(0, np.uint64)], [np.empty((0, len(languages)), np.float32)]
     for n in range(longest + 1):
-        known: dict[str, int] = {}
-        counts = array("d")
-        for lang, word, times in found:
-            marked = f" {word} "
-            for entry in [marked[i : i + n] for i in range(len(marked) - n + 1)] if n else [word]:
-                at = known.setdefault(entry, start + len(counts) // len(languages)) - start
-                if at * len(languages) == len(counts):
-                    counts.extend([0.0] * len(languages))
-                counts[at * len(languages) + lang] += times
-        entries.append(known)
-        scores.append(_log_frequencies(np.array(counts).reshape(len(known), len(languages))))
-        start += len(known)
-    return LanguageModel(languages, np.concatenate(scores), entries[0], dict(enumerate(entries[1:], 1)))
+        # An entry that a word has twice counts twice.
+        found = [entry_codes(entries_of(w, n), n) for w in words]
+        sizes = [len(x) for x in found]
+        known, at = np.unique(np.concatenate([codes[0], *found]), return_inverse=True)
+        cells = at * len(languages) + np.repeat(lang, sizes)
+        counts = np.bincount(cells, np.repeat(times, sizes), len(known) * len(languages))
+        codes.append(known)
+        scores.append(_log_frequencies(counts.reshape(len(known), len(languages))))
+    codes = np.concatenate(codes)
+    order = np.argsort(codes)
+    return LanguageModel(languages, codes[order], np.concatenate(scores)[order], longest)
 
 
 def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Column:

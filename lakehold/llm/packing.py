@@ -15,7 +15,6 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -58,12 +57,6 @@ class TextEncoder:
         return np.array(ids, "<u4").tobytes()
 
 
-@lru_cache(1)
-def encoder(path: str) -> TextEncoder:
-    """One encoder per worker process."""
-    return TextEncoder(path)
-
-
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """Token ids of every text, with ``end_id`` last, in pieces of at most ``capacity``:
     doc_id, piece (from 0), start, length and ids (little-endian unsigned 32-bit).
@@ -73,7 +66,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_
     documents of their own."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
+        encode, end = TextEncoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

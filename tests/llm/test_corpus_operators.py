@@ -267,7 +267,9 @@ def test_components_of_large_ids(spark):
 def test_language_by_words_then_grams():
     """A word unknown to the model scores by the longest n-grams it shares with known ones."""
     scores = np.log(np.array([[0.9, 0.1], [0.2, 0.8], [0.5, 0.5]], np.float32))
-    model = language.LanguageModel(["de", "en"], scores, {"ding": 0}, {1: {"x": 2}, 2: {"th": 1, "di": 0}})
+    codes = np.concatenate([language.entry_codes(x, n) for x, n in ((["ding"], 0), (["th"], 2), (["x"], 1), (["di"], 2))])
+    order = np.argsort(codes)
+    model = language.LanguageModel(["de", "en"], codes[order], scores[[0, 1, 2, 0]][order], 2)
     for text, want in [("ding th", scores[0] + scores[1]), ("thdi", (scores[0] + scores[1]) / 2), ("x", scores[2])]:
         lang, score, n = language.Identifier(model).predict(text.encode())
         share = np.exp(want) / np.exp(want).sum()
