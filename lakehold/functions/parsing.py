@@ -113,6 +113,25 @@ def exact_double_sum(c: str | Column) -> Column:
     return F.when((unfit == 0) & exact.isNotNull(), exact.cast("double")).otherwise(F.sum(x))
 
 
+def exact_sum_parts(c: str | Column) -> Column:
+    """What :func:`exact_double_sum` sums up, as one struct, so that the sums of small groups
+    can be merged into those of larger ones by :func:`merged_double_sum`."""
+    x = _col(c)
+    as_decimal = x.try_cast("decimal(38,10)")
+    exact = F.try_sum(as_decimal)
+    unfit = F.count_if(x.isNotNull() & ~fits_decimal(x, as_decimal))
+    return F.struct(
+        exact.alias("exact"), F.sum(x).alias("plain"), ((unfit > 0) | (exact.isNull() & (F.count(x) > 0))).alias("inexact")
+    )
+
+
+def merged_double_sum(parts: str) -> Column:
+    """The sum over all rows behind a column of :func:`exact_sum_parts`."""
+    exact = F.try_sum(F.col(f"{parts}.exact"))
+    fits = ~F.bool_or(F.col(f"{parts}.inexact")) & exact.isNotNull()
+    return F.when(fits, exact.cast("double")).otherwise(F.sum(F.col(f"{parts}.plain")))
+
+
 def exact_double_mean(c: str | Column) -> Column:
     """Mean of the non-NULL values, as :func:`exact_double_sum` over their count."""
     x = _col(c)

@@ -13,7 +13,8 @@ from lakehold.session import has_data_files
 from lakehold.sources.files import balanced
 
 PRICE_COLUMNS = ["Open", "High", "Low", "Close", "AdjClose"]
-TYPED_COLUMNS = ["Date", *PRICE_COLUMNS, "Volume", "Symbol", "Year", "Month"]
+QUOTE_COLUMNS = [*PRICE_COLUMNS, "Volume"]
+TYPED_COLUMNS = ["Date", *QUOTE_COLUMNS, "Symbol", "Year", "Month"]
 PARTITION_COLUMNS = ["Year", "Month"]
 
 
@@ -126,14 +127,16 @@ def trading_day():
     return parse_iso_date(F.coalesce(slashed, F.col("Date")))
 
 
+def quote_values() -> list:
+    """The six figures of a quote, typed."""
+    return [lenient_double(c).alias(c) for c in PRICE_COLUMNS] + [lenient_int("Volume").alias("Volume")]
+
+
 def latest_quotes(landings: DataFrame) -> DataFrame:
     """One quote per symbol and trading day: the row that landed last (ties to the greatest
     ``landing_id``), taken whole, with how many rows landed for that day and whether their
     closing texts differ. Rows without a trading day are left out. A single aggregation."""
-    values = {c: lenient_double(c).alias(c) for c in PRICE_COLUMNS} | {"Volume": lenient_int("Volume").alias("Volume")}
-    newest = F.max_by(
-        F.struct(*values.values(), "landing_id", "arrival_ts"), F.struct("arrival_ts", "landing_id")
-    )
+    newest = F.max_by(F.struct(*quote_values(), "landing_id", "arrival_ts"), F.struct("arrival_ts", "landing_id"))
     return (
         landings.withColumn("trading_day", trading_day())
         .filter(F.col("trading_day").isNotNull())
@@ -143,7 +146,28 @@ def latest_quotes(landings: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("quotes"),
             F.coalesce(F.min("Close") != F.max("Close"), F.lit(False)).alias("restated"),
         )
-        .select("Symbol", "trading_day", *[f"q.{c}" for c in [*values, "landing_id", "arrival_ts"]], "quotes", "restated")
+        .select("Symbol", "trading_day", *[f"q.{c}" for c in [*QUOTE_COLUMNS, "landing_id", "arrival_ts"]], "quotes", "restated")
+    )
+
+
+def quote_changes(landings: DataFrame) -> DataFrame:
+    """What each load (the rows of one ``arrival_ts``) changed in the table of latest quotes.
+
+    A load puts in the row with its greatest ``landing_id`` for each symbol and trading day.
+    That is an ``insert`` where the day had no quote, an ``update`` where one of the six
+    figures differs from the load before, and no change otherwise. Each load is first reduced
+    to one row a day; the window then reads a day's loads, which are few."""
+    by_load = Window.partitionBy("Symbol", "trading_day").orderBy("loaded_at")
+    loads = (
+        landings.withColumn("trading_day", trading_day())
+        .filter(F.col("trading_day").isNotNull())
+        .groupBy("Symbol", "trading_day", F.col("arrival_ts").alias("loaded_at"))
+        .agg(F.max_by(F.struct(*quote_values()), "landing_id").alias("quote"))
+        .withColumn("before", F.lag("quote").over(by_load))
+    )
+    change = F.when(F.col("before").isNull(), "insert").when(~F.col("quote").eqNullSafe(F.col("before")), "update")
+    return loads.withColumn("change", change).filter(F.col("change").isNotNull()).select(
+        "loaded_at", "Symbol", "trading_day", "change", "quote.*", F.col("before.Close").alias("previous_close")
     )
 
 

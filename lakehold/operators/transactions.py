@@ -66,6 +66,17 @@ def mark_unknown_user(c: str = "UserId"):
     return F.when(col == UNKNOWN_USER_RAW, F.lit(UNKNOWN_USER)).otherwise(col)
 
 
+def known_customer(c: str = "UserId"):
+    """The UserId without spaces around it; NULL where it names no customer."""
+    user = F.trim(c)
+    return F.when(~user.isin("", UNKNOWN_USER_RAW, UNKNOWN_USER), user)
+
+
+def canonical_country(c: str = "Country"):
+    """A country's spelling in lower case, without white space around it."""
+    return F.lower(F.regexp_replace(F.col(c), r"^[\s\x0B\x85\p{Z}]+|[\s\x0B\x85\p{Z}]+$", ""))
+
+
 def clean_transactions(df: DataFrame) -> DataFrame:
     """Silver rows from bronze rows, keeping every row and column in order.
 
@@ -248,12 +259,11 @@ def description_variants(df: DataFrame) -> DataFrame:
 
 def country_variants(df: DataFrame) -> DataFrame:
     """Country spellings that reduce to the same trimmed lower-case text."""
-    canonical = F.lower(F.regexp_replace(F.col("Country"), r"^[\s\x0B\x85\p{Z}]+|[\s\x0B\x85\p{Z}]+$", ""))
     per_text = (
         df.filter(F.col("Country").isNotNull())
         .groupBy("Country")
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("canonical", canonical)
+        .withColumn("canonical", canonical_country())
     )
     return (
         per_text.groupBy("canonical")

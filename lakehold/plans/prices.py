@@ -23,6 +23,7 @@ from lakehold.operators.prices import (
     latest_quotes,
     missing_trading_days,
     monthly_summary,
+    quote_changes,
     read_partitioned,
     restated_quotes,
     returns_and_volatility,
@@ -32,7 +33,7 @@ from lakehold.operators.prices import (
     year_month_from_text,
 )
 from lakehold.session import new_run_location, use_utc
-from lakehold.sources.files import import_delimited, read_csv, read_files, read_raw_csv, write_csv, write_files, write_table
+from lakehold.sources.files import balanced, import_delimited, read_csv, read_files, read_raw_csv, write_csv, write_files, write_table
 
 def raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed price rows (``price_quotes``) of a data folder, all text."""
@@ -151,6 +152,29 @@ def price_quotes_latest_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_quotes(landings)
 
 
+def store_quote_changes(landings: DataFrame, path: str) -> None:
+    """Write what each load changed, in one folder a month and in order of the loads, so that
+    the latest changes can be read without the rest."""
+    changes = quote_changes(landings).withColumn("load_month", F.date_format("loaded_at", "yyyyMM").cast("int"))
+    ordered = balanced(changes, ["load_month"]).sortWithinPartitions("load_month", "loaded_at")
+    ordered.write.mode("overwrite").partitionBy("load_month").parquet(path)
+
+
+def quote_changes_after(spark: SparkSession, path: str, load: datetime | None = None) -> DataFrame:
+    """The stored changes of the loads after ``load``, or all of them."""
+    changes = spark.read.parquet(path)
+    if load is not None:
+        changes = changes.filter((F.col("load_month") >= load.year * 100 + load.month) & (F.col("loaded_at") > F.lit(load)))
+    return changes.drop("load_month")
+
+
+def price_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quote that a load added to the price table or changed in it."""
+    path = f"{new_run_location(spark, 'price_changes')}/stock/price_changes"
+    store_quote_changes(landed_quotes(spark, data_dir), path)
+    return quote_changes_after(spark, path)
+
+
 def price_returns_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns, 20-day average and volatility, and drawdown from the latest quotes."""
     return returns_and_volatility(latest_quotes(landed_quotes(spark, data_dir)))

@@ -583,6 +583,50 @@ CUSTOMER_ERASURE_SQL = " UNION ALL ".join([
     _erased("profiles", f"({PROFILE_DOCS_PARSE_SQL}) p", "user_id", "NOT parsed"),
 ])
 
+_CUSTOMER = "(CASE WHEN trim(UserId) NOT IN ('', '-1', 'Unknown') THEN trim(UserId) END)"
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH p AS (SELECT {_CUSTOMER} AS customer, CAST(date_trunc('month', TransactionTime) AS DATE) AS month, {LINE_TOTAL} AS total
+           FROM ({SILVER_CLEAN_FULL_SQL}) s WHERE TransactionTime IS NOT NULL AND NumberOfItemsPurchased > 0),
+     f AS (SELECT customer, min(month) AS cohort_month FROM p WHERE customer IS NOT NULL GROUP BY 1),
+     s AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, month) AS months_since, cohort_size, count(DISTINCT customer) AS active_customers,
+       count(DISTINCT customer) / cohort_size AS retention, {exact_sum('total')} AS revenue
+FROM p JOIN f USING (customer) JOIN s USING (cohort_month) GROUP BY 1, 2, 3"""
+
+RETURNS_MATCHED_TO_PURCHASES_SQL = f"""
+WITH s AS MATERIALIZED (SELECT *, {_CUSTOMER} AS customer, row_number() OVER () AS n FROM ({SILVER_CLEAN_FULL_SQL}) x),
+     m AS (SELECT r.n, p.TransactionId AS purchase_id, p.TransactionTime AS purchase_time, p.CostPerItem AS purchase_cost
+           FROM s r JOIN s p ON r.customer = p.customer AND r.ItemCode = p.ItemCode AND p.TransactionTime <= r.TransactionTime
+           WHERE r.NumberOfItemsPurchased < 0 AND p.NumberOfItemsPurchased > 0
+           QUALIFY row_number() OVER (PARTITION BY r.n ORDER BY p.TransactionTime DESC, p.TransactionId DESC NULLS LAST,
+                                      p.CostPerItem DESC NULLS LAST) = 1)
+SELECT UserId, TransactionId, TransactionTime, ItemCode, NumberOfItemsPurchased, CostPerItem,
+       CASE WHEN customer IS NULL OR ItemCode IS NULL OR TransactionTime IS NULL THEN 'unclear'
+            WHEN m.n IS NULL THEN 'no_purchase' ELSE 'matched' END AS outcome,
+       purchase_id, purchase_time, purchase_cost, epoch_us(TransactionTime - purchase_time) // 86400000000 AS days_kept
+FROM s LEFT JOIN m ON s.n = m.n WHERE NumberOfItemsPurchased < 0"""
+
+_QUOTE = "Open, High, Low, Close, AdjClose, Volume"
+PRICE_CHANGE_FEED_SQL = f"""
+WITH q AS (SELECT Symbol, trading_day, arrival_ts AS loaded_at,
+                  {', '.join(f"{lenient_double(c)} AS {c}" for c in ("Open", "High", "Low", "Close", "AdjClose"))}, {lenient_int('Volume')} AS Volume
+           FROM ({_LANDED_QUOTES}) l WHERE trading_day IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY Symbol, trading_day, arrival_ts ORDER BY landing_id DESC) = 1),
+     n AS (SELECT *, row_number() OVER (PARTITION BY Symbol, trading_day ORDER BY loaded_at) AS place FROM q)
+SELECT n.loaded_at, n.Symbol, n.trading_day, CASE WHEN b.place IS NULL THEN 'insert' ELSE 'update' END AS change,
+       n.Open, n.High, n.Low, n.Close, n.AdjClose, n.Volume, b.Close AS previous_close
+FROM n LEFT JOIN n b ON n.Symbol = b.Symbol AND n.trading_day = b.trading_day AND b.place = n.place - 1
+WHERE b.place IS NULL OR {' OR '.join(f"n.{c} IS DISTINCT FROM b.{c}" for c in _QUOTE.split(', '))}"""
+
+SALES_STAR_SCHEMA_SQL = f"""
+WITH s AS (SELECT *, {_CUSTOMER} AS customer FROM ({SILVER_CLEAN_FULL_SQL}) x),
+     t AS (SELECT ItemCode, ItemDescription, count(*) AS n FROM s WHERE ItemDescription IS NOT NULL GROUP BY 1, 2),
+     i AS (SELECT ItemCode, arg_min(ItemDescription, (-n, ItemDescription)) AS item_name FROM t GROUP BY 1)
+SELECT TransactionId, TransactionTime, s.ItemCode, item_name,
+       lower(regexp_replace(s.Country, '^[\\s\\x0B\\x85\\p{{Z}}]+|[\\s\\x0B\\x85\\p{{Z}}]+$', '', 'g')) AS country,
+       customer, segment, NumberOfItemsPurchased AS quantity, {LINE_TOTAL} AS line_total
+FROM s LEFT JOIN i ON s.ItemCode = i.ItemCode LEFT JOIN ({PROFILE_LATEST_PER_USER_SQL}) p ON customer = p.user_id"""
+
 # Query name -> reference SQL, for the queries SQL can state.
 REFERENCE_SQL = {
     "items_bought_together": ITEMS_BOUGHT_TOGETHER_SQL,
@@ -647,4 +691,8 @@ REFERENCE_SQL = {
     "gold_after_corrections": GOLD_AFTER_CORRECTIONS_SQL,
     "silver_late_line_merge": SILVER_LATE_LINE_MERGE_SQL,
     "customer_erasure": CUSTOMER_ERASURE_SQL,
+    "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
+    "returns_matched_to_purchases": RETURNS_MATCHED_TO_PURCHASES_SQL,
+    "price_change_feed": PRICE_CHANGE_FEED_SQL,
+    "sales_star_schema": SALES_STAR_SCHEMA_SQL,
 }

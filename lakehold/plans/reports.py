@@ -7,9 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehold.functions.parsing import exact_double_sum, line_total
+from lakehold.functions.parsing import exact_double_sum, exact_sum_parts, line_total, merged_double_sum
 from lakehold.operators import catalog, quality, reporting, transactions
 from lakehold.operators.baskets import bought_together
+from lakehold.operators.customers import cohort_retention, match_returns
+from lakehold.operators.segments import behaviour_groups, buying_behaviour
 from lakehold.operators.transactions import UNKNOWN_USER
 from lakehold.plans.incremental import reconcile_raw_to_bronze
 from lakehold.plans.medallion import gold_frame, landed_rows, load_bronze, load_gold, load_silver, silver_frame
@@ -39,6 +41,24 @@ def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return bought_together(silver_frame(spark, data_dir).filter("NumberOfItemsPurchased > 0"))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by the month of their first purchase, and how many buy again later."""
+    return cohort_retention(silver_frame(spark, data_dir))
+
+
+def returns_matched_to_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every returned line with the purchase behind it, if one explains it."""
+    return match_returns(silver_frame(spark, data_dir))
+
+
+def customer_behaviour_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five groups of customers who buy alike. The measures are stored first, since the search
+    for groups reads them many times."""
+    path = f"{new_run_location(spark, 'behaviour_groups')}/gold/buying_behaviour"
+    write_table(buying_behaviour(silver_frame(spark, data_dir)), path)
+    return behaviour_groups(spark.read.parquet(path))
+
+
 def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bronze from the landed rows and compare the two money totals."""
     root = new_run_location(spark, "reconcile")
@@ -125,16 +145,22 @@ def spend_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_by_time_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and lines per week (``P1W``) and per six hours (``PT6H``)."""
-    silver = silver_frame(spark, data_dir).filter(F.col("TransactionTime").isNotNull())
-    out = None
-    for grain in ("P1W", "PT6H"):
-        g = silver.groupBy(reporting.by_grain("TransactionTime", grain).alias("bucket_start")).agg(
-            _revenue().alias("revenue"), F.count(F.lit(1)).alias("lines")
-        )
-        g = g.select(F.lit(grain).alias("grain"), "bucket_start", "revenue", "lines")
-        out = g if out is None else out.unionByName(g)
-    return out
+    """Revenue and lines per week (``P1W``) and per six hours (``PT6H``). The rows are read and
+    added up once, by six hours; weeks are made of those sums."""
+    smallest = reporting.by_grain("TransactionTime", "PT6H").alias("at")
+    total = line_total("NumberOfItemsPurchased", "CostPerItem")
+    small = (
+        silver_frame(spark, data_dir)
+        .filter(F.col("TransactionTime").isNotNull())
+        .groupBy(smallest)
+        .agg(exact_sum_parts(total).alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    )
+    grains = [F.struct(F.lit(g).alias("grain"), reporting.by_grain("at", g).alias("bucket_start")) for g in ("P1W", "PT6H")]
+    return (
+        small.select(F.inline(F.array(*grains)), "revenue", "lines")
+        .groupBy("grain", "bucket_start")
+        .agg(merged_double_sum("revenue").alias("revenue"), F.sum("lines").alias("lines"))
+    )
 
 
 def last_n_days_spend(spark: SparkSession, data_dir: str, anchor: datetime = datetime(2024, 12, 31), n: int = 30) -> DataFrame:
