@@ -87,6 +87,13 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     return spark.table(name)
 
 
+def register_files(spark: SparkSession, name: str, folder: str, fmt: str, options: dict[str, str] | None = None) -> DataFrame:
+    """Bind ``name`` to all files below ``folder``, however its subfolders are named, with the
+    columns found in the files."""
+    spark.sql(f"DROP TABLE IF EXISTS {_checked(name)}")
+    return spark.catalog.createTable(name, path=folder, source=fmt, **{**(options or {}), "recursiveFileLookup": "true"})
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop a table name if it exists; an external table's files stay."""
     spark.sql(f"DROP TABLE IF EXISTS {_checked(name)}")

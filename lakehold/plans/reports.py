@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from lakehold.functions.parsing import exact_double_sum, exact_sum_parts, line_t
 from lakehold.operators import catalog, quality, reporting, transactions
 from lakehold.operators.baskets import bought_together
 from lakehold.operators.customers import cohort_retention, match_returns
+from lakehold.operators.demand import forecast_demand, weekly_units
 from lakehold.operators.segments import behaviour_groups, buying_behaviour
 from lakehold.operators.transactions import UNKNOWN_USER
 from lakehold.plans.incremental import reconcile_raw_to_bronze
@@ -59,6 +60,14 @@ def customer_behaviour_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour_groups(spark.read.parquet(path))
 
 
+def item_demand_forecast(spark: SparkSession, data_dir: str, start: date = date(2024, 12, 2)) -> DataFrame:
+    """Units each item is expected to sell in the four weeks from ``start`` on, for reordering.
+    The weekly units are stored first, since both the model and the forecast read them."""
+    path = f"{new_run_location(spark, 'demand_forecast')}/gold/weekly_units"
+    write_table(weekly_units(silver_frame(spark, data_dir)), path)
+    return forecast_demand(spark.read.parquet(path), start)
+
+
 def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bronze from the landed rows and compare the two money totals."""
     root = new_run_location(spark, "reconcile")

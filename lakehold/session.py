@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -79,17 +80,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds at least one file that is not hidden (``_`` or ``.``)."""
+def file_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """Names of the files at any depth below ``path`` that are not hidden (``_`` or ``.``)."""
     fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return False
-    it = fs.listFiles(p, True)
-    while it.hasNext():
+    it = fs.listFiles(p, True) if fs.exists(p) else None
+    while it is not None and it.hasNext():
         name = it.next().getPath().getName()
         if not name.startswith(("_", ".")):
-            return True
-    return False
+            yield name
+
+
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds at least one file that is not hidden."""
+    return next(file_names(spark, path), None) is not None
 
 
 def qualified(spark: SparkSession, path: str) -> str:
