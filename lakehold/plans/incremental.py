@@ -288,8 +288,10 @@ def landing_load_preview(spark: SparkSession, landing_root: str) -> DataFrame:
     use_utc(spark)
     read_landed_csv(spark, landing_root, CSV_COLUMNS).createOrReplaceTempView("landed_files")
     is_new = F.col("is_new")
-    total = line_total(lenient_int("NumberOfItemsPurchased"), lenient_double("CostPerItem"))
-    return spark.sql(JUDGED_ROWS_SQL).groupBy("source_file", ARRIVAL).agg(
+    # The sums name the total several times; as a column it is read from the texts only once.
+    judged = spark.sql(JUDGED_ROWS_SQL).withColumn("total", line_total(lenient_int("NumberOfItemsPurchased"), lenient_double("CostPerItem")))
+    total = F.col("total")
+    return judged.groupBy("source_file", ARRIVAL).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(is_new).alias("new_rows"),
         F.count_if(~is_new).alias("skipped_rows"),
