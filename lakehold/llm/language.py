@@ -15,6 +15,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -130,26 +131,44 @@ def labelled_sample(docs: DataFrame, sample_docs: int) -> DataFrame:
     return near.withColumn("rank", rank).where(F.col("rank") <= sample_docs).select("doc_id").distinct()
 
 
+def entry_counts(words: DataFrame, longest: int) -> DataFrame:
+    """How often each language has each word and character n-gram of ``words`` (lang, word, count):
+    lang, n, code and times. An entry that a word has twice counts twice."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["word"].to_pylist()
+            for n in range(longest + 1):
+                found = [entries_of(w, n) for w in texts]
+                owner = pa.array(np.repeat(np.arange(len(texts)), [len(x) for x in found]))
+                codes = pa.array(entry_codes(chain.from_iterable(found), n).view(np.int64))
+                lengths = pa.array(np.full(len(codes), n, np.int32))
+                columns = [batch["lang"].take(owner), lengths, codes, batch["count"].take(owner)]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "n", "code", "times"])
+
+    entries = words.select("lang", "word", "count").mapInArrow(count, "lang string, n int, code long, times long")
+    return entries.groupBy("lang", "n", "code").agg(F.sum("times").alias("times"))
+
+
 def train(docs: DataFrame, sample_docs: int = 1000, longest: int = 4) -> LanguageModel:
     """Fit a model on the rows of ``docs`` (doc_id, text, lang) with a language and a text.
 
     The sample is bounded: ``sample_docs`` documents of each language, chosen by a hash of
-    doc_id. All words of their whole texts count."""
+    doc_id. All words of their whole texts count. The texts and words stay with the executors;
+    only codes and their counts are gathered."""
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     chosen = F.broadcast(labelled_sample(labelled, sample_docs))
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
-    counted = labelled.join(chosen, "doc_id").select("lang", words.alias("word")).groupBy("lang", "word").count().toArrow()
-    languages = sorted(set(counted["lang"].to_pylist()))
-    words, times = counted["word"].to_pylist(), counted["count"].to_numpy()
-    lang = np.array([languages.index(x) for x in counted["lang"].to_pylist()], np.int64)
+    counted = labelled.join(chosen, "doc_id").select("lang", words.alias("word")).groupBy("lang", "word").count()
+    found = entry_counts(counted, longest).toArrow()
+    languages = sorted(found["lang"].unique().to_pylist())
+    lang = pc.index_in(found["lang"], pa.array(languages, pa.string())).to_numpy()
+    lengths, entries, times = found["n"].to_numpy(), found["code"].to_numpy().view(np.uint64), found["times"].to_numpy()
     codes, scores = [np.empty(0, np.uint64)], [np.empty((0, len(languages)), np.float32)]
     for n in range(longest + 1):
-        # An entry that a word has twice counts twice.
-        found = [entry_codes(entries_of(w, n), n) for w in words]
-        sizes = [len(x) for x in found]
-        known, at = np.unique(np.concatenate([codes[0], *found]), return_inverse=True)
-        cells = at * len(languages) + np.repeat(lang, sizes)
-        counts = np.bincount(cells, np.repeat(times, sizes), len(known) * len(languages))
+        here = lengths == n
+        known, at = np.unique(entries[here], return_inverse=True)
+        counts = np.bincount(at * len(languages) + lang[here], times[here], len(known) * len(languages))
         codes.append(known)
         scores.append(_log_frequencies(counts.reshape(len(known), len(languages))))
     codes = np.concatenate(codes)

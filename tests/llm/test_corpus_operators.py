@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -65,6 +66,16 @@ def test_language_of_unseen_words(spark):
     assert language.train(empty).languages == []
 
 
+def test_language_training_leaves_the_words_with_the_executors(spark):
+    words = [f"{i:06b}{i:05o}{i:x}".translate(str.maketrans("0123456789", "ghijklmnop")) for i in range(80_000)]
+    docs = spark.createDataFrame([(i, " ".join(words[i::40]), "en") for i in range(40)], "doc_id long, text string, lang string")
+    tracemalloc.start()
+    model = language.train(docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(model.codes) > len(set(words)) and peak < 30_000_000
+
+
 def test_language_stage_fills_in_languages(spark):
     rows = [(1, "the thing", "en"), (2, "das ding", "de"), (3, "the thing", None), (4, "12 --", "en"), (5, None, "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
