@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lakehold.llm import language, lines, mixing, neighbours, packing, repeats, scoring, simhash, tokencounts, topk
+from lakehold.llm import attention, language, lines, mixing, neighbours, packing, repeats, scoring, simhash, tokencounts, topk
 from lakehold.llm.components import components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -116,6 +116,20 @@ def test_scores_extend_word_frequencies(spark):
         assert base + len(tokens[r.doc_id]) * math.log10(0.5) <= r.score + 1e-6 and r.score < 0
 
 
+def test_attention_lays_out_some_windows_at_a_time():
+    rng = np.random.default_rng(1)
+    places, texts = rng.integers(0, 50, 400_000), np.sort(rng.integers(0, 3000, 400_000))
+    model = attention.untrained(np.arange(50), np.bincount(places), np.ones((51, attention.COMMON), np.float32), 60)
+    tracemalloc.start()
+    found = model.log_probabilities(places, texts, 0, batch=128)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10_000_000
+    for batch in (1, 7, 1024):
+        assert np.allclose(model.log_probabilities(places[:999], texts[:999], 0, batch), found[:999], atol=1e-5)
+    assert len(model.log_probabilities(places[:0], texts[:0], 0)) == 0
+
+
 def test_attention_learns_from_every_document(spark):
     """Each document has a word of its own, so one left out would leave its subwords unknown."""
     path = os.path.join(VOCABULARIES, "byte_bpe_multi_50k.tiktoken")
