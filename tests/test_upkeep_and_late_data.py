@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakehold.operators import upkeep
+from lakehold.operators.keys import first_contents
 from lakehold.operators.prices import latest_quotes, returns_and_volatility
 from lakehold.operators.profiles import profile_versions, spend_by_segment_then
 from lakehold.operators.transactions import LANDED_SCHEMA, SILVER_INCREMENTAL_SCHEMA, spend_changes
@@ -47,6 +50,29 @@ def test_late_lines_are_kept_whatever_the_batches(spark, cuts):
     assert got == [("7", "a"), ("7", "a"), ("7", "b"), ("8", "c")]
 
 
+@pytest.fixture
+def no_small_tables(spark):
+    """Plans as for tables too large to be broadcast unless their size was measured."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_only_repeated_contents_are_compared(spark, no_small_tables, capsys):
+    # Hashes leave out NULLs, so the first two rows have the same one.
+    rows = [("a", None, DAY1), (None, "a", DAY2), ("a", None, DAY2), ("b", "b", DAY2), ("b", "b", DAY2), ("c", "c", DAY3)]
+    batch = spark.createDataFrame(rows, "x string, y string, arrival timestamp")
+    found = first_contents(batch, ["x", "y"], "arrival")
+    assert Counter(map(tuple, found.collect())) == Counter([*rows[:2], *rows[3:]])
+    later = first_contents(batch, ["x", "y"], "arrival", batch.filter("x = 'b' or y = 'a'"))
+    assert Counter(map(tuple, later.collect())) == Counter([rows[0], rows[5]])
+    capsys.readouterr()
+    found.explain()
+    assert re.search("BroadcastHashJoin .*LeftAnti", capsys.readouterr().out)
+
+
 def test_runs_go_on_from_a_compacted_table(spark):
     table = f"{new_run_location(spark, 'compaction_test')}/bronze"
     rows = landed(spark, LINES).repartition(4)
