@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakehold.functions.parsing import exact_double_sum, lenient_double, lenient_int, line_total
-from lakehold.operators.keys import first_arrival_rows, first_contents, new_rows, orphans, upsert
+from lakehold.operators.keys import first_arrival_rows, first_contents, new_rows, orphans, sized_keys, upsert
 from lakehold.operators.snapshots import read_version, save_version
 from lakehold.operators.transactions import (
     CSV_COLUMNS,
@@ -241,13 +241,18 @@ def late_lines(spark: SparkSession, landed: DataFrame, bronze: DataFrame) -> Dat
     content = LANDED_COLUMNS[:8]
     firsts = bronze.filter(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.min(ARRIVAL).alias("first_loaded_arrival"))
     earliest = bronze.agg(F.min(ARRIVAL)).collect()[0][0]
-    keyed = landed.filter(F.col(KEY).isNotNull()).join(firsts, KEY, "left")
-    missed = keyed.filter(~F.coalesce(F.col(ARRIVAL) == F.col("first_loaded_arrival"), F.lit(False)))
+    # Only ids with rows of another arrival have missed rows; these few ids pick them.
+    keyed = landed.filter(F.col(KEY).isNotNull())
+    once = F.coalesce((F.min(ARRIVAL) == F.max(ARRIVAL)) & (F.count(ARRIVAL) == F.count(F.lit(1))), F.lit(False))
+    times = keyed.groupBy(KEY).agg(once.alias("_once"), F.min(ARRIVAL).alias("_arrival")).join(firsts, KEY, "left")
+    complete = F.col("_once") & F.coalesce(F.col("_arrival") == F.col("first_loaded_arrival"), F.lit(False))
+    late = sized_keys(times.filter(~complete).select(KEY, "first_loaded_arrival"))
+    missed = keyed.join(late, KEY).filter(~F.coalesce(F.col(ARRIVAL) == F.col("first_loaded_arrival"), F.lit(False)))
     null_id = landed.filter(F.col(KEY).isNull() & ~F.coalesce(F.col(ARRIVAL) == F.lit(earliest), F.lit(False)))
     # Distinct loaded contents of the ids that have missed rows; one left join then tells
     # re-sent rows (an identical row was loaded) from late lines.
     loaded_contents = (
-        bronze.join(missed.select(KEY).distinct(), KEY, "left_semi")
+        bronze.join(late, KEY, "left_semi")
         .select(*[F.col(c).alias(f"_b_{c}") for c in content])
         .distinct()
         .withColumn("_loaded", F.lit(True))

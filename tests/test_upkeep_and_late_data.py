@@ -15,7 +15,7 @@ from lakehold.operators.prices import latest_quotes, returns_and_volatility
 from lakehold.operators.profiles import profile_versions, spend_by_segment_then
 from lakehold.operators.transactions import LANDED_SCHEMA, SILVER_INCREMENTAL_SCHEMA, spend_changes
 from lakehold.operators.upkeep import compact, current_files, erase_rows, older_files
-from lakehold.plans.incremental import Batch, append_new_transactions, fold_in, read_bronze, read_silver
+from lakehold.plans.incremental import Batch, append_new_transactions, fold_in, late_lines, read_bronze, read_silver
 from lakehold.session import make_folder, new_run_location
 
 DAY1, DAY2, DAY3 = datetime(2024, 1, 1), datetime(2024, 1, 2), datetime(2024, 1, 3)
@@ -73,6 +73,17 @@ def test_only_repeated_contents_are_compared(spark, no_small_tables, capsys):
     assert re.search("BroadcastHashJoin .*LeftAnti", capsys.readouterr().out)
 
 
+def test_only_ids_with_late_lines_meet_the_landed_rows(spark, no_small_tables, capsys):
+    rows = landed(spark, LINES)
+    bronze = rows.filter((F.col("arrival_ts") == DAY1) | F.col("TransactionId").isin("t2", "t3"))
+    found = late_lines(spark, rows, bronze)
+    got = Counter((r.TransactionId, r.ItemCode, r.reason, r.first_loaded_arrival) for r in found.collect())
+    assert got == Counter([("t1", "a", "resent", DAY1), ("t1", "b", "late_line", DAY1), (None, "c", "null_id", None), (None, "c", "null_id", None)])
+    capsys.readouterr()
+    found.explain()
+    assert re.search("BroadcastHashJoin .*TransactionId.*Inner", capsys.readouterr().out)
+
+
 def test_runs_go_on_from_a_compacted_table(spark):
     table = f"{new_run_location(spark, 'compaction_test')}/bronze"
     rows = landed(spark, LINES).repartition(4)
