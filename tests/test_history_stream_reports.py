@@ -124,6 +124,27 @@ def _write_landing_file(root, name, rows, arrival):
     os.utime(path, (stamp, stamp))
 
 
+def _most_listing_tasks(spark, list_files):
+    """The most tasks of a stage that runs while ``list_files`` does."""
+    group = f"listing-{random.random()}"
+    spark.sparkContext.setJobGroup(group, "list files")
+    try:
+        list_files()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    return max(tracker.getStageInfo(s).numTasks for s in stages)
+
+
+def test_many_landing_files_are_listed_in_few_tasks(spark, tmp_path):
+    most = 4 * spark.sparkContext.defaultParallelism
+    for i in range(max(most, 32) + 8):
+        # Made-up landing files, each in a folder of its own.
+        _write_landing_file(str(tmp_path), f"landing/{i}/a.csv", [("1", "T1", None, "5", "MUG", "2", "1.50", "UK")], dt.datetime(2024, 1, 2))
+    assert _most_listing_tasks(spark, lambda: landing.landed_stream(spark, str(tmp_path), "landing/*/*.csv")) <= most
+
+
 def test_stream_ingest_survives_restarts(spark, tmp_path):
     root = str(tmp_path / "in")
     # Made-up landed rows, with an empty text, a NULL and spaces that must survive.
