@@ -171,4 +171,6 @@ def test_spread_only_widens_narrow_inputs(spark):
     assert spread(narrow).rdd.getNumPartitions() == cores
     wide = spark.range(100).repartition(cores * 2)
     assert spread(wide) is wide
+    nearly = spark.range(100).repartition(cores // 2 + 1)
+    assert spread(nearly) is nearly
     assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
