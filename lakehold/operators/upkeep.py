@@ -6,6 +6,7 @@ leaves the table readable.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,10 +81,22 @@ def file_sizes(data: DataFrame) -> tuple[int, int]:
     return count, size or 0
 
 
+def text_digest(columns: Sequence[str]) -> Column:
+    """The SHA-256 digest of several texts. Each text follows its length, and NULL is a mark of its
+    own, so that different texts never run together into the same one."""
+    marked = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]
+    return F.unhex(F.sha2(F.concat(*marked).cast("binary"), 256))
+
+
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two tables hold the same rows equally often, NULL equal to NULL."""
+    """Whether two tables hold the same rows equally often, NULL equal to NULL.
+
+    Texts are compared by one digest a row, which is all of them that is shuffled."""
+    texts = [f"`{c}`" for c, kind in a.dtypes if kind == "string"]
+    others = [f"`{c}`" for c, kind in a.dtypes if kind != "string"]
+    keys = [F.col(c) for c in others] + ([text_digest(texts).alias("_texts")] if texts else [])
     both = a.withColumn("_n", F.lit(1)).unionByName(b.withColumn("_n", F.lit(-1)))
-    return both.groupBy(*a.columns).agg(F.sum("_n").alias("_n")).filter("_n <> 0").isEmpty()
+    return both.groupBy(*keys).agg(F.sum("_n").alias("_n")).filter("_n <> 0").isEmpty()
 
 
 def compact(spark: SparkSession, table: str) -> DataFrame:

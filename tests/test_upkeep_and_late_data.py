@@ -14,7 +14,7 @@ from lakehold.operators.keys import first_contents
 from lakehold.operators.prices import latest_quotes, returns_and_volatility
 from lakehold.operators.profiles import profile_versions, spend_by_segment_then
 from lakehold.operators.transactions import LANDED_SCHEMA, SILVER_INCREMENTAL_SCHEMA, spend_changes
-from lakehold.operators.upkeep import compact, current_files, erase_rows, older_files
+from lakehold.operators.upkeep import compact, current_files, erase_rows, older_files, same_rows
 from lakehold.plans.incremental import Batch, append_new_transactions, fold_in, late_lines, read_bronze, read_silver
 from lakehold.session import make_folder, new_run_location
 
@@ -84,6 +84,19 @@ def test_only_ids_with_late_lines_meet_the_landed_rows(spark, no_small_tables, c
     assert re.search("BroadcastHashJoin .*TransactionId.*Inner", capsys.readouterr().out)
 
 
+def test_tables_are_compared_by_a_digest_of_their_texts(spark, capsys, monkeypatch):
+    table = lambda *rows: spark.createDataFrame(rows, "x string, y string, n int")
+    rows = [("a", None, 1), ("a", None, 1), (None, "a", None), ("", "1:a", 2)]
+    assert same_rows(table(*rows), table(*reversed(rows)))
+    for other in [("a", None, 1), (None, "a", 1), ("a", "", None), ("1:", "a", 2), (None, "a ", None)]:
+        assert not same_rows(table(*rows), table(*rows[:2], other, rows[3]))
+    assert not same_rows(table(*rows), table(*rows[1:]))
+    monkeypatch.setattr(type(table(*rows)), "isEmpty", lambda compared: compared.explain())
+    capsys.readouterr()
+    same_rows(table(*rows), table(*rows))
+    assert re.search(r"Exchange hashpartitioning\(n#\d+, _groupingexpression#\d+, \d+\)", capsys.readouterr().out)
+
+
 def test_runs_go_on_from_a_compacted_table(spark):
     table = f"{new_run_location(spark, 'compaction_test')}/bronze"
     rows = landed(spark, LINES).repartition(4)
