@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakehold.operators.keys import new_rows
-from lakehold.session import has_data_files, list_children
+from lakehold.session import has_data_files, list_children, list_in_few_tasks
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
@@ -90,6 +90,7 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
 def register_files(spark: SparkSession, name: str, folder: str, fmt: str, options: dict[str, str] | None = None) -> DataFrame:
     """Bind ``name`` to all files below ``folder``, however its subfolders are named, with the
     columns found in the files."""
+    list_in_few_tasks(spark)
     spark.sql(f"DROP TABLE IF EXISTS {_checked(name)}")
     return spark.catalog.createTable(name, path=folder, source=fmt, **{**(options or {}), "recursiveFileLookup": "true"})
 

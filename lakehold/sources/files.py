@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakehold.session import qualified
+from lakehold.session import list_in_few_tasks, qualified
 
 # Reader options that keep raw text exactly as it was written.
 CSV_READ_OPTIONS = {
@@ -73,6 +73,7 @@ def landing_columns(df: DataFrame, landing_root: str) -> DataFrame:
 def read_landed_csv(spark: SparkSession, landing_root: str, columns: Sequence[str], pattern: str = "**/*.csv") -> DataFrame:
     """All landed CSV files under ``landing_root`` as text rows, with the landing file
     and landing time of each row."""
+    list_in_few_tasks(spark)
     df = (
         spark.read.options(**CSV_READ_OPTIONS)
         .schema(text_schema(columns))

@@ -13,8 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakehold.operators import commit_log, reporting
+from lakehold.operators.catalog import drop_table, register_files
 from lakehold.operators.transactions import CSV_COLUMNS
-from lakehold.sources.files import read_landed_csv
+from lakehold.session import LISTING_TASKS_SETTING
+from lakehold.sources.files import CSV_READ_OPTIONS, read_landed_csv
 from lakehold.streaming import landing
 
 LOG_SCHEMA = "table_path string, version bigint, commit_ts timestamp, operation string, operation_parameters string, num_output_rows bigint"
@@ -145,6 +147,19 @@ def test_many_landing_files_are_listed_in_few_tasks(spark, tmp_path):
     assert _most_listing_tasks(spark, lambda: landing.landed_stream(spark, str(tmp_path), "landing/*/*.csv")) <= most
 
 
+def test_files_of_a_data_set_are_listed_in_few_tasks(spark, tmp_path):
+    spark.conf.unset(LISTING_TASKS_SETTING)
+    most = 4 * spark.sparkContext.defaultParallelism
+    for i in range(max(most, 32) + 8):
+        # Made-up landing files, each in a folder of its own.
+        _write_landing_file(str(tmp_path), f"landing/{i}/a.csv", [("1", "T1", None, "5", "MUG", "2", "1.50", "UK")], dt.datetime(2024, 1, 2))
+    register = lambda: register_files(spark, "many_files", str(tmp_path / "landing"), "csv", CSV_READ_OPTIONS)
+    try:
+        assert _most_listing_tasks(spark, register) <= most
+    finally:
+        drop_table(spark, "many_files")
+
+
 def test_stream_ingest_survives_restarts(spark, tmp_path):
     root = str(tmp_path / "in")
     # Made-up landed rows, with an empty text, a NULL and spaces that must survive.
