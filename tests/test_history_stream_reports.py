@@ -294,3 +294,10 @@ def test_stream_gold_does_not_depend_on_batch_size(spark, tmp_path, refresh):
         gold = spark.read.parquet(f"{lake}/gold/customers").collect()
         results.append({r.UserId: (r.total_spend, r.total_items_purchased, r.distinct_items_purchased) for r in gold})
     assert results[0] == results[1] == {"1": (23.0, 3, 2), "2": (7.0, 1, 1), "3": (3.0, 2, 2)}
+
+
+def test_file_quality_reads_each_time_once(spark):
+    from lakehold.operators.transactions import LANDED_SCHEMA, file_quality
+
+    plan = file_quality(spark.createDataFrame([], LANDED_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("y-M-d H:m:s") == 1

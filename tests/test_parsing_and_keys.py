@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from lakehold.functions import parsing as P
 from lakehold.functions.parsing import (
     exact_double_sum,
     lenient_double,
@@ -38,6 +39,20 @@ def test_lenient_double(spark):
     assert got == cases
 
 
+def test_plain_texts_read_like_all_others(spark):
+    # Made-up texts at the edge of what a plain cast reads.
+    texts = ["7", "-0", "+3", "007", "\t3", "3\n", "2147483647", "2147483648", " 12 ", "1e2", "0000-01-01 00:00:00", "2024-2-3 1:5:0",
+             "2024-02-30 10:00:00", "24-1-1 1:1:1", "2024-01-01 24:00:00", "2024-01-01 10:00:60", "2024-003-01 10:00:00", "2024-01-01 10:00:00\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    whole = {"7": 7, "-0": 0, "+3": 3, "007": 7, "2147483647": 2147483647, " 12 ": 12}
+    prefix = F.regexp_extract("t", P.LENIENT_TIME, 1)
+    slow = F.try_to_timestamp(prefix, F.lit("y-M-d H:m:s"))
+    strict = F.when(F.col("t").rlike(P.STRICT_TIME), F.try_to_timestamp("t", F.lit("yyyy-MM-dd HH:mm:ss")))
+    same = [P.parse_timestamp_lenient("t").eqNullSafe(slow), P.parse_timestamp_strict("t").eqNullSafe(strict)]
+    for r in df.select("t", P.lenient_int("t").alias("n"), *[x.alias(f"same{i}") for i, x in enumerate(same)]).collect():
+        assert (r.n, r.same0, r.same1) == (whole.get(r.t), True, True), r.t
+
+
 def test_timestamps(spark):
     lenient = {
         "2019-2-2 1:5:0": dt.datetime(2019, 2, 2, 1, 5, 0),
