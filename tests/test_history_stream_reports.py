@@ -296,6 +296,22 @@ def test_stream_gold_does_not_depend_on_batch_size(spark, tmp_path, refresh):
     assert results[0] == results[1] == {"1": (23.0, 3, 2), "2": (7.0, 1, 1), "3": (3.0, 2, 2)}
 
 
+def test_stream_batch_rows_are_not_shuffled(spark):
+    from lakehold.operators.keys import stream_arrival_rows
+
+    day = [dt.datetime(2024, 3, d) for d in (1, 2, 3)]
+    schema = "TransactionId string, arrival_ts timestamp, ItemDescription string"
+    # Made-up lines: T1 was loaded before, T2 has a late line, T4 was loaded with this very time.
+    rows = [("T1", day[1], "a"), ("T2", day[1], "b"), ("T2", day[1], "b"), ("T2", day[2], "c"), ("T3", day[2], "d"), ("T4", day[1], "e"),
+            (None, day[0], "f"), (None, day[1], "g")]
+    batch = spark.createDataFrame(rows, schema)
+    loaded = spark.createDataFrame([("T1", day[0]), ("T4", day[1])], "TransactionId string, arrival_ts timestamp")
+    added = stream_arrival_rows(batch, "TransactionId", "arrival_ts", day[0], loaded)
+    assert sorted(r.ItemDescription for r in added.collect()) == ["b", "b", "d", "e", "f"]
+    joins = [x for x in added._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join [TransactionId" in x and "[_key" in x]
+    assert joins and all("BroadcastHashJoin" in x for x in joins)
+
+
 def test_file_quality_reads_each_time_once(spark):
     from lakehold.operators.transactions import LANDED_SCHEMA, file_quality
 
