@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lakehold.llm.common import fresh_name, stored, table
 from lakehold.llm.components import components
+from lakehold.operators.keys import sized_keys
 
 UPPER, LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 TO_LOWER = bytes.maketrans(UPPER, LOWER)
@@ -164,13 +165,15 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 5, most_bits: int = 3)
     """``docs`` with one row of each group of near duplicates, that of the smallest doc_id.
 
     Rows are told apart by a key of their own, so doc_id may repeat or be null: of rows that
-    repeat the smallest doc_id of a group, one stays, and a null doc_id comes last."""
+    repeat the smallest doc_id of a group, one stays, and a null doc_id comes last. The rows to
+    drop are sought among the documents, whose texts need no shuffle while these rows are few."""
     row = fresh_name(docs, "row_key")
     keyed = stored(docs.withColumn(row, F.monotonically_increasing_id()), "keyed-documents")
     prints = keyed.select(F.col(row).alias("row"), "doc_id", fingerprint(F.col("text"), shingle).alias("bits"))
-    groups = with_components(stored(prints, "fingerprints"), "row", most_bits).groupBy("component_id")
-    first = groups.agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
-    return keyed.join(first.select(F.col("first.row").alias(row)), row, "left_semi").drop(row)
+    groups = stored(with_components(stored(prints, "fingerprints"), "row", most_bits), "near-duplicates")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    others = groups.join(first, "component_id").where("row <> first.row").select(F.col("row").alias(row))
+    return keyed.join(sized_keys(stored(others, "dropped-rows")), row, "left_anti").drop(row)
 
 
 def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -331,3 +331,12 @@ def test_lines_equal_exact_spread(spark):
     got = out.collect()
     assert {r.doc_id: r.text for r in got} == want and any(r.gone for r in got)
     assert all(r.n_chars == len(r.text or "") for r in got)
+
+
+def test_dropping_near_duplicates_shuffles_no_texts(spark):
+    texts = ["one two three four", "one two three four", "five six seven eight", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(docs, 2, 0)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
+    assert "BroadcastHashJoin" in kept._jdf.queryExecution().sparkPlan().toString()
+    assert "hint" in kept._jdf.queryExecution().analyzed().toString().lower()
